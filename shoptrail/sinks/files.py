@@ -1,0 +1,48 @@
+"""The few file operations that the sinks need, on any file system that Spark can reach."""
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on shared storage. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _at(self, name: str):
+        return self._path_class(f"{self.path}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._at(name))
+
+    def create(self, name: str) -> None:
+        """Make a subfolder, if it is not there yet."""
+        self._files.mkdirs(self._at(name))
+
+    def entries(self, name: str = "") -> list[str]:
+        """The sorted names in a subfolder; none if it does not exist."""
+        if not self.exists(name):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a new file; an existing one is an error."""
+        with closing(self._files.create(self._at(name), False)) as stream:
+            stream.write(text.encode())
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or subfolder its final name, which must be free."""
+        if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
+            raise FileExistsError(f"cannot publish {self.path}/{name}; is another writer at work?")
+
+    def discard(self, name: str) -> None:
+        """Remove a file or subfolder that the caller wrote in this run."""
+        self._files.delete(self._at(name), True)
