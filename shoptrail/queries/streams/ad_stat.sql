@@ -1,0 +1 @@
+SELECT date, province, city, adid, count(*) AS clickCount FROM clicks GROUP BY ALL
