@@ -1,4 +1,4 @@
-"""Strict parsers for text columns. Bad input gives null or is skipped; it never raises."""
+"""Strict tests and parsers for text columns. None of them raises on bad input."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Eighteen digits always fit a bigint. Patterns end in \z because $ also matches before a line break.
 ID_PATTERN = "[0-9]{1,18}"
-DAY_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIME_PATTERN = DAY_PATTERN + " [0-9]{1,2}:[0-9]{2}:[0-9]{2}"
+DAY_PATTERN = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+TIME_PATTERN = DAY_PATTERN + r" \d\d?+:\d\d:\d\d"
 
 
 def matches(text: str, pattern: str) -> Column:
@@ -16,15 +16,20 @@ def matches(text: str, pattern: str) -> Column:
     return F.expr(rf"{text} RLIKE r'^(?:{pattern})\z'")
 
 
-def parse_day(text: str) -> Column:
-    """A real day written exactly yyyy-MM-dd."""
-    return F.when(matches(text, DAY_PATTERN), F.expr(f"try_cast({text} AS date)"))
+def is_day(text: str) -> Column:
+    """Whether ``text`` is a real day written exactly yyyy-MM-dd. Never null."""
+    return F.expr(f"try_cast({text} AS date) IS NOT NULL") & matches(text, DAY_PATTERN)
 
 
-def parse_time(text: str) -> Column:
-    """A real UTC time written exactly yyyy-MM-dd H:mm:ss, the hour in one or two digits."""
+def is_time(text: str) -> Column:
+    """Whether ``text`` is a real time written exactly yyyy-MM-dd H:mm:ss, the hour in one or two digits. Never null."""
+    return F.expr(f"try_cast({text} AS timestamp_ntz) IS NOT NULL") & matches(text, TIME_PATTERN)
+
+
+def utc_time(text: str) -> Column:
+    """Read a time that passed `is_time` as UTC."""
     since_epoch = f"try_cast({text} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-    return F.when(matches(text, TIME_PATTERN), F.expr(f"timestamp_seconds(bigint({since_epoch}))"))
+    return F.expr(f"timestamp_seconds(bigint({since_epoch}))")
 
 
 def parse_ids(text: str) -> Column:

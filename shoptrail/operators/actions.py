@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import clock
 from shoptrail.functions.labels import comma_joined
-from shoptrail.functions.parsing import parse_day, parse_ids, parse_time
+from shoptrail.functions.parsing import is_day, is_time, parse_ids, utc_time
 
 OPTIONAL_IDS = ("user_id", "click_category_id", "click_product_id", "city_id")
 ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
 
+# What salts the actions of a hot session. The input split also separates identical rows, and unlike a
+# random number it is the same when a task is retried.
+ACTION_SPREAD = "action_time, spark_partition_id()"
+
 # Tests on a typed action. One action may be of several kinds, or of none.
 IS_SEARCH = "(search_keyword IS NOT NULL)"
 IS_CLICK = "(click_category_id IS NOT NULL OR click_product_id IS NOT NULL)"
@@ -29,24 +33,25 @@ def normalize_actions(raw: DataFrame) -> DataFrame:
     A row is usable if it has a session id, a real date and a real time. Ids of -1 and empty keywords
     become null. Id lists become arrays that are never null. Repeated rows and other columns stay.
     """
-    typed = raw.withColumns(
+    # Nearly every date is the start of its own valid time, which spares it a pattern match.
+    usable_date = F.expr("octet_length(date) = 10 AND startswith(action_time, date)") | is_day("date")
+    return raw.where(F.expr("session_id != ''") & is_time("action_time") & usable_date).withColumns(
         {
-            "date": parse_day("date"),
-            "action_time": parse_time("action_time"),
+            "date": F.expr("try_cast(date AS date)"),
+            "action_time": utc_time("action_time"),
             "search_keyword": F.expr("nullif(search_keyword, '')"),
             **{name: F.expr(f"nullif({name}, -1)") for name in OPTIONAL_IDS},
             **{name: parse_ids(name) for name in ID_LISTS},
         }
     )
-    return typed.where("session_id != '' AND date IS NOT NULL AND action_time IS NOT NULL")
 
 
 def rejected_actions(raw: DataFrame) -> DataFrame:
     """The rows that `normalize_actions` leaves out, unchanged, with the first reason that applies."""
     reason = (
         F.when(F.expr("coalesce(session_id, '') = ''"), "missing_session")
-        .when(parse_day("date").isNull(), "bad_date")
-        .when(parse_time("action_time").isNull(), "bad_time")
+        .when(~is_day("date"), "bad_date")
+        .when(~is_time("action_time"), "bad_time")
     )
     return raw.withColumn("reason", reason).where("reason IS NOT NULL")
 

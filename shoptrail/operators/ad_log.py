@@ -18,21 +18,17 @@ FIELD_RULES = (
     (ID_PATTERN, "bad_ad"),
 )
 LINE_PATTERN = " ".join(pattern for pattern, _ in FIELD_RULES)
-CLICK_COLUMNS = ("ts", "province", "city", "userid", "adid")
 
 
-def is_valid_line() -> Column:
-    """Whether a record's ``log_line`` is a click; null for a null line."""
+def _is_click() -> Column:
     return matches("log_line", LINE_PATTERN)
 
 
-def valid_clicks(records: DataFrame) -> DataFrame:
-    """Keep the well-formed records and add `CLICK_COLUMNS` and ``date``, the event day as yyyyMMdd."""
-    split = records.where(is_valid_line()).selectExpr("*", "split(log_line, ' ') AS fields")
+def _with_click_fields(records: DataFrame) -> DataFrame:
     # Spark may move a later filter on these columns ahead of the line test, so they must not raise.
-    typed = split.selectExpr(
+    typed = records.selectExpr("*", "split(log_line, ' ') AS fields").selectExpr(
         "* EXCEPT (fields)",
-        "timestamp_millis(bigint(try_cast(get(fields, 0) AS decimal(13)))) AS ts",
+        "timestamp_millis(try_cast(if(octet_length(fields[0]) <= 13, fields[0], NULL) AS bigint)) AS ts",
         "get(fields, 1) AS province",
         "get(fields, 2) AS city",
         "try_cast(get(fields, 3) AS bigint) AS userid",
@@ -41,13 +37,28 @@ def valid_clicks(records: DataFrame) -> DataFrame:
     return typed.withColumn("date", clock.day_key("ts"))
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The records that are not clicks, unchanged, with the first reason that applies."""
-    reason = F.when(F.expr("coalesce(log_line, '') = ''"), "empty")
+def _with_reason(records: DataFrame) -> DataFrame:
+    reason = F.when(_is_click(), None).when(F.expr("coalesce(log_line, '') = ''"), "empty")
     reason = reason.when(F.expr("size(split(log_line, ' ')) != 5"), "field_count")
     for position, (pattern, fault) in enumerate(FIELD_RULES, 1):
         reason = reason.when(~matches(f"split_part(log_line, ' ', {position})", pattern), fault)
-    return records.where(~is_valid_line().eqNullSafe(True)).withColumn("reason", reason)
+    return records.withColumn("reason", reason)
+
+
+def valid_clicks(records: DataFrame) -> DataFrame:
+    """Keep the well-formed records, and add ts, province, city, userid, adid and date, the event day as yyyyMMdd."""
+    return _with_click_fields(records.where(_is_click()))
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The records that are not clicks, unchanged, with the first ``reason`` that applies."""
+    return _with_reason(records).where("reason IS NOT NULL")
+
+
+def check_records(records: DataFrame) -> DataFrame:
+    """Both of the above in one pass: clicks have a null ``reason``, and only rejects keep their line."""
+    checked = _with_click_fields(_with_reason(records))
+    return checked.withColumn("log_line", F.expr("if(reason IS NULL, NULL, log_line)"))
 
 
 def with_time_keys(events: DataFrame, time: str = "ts") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import clock
+from shoptrail.operators.ad_log import with_time_keys
 from shoptrail.operators.skew import top_per_group
 
 CITY_KEY = ("date", "province", "city", "adid")
@@ -32,15 +33,9 @@ def minute_counts(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("adid", minute).agg(F.expr("count(*) AS clickCount"))
 
 
-def as_trend(counts: DataFrame) -> DataFrame:
-    """`minute_counts` with the minute spelled out as date, hour and minute."""
-    return counts.select(
-        clock.day_key("minute_start").alias("date"),
-        clock.hour_text("minute_start").alias("hour"),
-        clock.minute_text("minute_start").alias("minute"),
-        "adid",
-        "clickCount",
-    )
+def minute_trend(clicks: DataFrame) -> DataFrame:
+    """The ``clickCount`` per ad and event minute, spelled out as date, hour and minute."""
+    return with_time_keys(clicks).groupBy(*TREND_KEY).agg(F.expr("count(*) AS clickCount"))
 
 
 def recent_minutes(now: int, minutes: int = TREND_MINUTES) -> list[str]:
@@ -50,6 +45,6 @@ def recent_minutes(now: int, minutes: int = TREND_MINUTES) -> list[str]:
 
 
 def recent_trend(trend: DataFrame, now: int, minutes: int = TREND_MINUTES) -> DataFrame:
-    """The rows of `as_trend` that fall in `recent_minutes`, each with its full count."""
+    """The rows of `minute_trend` that fall in `recent_minutes`, each with its full count."""
     shown = recent_minutes(now, minutes)
     return trend.where(f"concat(date, hour, minute) BETWEEN '{shown[0]}' AND '{shown[-1]}'")

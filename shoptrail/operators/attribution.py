@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import clock
 from shoptrail.operators.actions import IS_PAYMENT, IS_SEARCH
+from shoptrail.operators.skew import hot_keys, salted_join
 from shoptrail.operators.timelines import join_latest
 
 SEARCH_LOOKBACK_SECONDS = 1800
@@ -62,10 +63,12 @@ def match_orders(clicks: DataFrame, orders: DataFrame, within: int = ORDER_MATCH
     The join is on user and time slice, so a click meets only the orders of its own slice and the next.
     """
     own = clock.tick("order_time", within)
-    sliced_orders = orders.withColumn("slice", F.explode(F.array(own, own - 1)))
+    cell = F.struct("userid", "slice")
+    orders = orders.withColumn("slice", F.explode(F.array(own, own - 1)))
+    orders = orders.select(cell.alias("cell"), "session_id", "order_time")
+    clicks = clicks.withColumn("slice", clock.tick("ts", within)).withColumn("cell", cell)
     return (
-        clicks.withColumn("slice", clock.tick("ts", within))
-        .join(sliced_orders, ["userid", "slice"])
+        salted_join(clicks, orders, "cell", hot_keys(clicks.groupBy("cell").count(), "cell", "count"), "record_id")
         .selectExpr(
             "record_id",
             "session_id",

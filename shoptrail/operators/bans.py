@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import clock
+from shoptrail.operators.skew import lookup_join
 
 BAN_THRESHOLD = 100
 SLOT_SECONDS = 5
@@ -64,18 +65,13 @@ def final_blacklist(
 
 
 def accepted_clicks(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Drop the clicks that arrived after their user's banning slot; all of them if ``banned_at`` is null.
+    """The clicks up to their user's banning slot, each with that slot as ``banned_at``; null without a ban.
 
-    The blacklist grows with the data, so it is not hinted: Spark broadcasts it while it is small, and
-    beyond that splits the shuffled clicks of a hot user.
+    A listed user whose ``banned_at`` is null was banned before the log began, and has no accepted click.
     """
-    judged = clicks.join(blacklist.selectExpr("userid", "banned_at", "true AS listed"), "userid", "left")
-    return judged.where(F.isnull("listed") | (_arrival_slot() <= F.col("banned_at"))).select(*clicks.columns)
-
-
-def clicks_before_ban(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """The accepted clicks of users who went on to be banned."""
-    return clicks.join(blacklist, "userid").where(_arrival_slot() <= F.col("banned_at")).select(*clicks.columns)
+    bans = blacklist.selectExpr("userid", "banned_at", "true AS listed")
+    judged = lookup_join(clicks, bans, "userid", "record_id", "left")
+    return judged.where(F.isnull("listed") | (_arrival_slot() <= F.col("banned_at"))).drop("listed")
 
 
 def sweep_thresholds(

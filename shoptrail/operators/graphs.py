@@ -43,7 +43,12 @@ def product_click_rank(actions: DataFrame, damping: float = DAMPING, tolerance:
 def _page_rank(links: DataFrame, node: str, damping: float, tolerance: float) -> DataFrame:
     nodes = links.groupBy(node).agg(F.expr("sum(weight) AS out_weight"), F.expr("count(*) AS links"))
     hot = hot_keys(nodes, node, "links")
-    edges = checkpoint(salt_rows(links.where("target IS NOT NULL"), hot, node, "target"))
+    # A node's links travel as one list, or as several bounded ones for a hub, so each step joins few rows.
+    edges = checkpoint(
+        salt_rows(links.where("target IS NOT NULL"), hot, node, "target")
+        .groupBy(node, "salt")
+        .agg(F.expr("collect_list(struct(target, weight)) AS targets"))
+    )
     scores = nodes.join(F.broadcast(hot), node, "left").selectExpr("*", "1D AS score", "0D AS previous")
 
     while True:
@@ -60,8 +65,10 @@ def _page_rank(links: DataFrame, node: str, damping: float, tolerance: float) ->
         jump = (1 - damping * linked / total) / size
         landed = scores.selectExpr(node, "out_weight", "salts", "score AS previous", f"{jump!r}D AS score")
         for _ in range(STEPS_PER_CHECKPOINT):
-            passed = edges.join(copy_per_salt(scores), [node, "salt"]).selectExpr(
-                f"target AS {node}", f"{damping}D * score * weight / out_weight AS score"
+            passed = (
+                edges.join(copy_per_salt(scores), [node, "salt"])
+                .selectExpr(f"{damping}D * score / out_weight AS unit", "inline(targets)")
+                .selectExpr(f"target AS {node}", "unit * weight AS score")
             )
             scores = (
                 landed.unionByName(passed, allowMissingColumns=True)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import clock
 from shoptrail.functions.labels import comma_joined
+from shoptrail.operators.actions import ACTION_SPREAD
 from shoptrail.operators.sessions import summarize_sessions
-from shoptrail.operators.skew import broadcast_if_few, top_per_group
+from shoptrail.operators.skew import lookup_join, top_per_group
 from shoptrail.runtime import checkpoint
 
 SAMPLE_SIZE = 100
@@ -63,7 +64,7 @@ def extract_sample(
     The lists are gathered after the draw, so only the actions of drawn sessions are shuffled.
     """
     drawn = checkpoint(draw_sessions(sessions, size, seed))
-    summaries = summarize_sessions(actions.join(broadcast_if_few(drawn), "session_id"), by=["draw"])
+    summaries = summarize_sessions(lookup_join(actions, drawn, "session_id", ACTION_SPREAD), by=["draw"])
     return summaries.select(
         clock.hour_key("start_time").alias("date_hour"),
         "draw",

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail.functions.labels import comma_joined
+from shoptrail.operators.actions import ACTION_SPREAD
 from shoptrail.operators.skew import hot_keys, salted_join
 from shoptrail.request import Cohort
 
@@ -112,9 +113,7 @@ def cohort_actions(actions: DataFrame, users: DataFrame, cohort: Cohort) -> Data
     """All actions of the cohort's sessions, also those made as a guest or under another account."""
     members = select_cohort(actions, users, cohort).select("session_id")
     hot = hot_keys(actions.groupBy("session_id").count(), "session_id", "count")
-    # The input split also separates identical rows, and it is the same when a task is retried.
-    spread_by = "action_time, spark_partition_id()"
-    return salted_join(actions, members, "session_id", hot, spread_by, "left_semi").select(*actions.columns)
+    return salted_join(actions, members, "session_id", hot, ACTION_SPREAD, "left_semi").select(*actions.columns)
 
 
 def bucket_counts() -> list[Column]:

@@ -10,20 +10,20 @@ from shoptrail.runtime import checkpoint
 ROWS_PER_SALT = 50_000
 MAX_SALTS = 4096
 MAX_HOT_KEYS = 1000
-MAX_BROADCAST_KEYS = 200_000
+MAX_BROADCAST_ROWS = 200_000
 # Spark trims ranked groups before the shuffle only up to this rank.
 MAP_SIDE_RANK_LIMIT = 1000
 RANK_SALTS = 256
 
 
-def hot_keys(sizes: DataFrame, key: str, size: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def hot_keys(sizes: DataFrame, key: str, size: str) -> DataFrame:
     """The largest keys, with the number of ``salts`` to spread each over.
 
     ``sizes`` has one row per key. The result has at most `MAX_HOT_KEYS` rows, so it is safe to
-    broadcast, and no key outside it holds more than a thousandth of the rows or ``rows_per_salt``.
+    broadcast, and no key outside it holds more than a thousandth of the rows or `ROWS_PER_SALT`.
     """
-    largest = sizes.where(f"{size} > {rows_per_salt}").orderBy(F.desc(size), key).limit(MAX_HOT_KEYS)
-    return largest.selectExpr(key, f"int(least(ceil({size} / {rows_per_salt}), {MAX_SALTS})) AS salts")
+    largest = sizes.where(f"{size} > {ROWS_PER_SALT}").orderBy(F.desc(size), key).limit(MAX_HOT_KEYS)
+    return largest.selectExpr(key, f"int(least(ceil({size} / {ROWS_PER_SALT}), {MAX_SALTS})) AS salts")
 
 
 def salt_rows(rows: DataFrame, hot: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -49,9 +49,14 @@ def salted_join(
     return salt_rows(rows, hot, key, spread_by).join(copies, [key, "salt"], how).drop("salt")
 
 
-def broadcast_if_few(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Count ``keys`` and mark them for broadcast if they are few; otherwise the join shuffles."""
-    return F.broadcast(keys) if keys.count() <= limit else keys
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join a narrow ``lookup`` that grows with the data: by broadcast if a count shows it small, else salted.
+
+    The count runs at once, so ``lookup`` should be stored or checkpointed.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, hot_keys(rows.groupBy(key).count(), key, "count"), spread_by, how)
 
 
 def top_per_group(
@@ -75,11 +80,12 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], size: int, rank:
 
 def rank_all(rows: DataFrame, order: Sequence[Column | str], rank: str = "rn") -> DataFrame:
     """Number all rows from 1: a parallel sort, plus for each partition the number of rows before it."""
-    ordered = rows.orderBy(*order)
-    placed = checkpoint(ordered.selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS id"))
+    placed = checkpoint(
+        rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id")
+    )
     offsets = (
-        placed.groupBy("part")
-        .agg(F.expr("count(*) AS size"), F.expr("max(id) AS last_id"))
-        .selectExpr("part", "sum(size) OVER (ORDER BY part) - last_id AS offset")
+        placed.groupBy("_part")
+        .agg(F.expr("count(*) AS size"), F.expr("max(_id) AS last_id"))
+        .selectExpr("_part", "sum(size) OVER (ORDER BY _part) - last_id AS _offset")
     )
-    return placed.join(offsets, "part").selectExpr(*rows.columns, f"id + offset AS {rank}")
+    return placed.join(F.broadcast(offsets), "_part").selectExpr(*rows.columns, f"_id + _offset AS {rank}")

@@ -8,7 +8,7 @@ Callers first merge rows that tie in the ordering, so that copies of a row canno
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions import clock
@@ -128,22 +128,19 @@ def steps_reached(events: DataFrame, key: str, time: str, symbol: str, path: Seq
     in both count once. Each hour is boiled down to a short list that says, for every number of steps
     reached before it, how many are reached after it. The key's lists are then applied in time order.
     """
-    wanted = ", ".join(f"{step}L" for step in path)
+    symbols = sorted(set(path))
+    # An event is packed into one small number: its second of the hour, then its symbol's place in ``symbols``.
+    place = f"CASE {symbol} {' '.join(f'WHEN {value} THEN {place}' for place, value in enumerate(symbols))} END"
+    event = f"int(pmod(unix_seconds({time}), {clock.HOUR})) * {len(symbols)} + {place}"
     hours = events.groupBy(key, clock.tick(time, clock.HOUR).alias("slice")).agg(
-        F.min(time).alias("start_time"),
-        F.expr(f"sort_array(collect_set(if({symbol} IN ({wanted}), struct({time}, {symbol}), NULL))) AS seen"),
+        F.min(time).alias("start_time"), F.expr(f"sort_array(collect_set({event})) AS seen")
     )
+    wanted = ", ".join(str(symbols.index(step)) for step in path)
     advance = F.expr(
         f"transform(sequence(0, {len(path)}), before -> aggregate(seen, before,"
-        f" (done, event) -> done + int(event.{symbol} <=> get(array({wanted}), done))))"
+        f" (done, event) -> done + int(event % {len(symbols)} <=> get(array({wanted}), done))))"
     )
 
-    def apply_hour(done: Column, hour: Column) -> Column:
-        return F.get(hour["advance"], done)
-
-    in_order = F.expr("sort_array(collect_list(struct(slice, advance)))")
-    return (
-        hours.withColumn("advance", advance)
-        .groupBy(key)
-        .agg(F.min("start_time").alias("start_time"), F.aggregate(in_order, F.lit(0), apply_hour).alias("reached"))
-    )
+    in_order = "sort_array(collect_list(struct(slice, advance)))"
+    reached = F.expr(f"aggregate({in_order}, 0, (done, hour) -> hour.advance[done]) AS reached")
+    return hours.withColumn("advance", advance).groupBy(key).agg(F.expr("min(start_time) AS start_time"), reached)

@@ -66,9 +66,10 @@ def purchase_funnel(actions: DataFrame) -> DataFrame:
     Within a second the kinds count in funnel order, so one action can serve two stages.
     """
     stages = ", ".join(f"if({test}, {stage}, NULL)" for stage, test in enumerate(KINDS.values()))
-    events = actions.selectExpr("session_id", "action_time", f"posexplode(array({stages})) AS (place, stage)")
-    # The first place is kept even when empty, so that plain views still set the session's start.
-    events = events.where("stage IS NOT NULL OR place = 0")
+    # Plain views take part as stage -1, because they can be the start of their session.
+    plain_view = f"if({' OR '.join(KINDS.values())}, NULL, -1)"
+    events = actions.selectExpr("session_id", "action_time", f"explode(array({stages}, {plain_view})) AS stage")
+    events = events.where("stage IS NOT NULL")
     progress = steps_reached(events, "session_id", "action_time", "stage", range(len(KINDS)))
     return progress.groupBy(clock.day("start_time").alias("day")).agg(
         F.expr("count(*) AS sessions"),

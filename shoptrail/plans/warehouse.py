@@ -65,11 +65,14 @@ def profile_columns(name: str, table: DataFrame) -> DataFrame:
 
 
 def store_typed_actions(workspace: Workspace, path: str, task_id: str = "typed-actions") -> DataFrame:
-    """Write the valid actions as Parquet partitioned by date, quarantine the rest, and open the table."""
-    by_date = workspace.tables.actions().hint("rebalance", "date")
+    """Write the valid actions as Parquet partitioned by date, quarantine the rest, and open the table.
+
+    Nothing is shuffled: a log comes roughly in date order, so each task writes to a few dates only.
+    """
+    actions = workspace.tables.actions()
     run_together(
         workspace.spark,
-        lambda: by_date.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "date"),
+        lambda: actions.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "date"),
         lambda: workspace.quarantine_actions(task_id),
     )
     return workspace.spark.read.schema(ACTIONS_BY_DAY.schema).parquet(path).select(*ACTIONS_BY_DAY.columns)

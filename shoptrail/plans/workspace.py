@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from shoptrail.functions.parsing import parse_day
+from shoptrail.functions.parsing import is_day
 from shoptrail.operators.actions import rejected_actions
 from shoptrail.plans.result_tables import REJECTED_ACTIONS
 from shoptrail.request import DateRange
@@ -37,5 +37,5 @@ class Workspace:
         """Set aside the unusable actions that concern a task: those of its days, and those without a day."""
         raw = self.tables.read("user_visit_action")
         if days:
-            raw = raw.where(days.holds() | parse_day("date").isNull())
+            raw = raw.where(days.holds() | ~is_day("date"))
         self.quarantine.store(REJECTED_ACTIONS, rejected_actions(raw).hint("rebalance"), task_id)

@@ -82,9 +82,10 @@ def ad_stat_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks, key = tables.clicks(), list(ad_totals.CITY_KEY)
     prior_blacklist, prior_counts = tables.read("prior_blacklist"), tables.read("prior_user_click_count")
     blacklist = checkpoint(bans.final_blacklist(clicks, prior_blacklist, prior_counts))
-    table.merge(ad_totals.city_totals(bans.accepted_clicks(clicks, blacklist)), FIRST_LOAD)
+    accepted = bans.accepted_clicks(clicks, blacklist)
+    table.merge(ad_totals.city_totals(accepted), FIRST_LOAD)
     reported = table.read().withColumnRenamed("clickCount", "reported")
-    revoked = checkpoint(ad_totals.city_totals(bans.clicks_before_ban(clicks, blacklist)))
+    revoked = checkpoint(ad_totals.city_totals(accepted.where("banned_at IS NOT NULL")))
     table.merge(revoked.selectExpr(*key, "-clickCount AS clickCount"), Delivery("restatement"))
     restated = reported.join(table.read(), key)
     return restated.selectExpr(*key, "reported", "reported - clickCount AS revoked", "clickCount")

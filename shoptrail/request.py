@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.parsing import ID_PATTERN, json_fields, matches, parse_day
+from shoptrail.functions.parsing import ID_PATTERN, is_day, json_fields, matches
 
 REQUEST_KEYS = (
     "startDate",
@@ -135,7 +135,7 @@ def check_requests(tasks: DataFrame, lenient: bool = False) -> DataFrame:
     age, ids = "[0-9]{1,9}", f"{ID_PATTERN}(?:,{ID_PATTERN})*+"
     status = (
         F.when(F.col("unreadable"), "bad_json")
-        .when(~(parse_day("startDate") <= parse_day("endDate")).eqNullSafe(True), "bad_dates")
+        .when(~is_day("startDate") | ~is_day("endDate") | F.expr("startDate > endDate"), "bad_dates")
         .when(~matches("startAge", age) | ~matches("endAge", age), "bad_age")
         .when(~matches("categoryIds", ids) | ~matches("targetPageFlow", ids), "bad_ids")
         .otherwise("ok")

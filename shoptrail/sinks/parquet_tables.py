@@ -131,9 +131,8 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, folder: str, version: int) -> list[str]:
         stamped = rows.selectExpr(*self.spec.columns, f"{version}L AS {VERSION}", f"{self._partition} AS {PARTITION}")
-        # Rebalancing merges small files and splits a crowded partition among several writers.
-        balanced = stamped.hint("rebalance", PARTITION) if self.spec.partition else stamped.hint("rebalance")
-        balanced.write.partitionBy(PARTITION).parquet(f"{self._folder.path}/{folder}")
+        # There is no shuffle by partition, so one crowded day is written by as many tasks as hold its rows.
+        stamped.write.partitionBy(PARTITION).parquet(f"{self._folder.path}/{folder}")
         return [name for name in self._folder.entries(folder) if name.startswith(f"{PARTITION}=")]
 
     def _discard_superseded(self) -> None:

@@ -13,6 +13,7 @@ from shoptrail.operators import categories, pages, sessions
 from shoptrail.operators.actions import IS_ORDER, normalize_actions
 from shoptrail.operators.ad_log import valid_clicks
 from shoptrail.operators.attribution import ORDER_MATCH_SECONDS, match_orders
+from shoptrail.operators.skew import lookup_join
 from shoptrail.runtime import run_together
 from shoptrail.sinks.layout import Layout
 from shoptrail.sinks.merging import AddCounts, Delivery, InsertNew, MergeSessions, ReplaceGroups, TableSpec
@@ -210,12 +211,12 @@ class LiveOrderMatches(BatchwiseJob):
         reach = self.within // clock.DAY + 1
         shifted = batch.selectExpr("day", f"explode(sequence({-reach}, {reach})) AS shift")
         in_reach = self.clicks.partitions_of(shifted.selectExpr("day + shift AS day"))
-        users = batch.select("userid").distinct()
-        old_clicks = self.clicks.read(in_reach, matching=users)
-        old_orders = self.orders.read(in_reach, matching=users)
+        old_orders = self.orders.read(in_reach, matching=batch.select("userid").distinct())
         clicks = batch.where("ts IS NOT NULL").select(*SEEN_CLICKS.columns)
         orders = batch.where("order_time IS NOT NULL").select(*SEEN_ORDERS.columns).distinct()
         new_orders = orders.join(old_orders, SEEN_ORDERS.columns, "left_anti")
+        buyers = orders.select("userid").distinct()
+        old_clicks = lookup_join(self.clicks.read(in_reach), buyers, "userid", "record_id", "left_semi")
 
         matches = match_orders(clicks, old_orders.unionByName(new_orders), self.within)
         self.matches.append(matches.unionByName(match_orders(old_clicks, new_orders, self.within)), delivery)

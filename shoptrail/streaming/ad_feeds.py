@@ -117,7 +117,7 @@ class RunningMinuteTrend(_RunningTotals):
 
     def count(self, clicks: DataFrame) -> DataFrame:
         minutes = clicks.groupBy(F.window("ts", "1 minute"), "adid").agg(F.expr("count(*) AS clickCount"))
-        return ad_totals.as_trend(minutes.selectExpr("*", "window.start AS minute_start"))
+        return with_time_keys(minutes, "window.start")
 
 
 class UniqueClicks(BatchwiseJob):

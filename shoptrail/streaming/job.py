@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptrail.runtime import cached
 from shoptrail.sinks.merging import Delivery
 from shoptrail.sinks.parquet_tables import STREAM_LAYERS, ParquetStore
 from shoptrail.sources.streams import Replay
@@ -65,8 +66,5 @@ class BatchwiseJob(StreamJob):
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         # The query id lives in the checkpoint. A new checkpoint's batch 0 is thus not mistaken for the old one.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.persist()
-        try:
+        with cached(batch):
             self.process(batch, Delivery(f"stream-{query_id}", batch_id))
-        finally:
-            batch.unpersist()
