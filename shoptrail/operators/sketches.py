@@ -105,8 +105,11 @@ def frequent_products(actions: DataFrame, one_in: int = 1000) -> DataFrame:
         .groupBy("merger")
         .agg(F.expr("count(*) AS clicks"), F.expr(f"approx_top_k_accumulate(click_product_id, {tracked}) AS sketch"))
     )
-    merged = partials.selectExpr("sum(clicks) AS total_clicks", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-    estimates = merged.where("total_clicks > 0").selectExpr(
+    # Grouping by a constant yields no row for no clicks. Spark cannot combine zero sketches.
+    merged = partials.groupBy(F.lit(True)).agg(
+        F.expr("sum(clicks) AS total_clicks"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    )
+    estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (product_id, clicks)", "total_clicks"
     )
     return estimates.where(f"clicks * {one_in} >= total_clicks")

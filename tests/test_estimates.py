@@ -82,7 +82,7 @@ def test_frequent_products(spark, data_dir):
 @pytest.mark.parametrize("place", ["id", "id * 7919 % 1000000"], ids=["heavy first", "scattered"])
 def test_frequent_products_in_a_catalog_far_larger_than_the_sketch(spark, place, partitions):
     # Ten products have exactly a thousandth of the clicks, ten just under half that, and the rest one click.
-    product = f"CASE WHEN {place} < 10000 THEN {place} % 10 WHEN {place} < 14990 THEN 10 + {place} % 10 ELSE {place} END"
-    clicks = spark.range(0, 1_000_000, 1, partitions).selectExpr(f"{product} AS click_product_id")
+    product = "CASE WHEN n < 10000 THEN n % 10 WHEN n < 14990 THEN 10 + n % 10 ELSE n END AS click_product_id"
+    clicks = spark.range(0, 1_000_000, 1, partitions).selectExpr(f"{place} AS n").selectExpr(product)
     exact = Counter(clicks.toArrow()[0].to_pylist())
     assert_heavy_hitters(rows_of(sketches.frequent_products(clicks)), exact, one_in=1000)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.models import anomalies, classifiers, clusters, forecast, next_page
 from shoptrail.queries import learning
-from shoptrail.queries.defaults import FIRST_HELD_OUT_DAY
 from shoptrail.queries.definitions import all_queries, plain_sql
 from shoptrail.sources.tables import FolderTables
 from tests.builders import action, frame, rows_of, typed_actions
@@ -44,7 +43,8 @@ def clicked_products(data_dir, days: str) -> dict[int, set[int]]:
 
 def test_paying_sessions_score_higher(spark, large_dir):
     scored = rows_of(learning.purchase_propensity_model(spark, large_dir))
-    held_out = "SELECT session_id, bool_or(is_payment) FROM actions GROUP BY ALL HAVING min(action_time) >= '2019-12-25'"
+    held_out = """SELECT session_id, bool_or(is_payment) FROM actions
+        GROUP BY ALL HAVING min(action_time) >= DATE '2019-12-25'"""
     assert [row[:2] for row in scored] == sorted(fetch(large_dir, held_out))
     assert all(0 <= score <= 1 for *_, score in scored)
     assert ranking_quality([row[1:] for row in scored]) >= 0.6
@@ -60,10 +60,10 @@ def test_banned_clickers_score_higher(spark, large_dir):
 
 def test_held_out_labels_do_not_move_any_score(spark, odd_dir, tmp_path):
     clicks, held_out = FolderTables(spark, odd_dir).clicks(), F.expr("userid % 5 = 0")
-    scores = [
-        rows_of(classifiers.abuse_scores(clicks, clicks.where(listed), held_out, str(tmp_path / name)), "userid", "score")
-        for name, listed in {"some": "userid % 7 = 0", "more": "userid % 7 = 0 OR userid % 5 = 0"}.items()
-    ]
+    scores = []
+    for name, listed in {"some": "userid % 7 = 0", "more": "userid % 7 = 0 OR userid % 5 = 0"}.items():
+        scored = classifiers.abuse_scores(clicks, clicks.where(listed), held_out, str(tmp_path / name))
+        scores.append(rows_of(scored, "userid", "score"))
     np.testing.assert_allclose(*scores, rtol=1e-9)
 
 
