@@ -21,6 +21,8 @@ SEGMENT_STARTS = 4
 ROUTE_FEATURES = 1 << 12
 JOURNEY_MOVES = 100
 JOURNEY_PAGES = 8
+# A move is typical of a cluster if it is at least this common, relative to the cluster's most shared move.
+TYPICAL_SHARE = 0.3
 
 
 def user_segments(actions: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
@@ -72,15 +74,19 @@ def journey_clusters(actions: DataFrame, clusters: int = 8, seed: int = 0) -> Da
         .agg(F.expr("count(*) AS cluster_sessions"), F.expr("avg(actions) AS cluster_avg_actions"))
         .join(_typical_journeys(clustered), "cluster")
     )
+    # There is one description per cluster.
     return assigned.join(F.broadcast(descriptions), "cluster").select("session_id", "actions", *descriptions.columns)
 
 
 def _typical_journeys(moves: DataFrame) -> DataFrame:
-    """Per cluster: its most shared move, continued at both ends by the most shared moves to further pages."""
+    """Per cluster: its most shared move, continued at both ends by typical moves to further pages."""
     shared = moves.groupBy("cluster", "from_page", "to_page").agg(F.expr("count(*) AS sessions"))
-    order = [F.expr("from_page <=> to_page OR to_page IS NULL"), F.desc("sessions"), "from_page", "to_page"]
-    leading = top_per_group(shared, ["cluster"], order, JOURNEY_MOVES)
-    listed = leading.groupBy("cluster").agg(F.expr("sort_array(collect_list(struct(rn, from_page, to_page))) AS moves"))
+    listed = (
+        top_per_group(shared, ["cluster"], [F.desc("sessions"), "from_page", "to_page"], JOURNEY_MOVES)
+        .groupBy("cluster")
+        .agg(F.expr("sort_array(collect_list(struct(rn, from_page, to_page, sessions))) AS top"))
+        .selectExpr("cluster", f"filter(top, move -> move.sessions >= {TYPICAL_SHARE} * top[0].sessions) AS moves")
+    )
     longer = """get(array_compact(transform(moves, move -> CASE
         WHEN move.from_page = element_at(path, -1) AND NOT array_contains(path, move.to_page)
             THEN array_append(path, move.to_page)

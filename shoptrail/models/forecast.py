@@ -1,6 +1,8 @@
 """Forecast each ad's clicks for every hour of a day."""
 
+from collections.abc import Sequence
 from datetime import date
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,38 +10,43 @@ from pyspark.sql import functions as F
 from shoptrail.functions import clock
 from shoptrail.runtime import checkpoint
 
-# An ad's share of the clicks counts half as much for every this many days that have passed.
-SHARE_HALF_LIFE_DAYS = 7
+WEEK = 7
+# At this many expected clicks, an ad's own history of an hour weighs as much as the site's rhythm.
+OWN_HISTORY_CLICKS = 20
 
 
 def forecast_hours(clicks: DataFrame, day: date) -> DataFrame:
     """(adid, hour, forecast) for ``day``, from the clicks that had happened and arrived before it.
 
-    One ad's hour is too noisy to extrapolate. The site's clicks per hour are forecast instead and divided
-    by each ad's recent share of the clickers, in which a burst by one user counts once.
+    The site's total is the median of the day before, the same weekday and the past week's usual day. It is
+    divided by shares that are medians over that week, so a sale or a burst does not carry over. A small ad's
+    hours are too noisy for that, so they lean on its share of the day and the whole site's rhythm.
     """
     known = clicks.where((clock.day("ts") < day) & (clock.day("arrived_at") < day))
-    history = checkpoint(
-        known.groupBy("adid", F.datediff(F.lit(day), clock.day("ts")).alias("age"), clock.hour("ts").alias("hour"))
-        .agg(F.expr("count(*) AS clicks"), F.expr("count(DISTINCT userid) AS clickers"))
+    age = F.datediff(F.lit(day), clock.day("ts"))
+    history = checkpoint(known.groupBy("adid", age.alias("age"), clock.hour("ts").alias("hour")).count())
+    totals = dict(history.where(f"age <= {WEEK}").groupBy("age").sum("count").take(WEEK))
+    usual = median(totals.values()) if totals else 0
+    level = median([totals.get(1, usual), totals.get(WEEK, usual), usual])
+
+    day_totals = F.lit([totals.get(age, 0) for age in range(WEEK + 1)])
+    scaled = history.withColumn("clicks", F.try_divide("count", F.get(day_totals, "age")) * level)
+    pooled = f"coalesce(try_divide(of_ad * of_hour, {level}), 0)"
+    return (
+        _usual_clicks(scaled, ["adid"], len(totals), "of_ad")
+        .selectExpr("*", "explode(sequence(0, 23)) AS hour")
+        .join(_usual_clicks(scaled, ["hour"], len(totals), "of_hour"), "hour", "left")
+        .join(_usual_clicks(scaled, ["adid", "hour"], len(totals), "own"), ["adid", "hour"], "left")
+        .selectExpr("*", f"{pooled} AS pooled", f"pooled / (pooled + {OWN_HISTORY_CLICKS}) AS trust")
+        .selectExpr("adid", "hour", "trust * coalesce(own, 0) + (1 - trust) * pooled AS forecast")
     )
-    weights = history.groupBy("adid").agg(F.expr(f"sum(clickers * pow(0.5D, age / {SHARE_HALF_LIFE_DAYS})) AS weight"))
-    return weights.select(
-        "adid",
-        F.try_divide("weight", weights.selectExpr("sum(weight)").scalar()).alias("share"),
-        _site_forecast(history).scalar().alias("site"),
-        F.expr("explode(sequence(0, 23)) AS hour"),
-    ).selectExpr("adid", "hour", "coalesce(share * try_element_at(site, hour), 0D) AS forecast")
-
-
-def _site_forecast(history: DataFrame) -> DataFrame:
-    """One map from hour to clicks: the median of the day before, the same weekday, and the past week's typical day."""
-    hours = history.groupBy("age", "hour").agg(F.expr("sum(clicks) AS clicks")).where("age <= 7")
-    guesses = hours.groupBy("hour").agg(
-        F.expr("array(max(if(age = 1, clicks, NULL)), max(if(age = 7, clicks, NULL)), median(clicks)) AS guesses")
-    )
-    expected = guesses.selectExpr("hour", "explode(guesses) AS guess").groupBy("hour").agg(F.median("guess").alias("n"))
-    return expected.selectExpr("map_from_entries(collect_list(struct(hour, n)))")
+
+
+def _usual_clicks(scaled: DataFrame, keys: Sequence[str], days: int, name: str) -> DataFrame:
+    """Each key's median over the week's ``days`` with any traffic; a day without the key counts as 0."""
+    daily = scaled.groupBy(*keys, "age").agg(F.expr("sum(clicks) AS clicks"))
+    middle = f"get(sort_array(collect_list(clicks), false), {days // 2})"
+    return daily.groupBy(*keys).agg(F.expr(f"coalesce({middle}, 0) AS {name}"))
 
 
 def compare_with_actual(clicks: DataFrame, day: date) -> DataFrame:

@@ -20,8 +20,8 @@ BANNED_USERS = TableSpec("banned_users", "userid bigint, is_new boolean", Insert
 BLACKLIST_LISTINGS = TableSpec("blacklist_listings", "listing bigint, userid bigint", InsertNew("listing"))
 
 
-def _new_table(spark: SparkSession, spec: TableSpec) -> ParquetTable:
-    return ParquetTable(spark, work_folder(spark, spec.name), spec)
+def _new_table(spark: SparkSession, spec: TableSpec, max_layers: int = 1) -> ParquetTable:
+    return ParquetTable(spark, work_folder(spark, spec.name), spec, max_layers)
 
 
 def merge_add_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +78,15 @@ def merge_new_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_stat_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the per-city totals as reported, then take back for billing what abusers clicked before their ban."""
-    tables, table = FolderTables(spark, data_dir), _new_table(spark, ad_tables.AD_STAT)
+    # With a second layer allowed, the correction writes the affected keys and nothing else.
+    tables, table = FolderTables(spark, data_dir), _new_table(spark, ad_tables.AD_STAT, max_layers=2)
     clicks, key = tables.clicks(), list(ad_totals.CITY_KEY)
     prior_blacklist, prior_counts = tables.read("prior_blacklist"), tables.read("prior_user_click_count")
     blacklist = checkpoint(bans.final_blacklist(clicks, prior_blacklist, prior_counts))
     accepted = bans.accepted_clicks(clicks, blacklist)
     table.merge(ad_totals.city_totals(accepted), FIRST_LOAD)
     reported = table.read().withColumnRenamed("clickCount", "reported")
-    revoked = checkpoint(ad_totals.city_totals(accepted.where("banned_at IS NOT NULL")))
+    revoked = ad_totals.city_totals(accepted.where("banned_at IS NOT NULL"))
     table.merge(revoked.selectExpr(*key, "-clickCount AS clickCount"), Delivery("restatement"))
     restated = reported.join(table.read(), key)
     return restated.selectExpr(*key, "reported", "reported - clickCount AS revoked", "clickCount")

@@ -1,5 +1,7 @@
 """What each further streaming job has stored after a replay of the logs."""
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.queries.defaults import REPLAY_SLICES, REQUEST
@@ -9,8 +11,10 @@ from shoptrail.sources.tables import FolderTables
 from shoptrail.streaming import action_feeds, ad_feeds
 from shoptrail.streaming.job import StreamJob
 
+Job = TypeVar("Job", bound=StreamJob)
+
 
-def _replayed[Job: StreamJob](kind: type[Job], spark: SparkSession, data_dir: str) -> Job:
+def _replayed(kind: type[Job], spark: SparkSession, data_dir: str) -> Job:
     job = kind(spark, work_folder(spark, kind.__name__))
     job.backfill(FolderTables(spark, data_dir), REPLAY_SLICES)
     return job

@@ -5,10 +5,13 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -33,17 +36,19 @@ def build_session(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder on the storage that every executor can reach.
+    """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
-    It lies under ``spark.checkpoint.dir``. Only a single-machine session may leave that unset.
+    Only a single-machine session may leave that unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shoptrail-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="shoptrail-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -73,7 +78,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

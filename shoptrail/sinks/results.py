@@ -51,16 +51,15 @@ class ParquetResults(ResultStore):
         self._folder = Folder(spark, path)
 
     def store_tasks(self, spec: ResultSpec, rows: DataFrame, task_ids: Sequence[str]) -> None:
-        rows = rows.select(*spec.columns)
-        partitions = [self._partition(spec, task_id) for task_id in task_ids]
-        if len(partitions) == 1:
-            rows.write.parquet(f"{self._folder.path}/{partitions[0]}", mode="overwrite")
-            return
-        # Dynamic overwriting would keep the old rows of a task that no longer has any.
-        for partition in filter(self._folder.exists, partitions):
-            spec.no_rows(self.spark).write.parquet(f"{self._folder.path}/{partition}", mode="overwrite")
-        writer = rows.withColumn("task", F.md5(spec.task_column)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{self._folder.path}/{spec.name}", mode="overwrite", partitionBy="task")
+        partitions = (self._partition(spec, task_id) for task_id in task_ids)
+        old_files = {partition: self._folder.entries(partition) for partition in partitions}
+        stamped = rows.select(*spec.columns, F.md5(spec.task_column).alias("task"))
+        writer = stamped.write.partitionBy("task").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self._folder.path}/{spec.name}", mode="overwrite")
+        # Spark swaps only the partitions it wrote to, so a task that now has no rows still shows its old ones.
+        for partition, files in old_files.items():
+            if files and self._folder.entries(partition) == files:
+                spec.no_rows(self.spark).write.parquet(f"{self._folder.path}/{partition}", mode="overwrite")
 
     def read(self, spec: ResultSpec, task_id: str | None = None) -> DataFrame:
         name = spec.name if task_id is None else self._partition(spec, task_id)
