@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import ad_insights, attribution, bans
-from shoptrail.queries.defaults import REPLAY_SLICES
+from shoptrail.queries.defaults import REPLAY_SLICES, live_ad_log, open_database
 from shoptrail.runtime import work_folder
-from shoptrail.sinks.database import Database
 from shoptrail.sinks.layout import Layout
-from shoptrail.sources.streams import table_stream
 from shoptrail.sources.tables import FolderTables
 from shoptrail.streaming import ad_tables
 from shoptrail.streaming.ad_job import LIVE_INTERVAL, STANDARD_REPORTS, AdJob
@@ -45,14 +43,14 @@ def ad_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_live_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the live deployment, and list the accepted clicks per day, place and ad from its database.
+    """Run the ad job as deployed until it has caught up, and list its database's clicks per day, place and ad.
 
-    The job runs on its five-second trigger and keeps its tables over JDBC. The stored log stands in for
-    the topic and an in-process database for the remote one; ``python -m shoptrail ads`` takes the real ones.
+    It reads a Kafka topic every five seconds and keeps its tables over JDBC. Where the session names no
+    topic or database (see `defaults`), the stored log and an in-process database stand in for them.
     """
-    job = AdJob(spark, work_folder(spark, "ad-job"), Database.in_process(spark))
+    job = AdJob(spark, work_folder(spark, "ad-job"), open_database(spark))
     job.load_opening_state(FolderTables(spark, data_dir))
-    running = job.start(table_stream(spark, data_dir, "ad_click_log"), interval=LIVE_INTERVAL)
+    running = job.start(live_ad_log(spark, data_dir), interval=LIVE_INTERVAL)
     try:
         running.processAllAvailable()
     finally:

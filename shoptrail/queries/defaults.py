@@ -8,6 +8,8 @@ from shoptrail.operators.sessions import select_cohort
 from shoptrail.plans.workspace import Workspace
 from shoptrail.request import Cohort, ReportRequest
 from shoptrail.runtime import work_folder
+from shoptrail.sinks.database import Database
+from shoptrail.sources.streams import table_stream, topic_stream
 from shoptrail.sources.tables import FolderTables
 
 REQUEST = ReportRequest(date(2019, 12, 1), date(2019, 12, 31), Cohort(20, 50), page_path=(1, 2, 3, 4, 5, 6, 7))
@@ -29,6 +31,25 @@ FIRST_HELD_OUT_DAY = date(2019, 12, 25)
 FORECAST_DAY = date(2019, 12, 15)
 REPLAY_SLICES = 2
 
+# Session settings that name a real database and a real topic. Without them, stand-ins are used.
+JDBC_URL_SETTING = "spark.shoptrail.jdbc.url"
+KAFKA_SERVERS_SETTING = "spark.shoptrail.kafka.servers"
+KAFKA_TOPIC_SETTING = "spark.shoptrail.kafka.topic"
+
+
+def open_database(spark: SparkSession) -> Database:
+    """The session's database, or else a new in-process one, which works in local mode only."""
+    url = spark.conf.get(JDBC_URL_SETTING, None)
+    return Database(spark, url) if url else Database.in_process(spark)
+
+
+def live_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session's Kafka topic from its newest offset, or else the stored ad log as a stream."""
+    topic = spark.conf.get(KAFKA_TOPIC_SETTING, None)
+    if topic:
+        return topic_stream(spark, spark.conf.get(KAFKA_SERVERS_SETTING), topic)
+    return table_stream(spark, data_dir, "ad_click_log")
+
 
 def new_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """A workspace that reads ``data_dir`` and writes to a new work folder."""

@@ -1,13 +1,14 @@
 """Incremental loads: each stores a table, merges later data into it, and shows what became of every row."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import ad_insights, ad_totals, bans, sessions
 from shoptrail.operators.actions import normalize_actions
-from shoptrail.queries.defaults import SALE_DAY
+from shoptrail.queries.defaults import SALE_DAY, open_database
 from shoptrail.runtime import checkpoint, work_folder
-from shoptrail.sinks.database import Database
 from shoptrail.sinks.merging import Delivery, InsertNew, TableSpec
 from shoptrail.sinks.parquet_tables import ParquetTable
 from shoptrail.sources.tables import FolderTables
@@ -17,7 +18,6 @@ from shoptrail.streaming.action_feeds import SESSION_SUMMARIES
 ARRIVED_EARLY = f"arrived_at < TIMESTAMP '{SALE_DAY} 12:00:00Z'"
 OPENING, FIRST_LOAD, SECOND_LOAD = Delivery("opening-state"), Delivery("load", 1), Delivery("load", 2)
 BANNED_USERS = TableSpec("banned_users", "userid bigint, is_new boolean", InsertNew("userid"))
-BLACKLIST_LISTINGS = TableSpec("blacklist_listings", "listing bigint, userid bigint", InsertNew("listing"))
 
 
 def _new_table(spark: SparkSession, spec: TableSpec, max_layers: int = 1) -> ParquetTable:
@@ -105,8 +105,9 @@ def session_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_blacklist_readback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the prior blacklist to an in-process database, read it back, and count the clicks each ban blocks."""
-    tables, table = FolderTables(spark, data_dir), Database.in_process(spark).table(BLACKLIST_LISTINGS)
+    """Append the prior blacklist to a new database table, read it back, and count the clicks each ban blocks."""
+    listings = TableSpec(f"blacklist_{uuid.uuid4().hex[:12]}", "listing bigint, userid bigint", InsertNew("listing"))
+    tables, table = FolderTables(spark, data_dir), open_database(spark).table(listings)
     # Numbering the rows tells a user who is listed twice from a write that was retried.
     table.merge(tables.read("prior_blacklist").withColumn("listing", F.monotonically_increasing_id()), OPENING)
     return ad_insights.blocked_clicks(tables.clicks(), table.read())

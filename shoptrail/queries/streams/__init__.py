@@ -4,9 +4,8 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.queries.defaults import REPLAY_SLICES, REQUEST
+from shoptrail.queries.defaults import REPLAY_SLICES, REQUEST, live_ad_log
 from shoptrail.runtime import work_folder
-from shoptrail.sources.streams import table_stream
 from shoptrail.sources.tables import FolderTables
 from shoptrail.streaming import action_feeds, ad_feeds
 from shoptrail.streaming.job import StreamJob
@@ -23,7 +22,7 @@ def _replayed(kind: type[Job], spark: SparkSession, data_dir: str) -> Job:
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the ad log, land each raw record exactly once, and list what was received."""
     folder = work_folder(spark, "landing")
-    records = table_stream(spark, data_dir, "ad_click_log")
+    records = live_ad_log(spark, data_dir)
     landing = records.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/checkpoint")
     landing.start(f"{folder}/records", format="parquet").awaitTermination()
     return spark.read.schema(records.schema).parquet(f"{folder}/records")

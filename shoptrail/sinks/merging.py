@@ -65,17 +65,20 @@ class ReplaceGroups(MergeRule):
         return rows.join(newest, [*self.keys, VERSION], "left_semi").drop(VERSION)
 
 
-class InsertNew(MergeRule):
-    """Insert keys that are not stored yet and leave the others as they are."""
-
-    def settle(self, delivered: DataFrame) -> DataFrame:
-        return delivered.dropDuplicates(self.keys)
+class Append(MergeRule):
+    """Insert all rows. The writer sees to it that no key is delivered twice."""
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        # Tables turn known keys away on arrival, so deliveries never overlap.
         return rows.drop(VERSION)
 
 
+class InsertNew(Append):
+    """Insert keys that are not stored yet. The table turns the others away on arrival."""
+
+    def settle(self, delivered: DataFrame) -> DataFrame:
+        return delivered.dropDuplicates(self.keys)
+
+
 class MergeSessions(MergeRule):
     """Insert new session summaries and fold further actions' summaries into existing ones."""
 
@@ -107,8 +110,11 @@ class KeyedTable(Protocol):
     def read(self, partitions: Iterable[object] | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only of some partitions, or with key values found in ``matching``."""
 
-    def merge(self, rows: DataFrame, delivery: Delivery) -> None:
-        """Apply the table's rule. ``rows`` is not computed if the table holds the delivery."""
+    def merge(self, rows: DataFrame, delivery: Delivery, matching: DataFrame | None = None) -> None:
+        """Apply the table's rule. ``rows`` is not computed if the table holds the delivery.
+
+        ``matching`` may list key values that cover ``rows``, to narrow the search for keys already stored.
+        """
 
     def replace(self, rows: DataFrame, delivery: Delivery) -> None:
         """Swap the table's whole content for ``rows``."""

@@ -85,7 +85,7 @@ class ParquetTable:
             rows = self.spec.rule.combine(rows)
         return rows.select(*self.spec.columns)
 
-    def merge(self, rows: DataFrame, delivery: Delivery) -> None:
+    def merge(self, rows: DataFrame, delivery: Delivery, matching: DataFrame | None = None) -> None:
         if self.holds(delivery):
             return
         rule = self.spec.rule
@@ -96,7 +96,7 @@ class ParquetTable:
 
         rows = rule.settle(rows.select(*self.spec.columns))
         if turns_known_away and touched:
-            rows = rows.join(self.read(touched), rule.keys, "left_anti")
+            rows = rows.join(self.read(touched, matching), rule.keys, "left_anti")
 
         crowded = {name for name, layers in self._head.layers.items() if len(layers) >= self._max_layers}
         rewritten = touched if self._max_layers == 1 else crowded

@@ -27,7 +27,8 @@ STANDARD_CITIES = (
 
 def standard_cities(spark: SparkSession) -> DataFrame:
     """`STANDARD_CITIES` in the shape of the city table."""
-    return spark.createDataFrame(STANDARD_CITIES, INPUT_SCHEMAS["city_info"]).hint("broadcast")
+    rows = ", ".join(f"({city_id}L, '{name}', '{area}')" for city_id, name, area in STANDARD_CITIES)
+    return spark.sql(f"VALUES {rows} AS city_info(city_id, city_name, area)")
 
 
 class Tables(ABC):

@@ -16,7 +16,7 @@ from shoptrail.operators.attribution import ORDER_MATCH_SECONDS, match_orders
 from shoptrail.operators.skew import lookup_join
 from shoptrail.runtime import run_together
 from shoptrail.sinks.layout import Layout
-from shoptrail.sinks.merging import AddCounts, Delivery, InsertNew, MergeSessions, ReplaceGroups, TableSpec
+from shoptrail.sinks.merging import AddCounts, Append, Delivery, MergeSessions, ReplaceGroups, TableSpec
 from shoptrail.sinks.parquet_tables import OutputFolder
 from shoptrail.streaming.job import BatchwiseJob
 
@@ -60,13 +60,13 @@ DAILY_MOVES = TableSpec(
 SEEN_CLICKS = TableSpec(
     "seen_clicks",
     "day date, record_id bigint, userid bigint, adid bigint, ts timestamp",
-    InsertNew("day", "record_id"),
+    Append("day", "record_id"),
     partition="day",
 )
 SEEN_ORDERS = TableSpec(
     "seen_orders",
     "day date, userid bigint, session_id string, order_time timestamp",
-    InsertNew("day", "userid", "session_id", "order_time"),
+    Append("day", "userid", "session_id", "order_time"),
     partition="day",
 )
 ORDER_MATCHES = Layout(
@@ -221,7 +221,7 @@ class LiveOrderMatches(BatchwiseJob):
         matches = match_orders(clicks, old_orders.unionByName(new_orders), self.within)
         self.matches.append(matches.unionByName(match_orders(old_clicks, new_orders, self.within)), delivery)
         run_together(
-            self.spark, lambda: self.clicks.merge(clicks, delivery), lambda: self.orders.merge(orders, delivery)
+            self.spark, lambda: self.clicks.merge(clicks, delivery), lambda: self.orders.merge(new_orders, delivery)
         )
 
     def read(self) -> DataFrame:

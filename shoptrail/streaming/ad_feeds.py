@@ -135,7 +135,7 @@ class UniqueClicks(BatchwiseJob):
         return valid_clicks(records.select("log_line"))
 
     def process(self, batch: DataFrame, delivery: Delivery) -> None:
-        self.clicks.merge(batch, delivery)
+        self.clicks.merge(batch, delivery, matching=batch.select(*UNIQUE_CLICKS.rule.keys).distinct())
 
     def read(self) -> DataFrame:
         return self.clicks.read().drop("date")

@@ -37,10 +37,10 @@ class FailingTable:
     def __getattr__(self, name: str):
         return getattr(self._table, name)
 
-    def merge(self, rows: DataFrame, delivery: Delivery) -> None:
+    def merge(self, rows: DataFrame, delivery: Delivery, matching: DataFrame | None = None) -> None:
         if delivery.number == self._batch:
             raise PlannedOutage(f"batch {self._batch} was refused on purpose")
-        self._table.merge(rows, delivery)
+        self._table.merge(rows, delivery, matching)
 
 
 def rehearse_restart(
