@@ -19,11 +19,25 @@ from shoptrail.sinks.database import Database
 from shoptrail.sinks.results import DatabaseResults, ParquetResults
 from shoptrail.sources.streams import table_stream, topic_stream
 from shoptrail.sources.tables import CatalogTables, FolderTables, standard_cities
-from shoptrail.streaming import ad_tables
+from shoptrail.streaming import action_feeds, ad_feeds, ad_tables
 from shoptrail.streaming.ad_job import LIVE_INTERVAL, STANDARD_REPORTS, AdJob
 
 PASSWORD_VARIABLE = "SHOPTRAIL_JDBC_PASSWORD"
 
+FEEDS = {
+    "click-archive": ad_feeds.ClickArchive,
+    "dead-letters": ad_feeds.DeadLetters,
+    "city-totals": ad_feeds.RunningCityTotals,
+    "minute-trend": ad_feeds.RunningMinuteTrend,
+    "unique-clicks": ad_feeds.UniqueClicks,
+    "rolling-hour": ad_feeds.RollingHour,
+    "closing-days": ad_feeds.ClosingDayTotals,
+    "session-summaries": action_feeds.LiveSessionSummaries,
+    "category-board": action_feeds.LiveCategoryBoard,
+    "page-conversion": action_feeds.LivePageConversion,
+    "order-matches": action_feeds.LiveOrderMatches,
+}
+
 Options = argparse.Namespace
 
 
@@ -95,6 +109,13 @@ def _ads(spark: SparkSession, options: Options) -> None:
         job.start(table_stream(spark, options.input, "ad_click_log"), interval=options.interval).awaitTermination()
 
 
+def _feed(spark: SparkSession, options: Options) -> None:
+    """Run one of the further streaming jobs on the logs in the input folder as they grow."""
+    job = FEEDS[options.name](spark, options.output)
+    streams = (table_stream(spark, options.input, name) for name in job.inputs)
+    job.start(*streams, interval=options.interval).awaitTermination()
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query and show or store its result."""
     result = all_queries()[options.name](spark, options.input)
@@ -155,13 +176,19 @@ def _parser() -> argparse.ArgumentParser:
 
     ads = command("ads", _ads, stores)
     ads.add_argument("--input", help="folder with the opening state and, unless --topic is given, the ad log")
-    feed = ads.add_mutually_exclusive_group()
-    feed.add_argument("--topic", help="Kafka topic")
-    feed.add_argument("--backfill", type=int, metavar="SLICES", help="replay the stored log in batches, then stop")
+    log = ads.add_mutually_exclusive_group()
+    log.add_argument("--topic", help="Kafka topic")
+    log.add_argument("--backfill", type=int, metavar="SLICES", help="replay the stored log in batches, then stop")
     ads.add_argument("--servers", default="localhost:9092", help="Kafka bootstrap servers")
     ads.add_argument("--interval", default=LIVE_INTERVAL)
     ads.add_argument("--threshold", type=int, default=BAN_THRESHOLD)
 
+    feed = command("feed", _feed)
+    feed.add_argument("name", choices=FEEDS)
+    feed.add_argument("--input", required=True, help="folder of <table>.parquet inputs")
+    feed.add_argument("--output", required=True, help="folder for the job's tables and progress")
+    feed.add_argument("--interval", help="such as '5 seconds'; default: catch up and stop")
+
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--input", required=True, help="folder of <table>.parquet inputs")

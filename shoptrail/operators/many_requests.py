@@ -1,7 +1,7 @@
-"""Answer several report requests with shared scans and shuffles.
+"""Answer several report requests with about the scans and shuffles of one.
 
-Requests with the same days share a ``period``. A session is summarised once per period rather than once
-per request, because only the days decide which of its actions count.
+Requests with the same days share a ``period``. The log is boiled down before it is copied for each period,
+so a further request adds work on summaries, not on actions.
 """
 
 from collections.abc import Iterable, Mapping
@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import categories, pages, sessions
-from shoptrail.operators.actions import normalize_actions
+from shoptrail.operators.actions import ACTION_SPREAD, normalize_actions
+from shoptrail.operators.skew import hot_keys, salted_join
 from shoptrail.request import DateRange, ReportRequest
+from shoptrail.runtime import checkpoint
 
 Requests = Mapping[str, ReportRequest]
 
@@ -22,52 +24,54 @@ def _numbered(ranges: Iterable[DateRange]) -> dict[DateRange, int]:
     return {days: period for period, days in enumerate(dict.fromkeys(ranges))}
 
 
-def _actions_per_period(raw: DataFrame, periods: Mapping[DateRange, int]) -> DataFrame:
-    """The valid actions, once for each period that holds their date."""
-    holding = F.array(*(F.when(days.holds(), period) for days, period in periods.items()))
-    actions = normalize_actions(raw.where(reduce(or_, (days.holds() for days in periods))))
-    return actions.withColumn("period", F.explode(holding)).where("period IS NOT NULL")
+def _actions_in_any(raw: DataFrame, periods: Iterable[DateRange]) -> DataFrame:
+    return normalize_actions(raw.where(reduce(or_, (days.holds() for days in periods))))
+
+
+def _those_that_apply(choices: Iterable[tuple[Column, object]]) -> Column:
+    """An array of the values whose test is true."""
+    return F.array_compact(F.array(*(F.when(test, value) for test, value in choices)))
 
 
 def _literal_rows(spark: SparkSession, rows: Iterable[Column]) -> DataFrame:
-    return spark.sql("SELECT 1").select(F.inline(F.array(*rows)))
+    return spark.tvf.inline(F.array(*rows))
 
 
-def _members(raw: DataFrame, users: DataFrame, requests: Requests) -> tuple[DataFrame, DataFrame]:
-    """The actions per period, and each period's sessions with the ``taskids`` whose cohort they are in."""
+def _members(actions: DataFrame, users: DataFrame, requests: Requests) -> DataFrame:
+    """The sessions of each request's cohort, summarised over its days, with its ``taskid``."""
     periods = _numbered(request.session_days for request in requests.values())
-    actions = _actions_per_period(raw, periods)
     narrowed = sessions.keep_filter_values(actions, (request.cohort for request in requests.values()))
-    summaries = sessions.with_users(sessions.summarize_sessions(narrowed, by=["period"]), users)
-    admitted = [
-        F.when((F.col("period") == periods[request.session_days]) & request.cohort.admits(), task_id)
+    holding = _those_that_apply((days.holds(), period) for days, period in periods.items())
+    daily = sessions.summarize_sessions(narrowed, by=["date"]).withColumn("period", F.explode(holding))
+    admitting = _those_that_apply(
+        (F.expr(f"period = {periods[request.session_days]}") & request.cohort.admits(), task_id)
         for task_id, request in requests.items()
-    ]
-    return actions, summaries.withColumn("taskids", F.array_compact(F.array(*admitted)))
+    )
+    summaries = sessions.with_users(sessions.merge_summaries(daily, by=["period"]), users)
+    return summaries.withColumn("taskid", F.explode(admitting))
 
 
 def length_shares(raw: DataFrame, users: DataFrame, requests: Requests) -> DataFrame:
     """Each request's session count and visit shares; zeros for an empty cohort."""
-    _, members = _members(raw, users, requests)
-    counts = members.withColumn("taskid", F.explode("taskids")).groupBy("taskid").agg(*sessions.bucket_counts())
+    actions = _actions_in_any(raw, (request.session_days for request in requests.values()))
+    counts = _members(actions, users, requests).groupBy("taskid").agg(*sessions.bucket_counts())
     tasks = _literal_rows(raw.sparkSession, (F.struct(F.lit(task_id).alias("taskid")) for task_id in requests))
     return sessions.shares_of_counts(tasks.join(counts, "taskid", "left"), by=["taskid"])
 
 
 def top_categories(raw: DataFrame, users: DataFrame, requests: Requests) -> DataFrame:
     """The leading categories of each request's cohort."""
-    actions, members = _members(raw, users, requests)
-    session = ["session_id", "period"]
-    counts = categories.category_counts(actions, session).join(members, session)
-    totals = categories.total_counts(counts.withColumn("taskid", F.explode("taskids")), by=["taskid"])
-    return categories.top_categories_per(totals, ["taskid"])
+    actions = _actions_in_any(raw, (request.session_days for request in requests.values()))
+    memberships = _members(actions, users, requests).groupBy("session_id").agg(F.expr("collect_list(taskid) AS tasks"))
+    counts = categories.category_counts(actions, ["session_id", "date"]).join(memberships, "session_id")
+    holding = _those_that_apply((request.session_days.holds(), task_id) for task_id, request in requests.items())
+    per_task = counts.withColumn("taskid", F.explode(F.array_intersect("tasks", holding)))
+    return categories.top_categories_per(categories.total_counts(per_task, by=["taskid"]), ["taskid"])
 
 
 def page_conversion(raw: DataFrame, requests: Requests) -> DataFrame:
     """The conversion along each request's path, which has at least two pages, also where there is no data."""
     periods = _numbered(request.days for request in requests.values())
-    views = pages.page_views(_actions_per_period(raw, periods), by=["period"])
-    totals = pages.move_totals(pages.page_moves(views, by=["period"]), by=["period"])
     paths = (
         F.struct(
             F.lit(task_id).alias("taskid"),
@@ -81,7 +85,7 @@ def page_conversion(raw: DataFrame, requests: Requests) -> DataFrame:
         _literal_rows(raw.sparkSession, paths)
         .selectExpr("*", "posexplode(path) AS (step, target)")
         .selectExpr("*", "path[greatest(step - 1, 0)] AS from_page")
-        .join(totals, ["period", "from_page"], "left")
+        .join(_moves_per_period(_actions_in_any(raw, periods), periods), ["period", "from_page"], "left")
         .groupBy("taskid", "step", "from_page", "target")
         .agg(F.expr("coalesce(sum(if(step = 0 OR target = to_page, moves, 0)), 0) AS transitions"))
     )
@@ -92,3 +96,30 @@ def page_conversion(raw: DataFrame, requests: Requests) -> DataFrame:
         "transitions",
         "try_divide(transitions, lag(transitions) OVER (PARTITION BY taskid ORDER BY step)) AS ratio",
     ).where("step > 0")
+
+
+def _moves_per_period(actions: DataFrame, periods: Mapping[DateRange, int]) -> DataFrame:
+    """`pages.move_totals` for each period, whose bounds are inclusive.
+
+    Which actions are neighbours depends on the days that are left in. But most periods take a session whole,
+    so it is put in order once for each different cut through its own days, not once for each period.
+    """
+    spans = checkpoint(
+        actions.groupBy("session_id").agg(
+            F.expr("min(date) AS first_day"), F.expr("max(date) AS last_day"), F.expr("count(*) AS size")
+        )
+    )
+    bounds = ", ".join(
+        f"{period}, greatest(first_day, DATE '{days.start}'), least(last_day, DATE '{days.end}')"
+        for days, period in periods.items()
+    )
+    cuts = (
+        spans.selectExpr("session_id", f"stack({len(periods)}, {bounds}) AS (period, cut_start, cut_end)")
+        .where("cut_start <= cut_end")
+        .groupBy("session_id", "cut_start", "cut_end")
+        .agg(F.expr("array_join(sort_array(collect_list(string(period))), ',') AS periods"))
+    )
+    cut = salted_join(actions, cuts, "session_id", hot_keys(spans, "session_id", "size"), ACTION_SPREAD)
+    views = pages.page_views(cut.where("date BETWEEN cut_start AND cut_end"), by=["periods"])
+    totals = pages.move_totals(pages.page_moves(views, by=["periods"]), by=["periods"])
+    return totals.selectExpr("*", "explode(cast(split(periods, ',') AS array<int>)) AS period")

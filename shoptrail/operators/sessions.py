@@ -60,9 +60,9 @@ def summarize_sessions(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def merge_summaries(partials: DataFrame) -> DataFrame:
+def merge_summaries(partials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine summaries of disjoint parts of each session into the summary of the whole."""
-    return partials.groupBy("session_id").agg(
+    return partials.groupBy("session_id", *by).agg(
         F.expr("min(user_id) AS user_id"),
         F.expr("min(start_time) AS start_time"),
         F.expr("max(end_time) AS end_time"),

@@ -45,7 +45,7 @@ def merge_overwrite_ad_stat(spark: SparkSession, data_dir: str) -> DataFrame:
     table.merge(ad_totals.city_totals(clicks.where(ARRIVED_EARLY)), FIRST_LOAD)
     before = table.read().withColumnRenamed("clickCount", "previous_count")
     later = ad_totals.city_totals(clicks.where(f"NOT {ARRIVED_EARLY}")).join(before, key, "left")
-    table.merge(checkpoint(later.selectExpr(*key, "clickCount + nvl(previous_count, 0) AS clickCount")), SECOND_LOAD)
+    table.merge(later.selectExpr(*key, "clickCount + coalesce(previous_count, 0) AS clickCount"), SECOND_LOAD)
 
     change = "if(previous_count IS NULL, 'inserted', if(clickCount > previous_count, 'overwritten', 'kept')) AS change"
     return table.read().join(before, key, "left").selectExpr("*", change)
@@ -83,11 +83,11 @@ def ad_stat_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks, key = tables.clicks(), list(ad_totals.CITY_KEY)
     prior_blacklist, prior_counts = tables.read("prior_blacklist"), tables.read("prior_user_click_count")
     blacklist = checkpoint(bans.final_blacklist(clicks, prior_blacklist, prior_counts))
-    accepted = bans.accepted_clicks(clicks, blacklist)
-    table.merge(ad_totals.city_totals(accepted), FIRST_LOAD)
+    accepted = bans.accepted_clicks(clicks, blacklist).groupBy(*key)
+    totals = checkpoint(accepted.agg(F.expr("count(*) AS clickCount"), F.expr("count(banned_at) AS abusive")))
+    table.merge(totals, FIRST_LOAD)
     reported = table.read().withColumnRenamed("clickCount", "reported")
-    revoked = ad_totals.city_totals(accepted.where("banned_at IS NOT NULL"))
-    table.merge(revoked.selectExpr(*key, "-clickCount AS clickCount"), Delivery("restatement"))
+    table.merge(totals.where("abusive > 0").selectExpr(*key, "-abusive AS clickCount"), Delivery("restatement"))
     restated = reported.join(table.read(), key)
     return restated.selectExpr(*key, "reported", "reported - clickCount AS revoked", "clickCount")
 

@@ -15,7 +15,7 @@ VERSION = "_version"
 
 
 class Delivery(NamedTuple):
-    """Names a set of rows so that a table takes it once. The numbers of one source must rise."""
+    """Names a set of rows so that a table takes it once. The numbers of one source rise from 0."""
 
     source: str
     number: int = 0

@@ -14,6 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.runtime import checkpoint
 from shoptrail.sinks.files import Folder
 from shoptrail.sinks.layout import Layout
 from shoptrail.sinks.merging import VERSION, Delivery, InsertNew, TableSpec
@@ -89,17 +90,15 @@ class ParquetTable:
         if self.holds(delivery):
             return
         rule = self.spec.rule
-        turns_known_away = isinstance(rule, InsertNew)
-        touched = set()
-        if self.partitions and (turns_known_away or self._max_layers == 1):
-            touched = self.partitions & self.partitions_of(rows)
-
         rows = rule.settle(rows.select(*self.spec.columns))
-        if turns_known_away and touched:
-            rows = rows.join(self.read(touched, matching), rule.keys, "left_anti")
-
-        crowded = {name for name, layers in self._head.layers.items() if len(layers) >= self._max_layers}
-        rewritten = touched if self._max_layers == 1 else crowded
+        if self._max_layers == 1 and self.partitions:
+            rows = checkpoint(rows)
+            rewritten = self.partitions & self.partitions_of(rows)
+        else:
+            rewritten = {name for name, layers in self._head.layers.items() if len(layers) >= self._max_layers}
+
+        if isinstance(rule, InsertNew) and self.partitions:
+            rows = rows.join(self.read(self.partitions_of(rows), matching), rule.keys, "left_anti")
         if rewritten:
             delivered = rows.withColumn(VERSION, F.lit(self._head.version + 1))
             rows = rule.combine(self._layers(rewritten).unionByName(delivered))

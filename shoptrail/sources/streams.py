@@ -59,10 +59,13 @@ class Replay:
         reader = tables.spark.readStream.schema(INPUT_SCHEMAS[name])
         self.stream = reader.parquet(f"{self._folder.path}/released", recursiveFileLookup=True)
 
-    def release(self, number: int) -> None:
-        """Let the stream see one more slice, counted from 0."""
-        if self._folder.exists(f"waiting/slice={number}"):
-            self._folder.publish(f"waiting/slice={number}", f"released/{number}")
+    def release_next(self) -> bool:
+        """Let the stream see the earliest waiting slice, if any, and tell whether more are waiting."""
+        names = (name for name in self._folder.entries("waiting") if name.startswith("slice="))
+        waiting = sorted(int(name.removeprefix("slice=")) for name in names)
+        if waiting:
+            self._folder.publish(f"waiting/slice={waiting[0]}", f"released/{waiting[0]}")
+        return len(waiting) > 1
 
 
 def _slice_number(log: DataFrame, position: str, slices: int) -> Column:

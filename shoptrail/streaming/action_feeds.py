@@ -152,7 +152,7 @@ class LivePageConversion(BatchwiseJob):
 
     def process(self, batch: DataFrame, delivery: Delivery) -> None:
         touched = batch.select("session_id", "slice").distinct()
-        new = pages.page_views(batch, by=["day", "slice"])
+        new = batch.selectExpr("*", "1L AS views")
         nearby = self.views.read(self.views.partitions_of(batch), matching=touched)
         ends = self.slice_ends.read(matching=batch.select("session_id").distinct())
         distant = ends.join(touched, touched.columns, "left_anti").withColumn("views", F.lit(1))

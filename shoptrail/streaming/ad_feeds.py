@@ -177,7 +177,8 @@ class ClosingDayTotals(BatchwiseJob):
     """Keeps totals per day, place and ad that become final ``grace_days`` after their day has ended.
 
     Later clicks go to a side output, and a closed day's running totals are released. Days close by the
-    broker's clock. A watermark would follow event times, so a click stamped in the future would close them.
+    broker's clock, so records must come in arrival order. A watermark would follow event times instead, and
+    one click stamped in the future would close every day.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 1) -> None:

@@ -33,9 +33,9 @@ class StreamJob(ABC):
     def backfill(self, tables: Tables, slices: int) -> None:
         """Run the job over stored logs, a slice per batch, resuming from the checkpoint for each."""
         replays = [Replay(tables, name, self.folder, slices) for name in self.inputs]
-        for number in range(slices):
-            for replay in replays:
-                replay.release(number)
+        unfinished = replays
+        while unfinished:
+            unfinished = [replay for replay in unfinished if replay.release_next()]
             self.start(*(replay.stream for replay in replays)).awaitTermination()
 
 

@@ -40,6 +40,12 @@ def test_repeating_an_ad_backfill_changes_nothing(spark, folders):
     assert rows_of(ParquetStore(spark, folders[-1]).table(AD_STAT).read()) == [("20191210", "p", "c", 1, 2)]
 
 
+def test_a_feed_catches_up_once(spark, folders):
+    for _ in range(2):
+        cli.main(["feed", "click-archive", *folders])
+    assert rows_of(cli.FEEDS["click-archive"](spark, folders[-1]).read(), "minute_key") == [("201912101000",)] * 3
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_queries())
