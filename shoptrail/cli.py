@@ -14,7 +14,7 @@ from shoptrail.plans.workspace import Workspace
 from shoptrail.queries.definitions import all_queries
 from shoptrail.request import InvalidRequest
 from shoptrail.runtime import build_session
-from shoptrail.schemas import INPUT_SCHEMAS, SchemaMismatch
+from shoptrail.schemas import SchemaMismatch
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.results import DatabaseResults, ParquetResults
 from shoptrail.sources.streams import table_stream, topic_stream
@@ -58,9 +58,10 @@ def _workspace(spark: SparkSession, options: Options) -> Workspace:
 
 
 def _load(spark: SparkSession, options: Options) -> None:
-    """Load Parquet inputs into catalog tables, replacing earlier ones."""
+    """Load the batch jobs' inputs into catalog tables, replacing earlier ones."""
     source, catalog = FolderTables(spark, options.input), CatalogTables(spark, options.catalog)
-    warehouse.load_warehouse(source, catalog, options.location, options.tables)
+    optional = filter(source.exists, ("city_info", "analysis_task"))
+    warehouse.load_warehouse(source, catalog, options.location, [*warehouse.WAREHOUSE_TABLES, *optional])
 
 
 def _sessions(spark: SparkSession, options: Options) -> None:
@@ -163,7 +164,6 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--input", required=True, help="folder of <table>.parquet inputs")
     load.add_argument("--catalog", metavar="DATABASE", help="default: the current database")
     load.add_argument("--location", help="folder for the tables' files; default: the warehouse")
-    load.add_argument("--tables", nargs="+", choices=INPUT_SCHEMAS, default=warehouse.WAREHOUSE_TABLES)
 
     sessions = command("sessions", _sessions, batch, stores, report)
     sessions.add_argument("--sample-size", type=int, default=SAMPLE_SIZE)

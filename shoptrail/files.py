@@ -1,4 +1,4 @@
-"""The few file operations that the sinks need, on any file system that Spark can reach."""
+"""The few file operations that sources and sinks need, on any file system that Spark can reach."""
 
 from contextlib import closing
 

@@ -38,7 +38,7 @@ INPUT_SCHEMAS = {
 
 
 class SchemaMismatch(ValueError):
-    """An input lacks a declared column or stores it under another type."""
+    """An input is absent, lacks a declared column or stores it under another type."""
 
 
 def require_schema(name: str, found: StructType) -> None:

@@ -14,8 +14,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.files import Folder
 from shoptrail.runtime import checkpoint
-from shoptrail.sinks.files import Folder
 from shoptrail.sinks.layout import Layout
 from shoptrail.sinks.merging import VERSION, Delivery, InsertNew, TableSpec
 

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.files import Folder
 from shoptrail.sinks.database import Database
-from shoptrail.sinks.files import Folder
 from shoptrail.sinks.layout import Layout
 
 

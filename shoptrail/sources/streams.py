@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.files import Folder
 from shoptrail.schemas import INPUT_SCHEMAS
-from shoptrail.sinks.files import Folder
 from shoptrail.sources.tables import Tables
 
 # The order in which each log was received, as a number.

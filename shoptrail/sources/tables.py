@@ -5,10 +5,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shoptrail.files import Folder
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.operators.ad_log import valid_clicks
 from shoptrail.request import DateRange
-from shoptrail.schemas import INPUT_SCHEMAS, require_schema
+from shoptrail.schemas import INPUT_SCHEMAS, SchemaMismatch, require_schema
 
 # City id, name and sales area for shops that keep no city table of their own.
 STANDARD_CITIES = (
@@ -37,6 +38,10 @@ class Tables(ABC):
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
 
+    @abstractmethod
+    def exists(self, name: str) -> bool:
+        """Whether the input is there at all."""
+
     @abstractmethod
     def read(self, name: str) -> DataFrame:
         """The raw rows of one input."""
@@ -46,8 +51,10 @@ class Tables(ABC):
         """The columns that the input really has."""
 
     def verify(self, *names: str) -> None:
-        """Refuse inputs with missing or mistyped columns. A missing column would otherwise read as null."""
+        """Refuse absent inputs and missing or mistyped columns. A missing column would otherwise read as null."""
         for name in names:
+            if not self.exists(name):
+                raise SchemaMismatch(f"{name}: there is no such input")
             require_schema(name, self.stored_schema(name))
 
     def actions(self, days: DateRange | None = None) -> DataFrame:
@@ -67,6 +74,9 @@ class FolderTables(Tables):
         super().__init__(spark)
         self.folder = folder
 
+    def exists(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).exists(f"{name}.parquet")
+
     def read(self, name: str) -> DataFrame:
         schema = INPUT_SCHEMAS[name]
         rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
@@ -88,6 +98,9 @@ class CatalogTables(Tables):
         """The qualified name, which no temporary view can shadow."""
         return f"`{self.database}`.{name}"
 
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(name))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.full_name(name)).to(INPUT_SCHEMAS[name])
 

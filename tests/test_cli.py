@@ -2,6 +2,7 @@ import pytest
 
 from shoptrail import cli
 from shoptrail.plans import result_tables
+from shoptrail.queries.defaults import REQUEST
 from shoptrail.queries.definitions import all_queries
 from shoptrail.sinks.parquet_tables import ParquetStore
 from shoptrail.sinks.results import ParquetResults
@@ -28,6 +29,17 @@ def test_a_report_takes_its_request_from_a_file_and_prints_its_task_id(spark, fo
     assert rows_of(stored, "area_level", "city_info") == [("D_level", "9:哈尔滨")]
 
 
+def test_reports_read_the_catalog_once_it_is_loaded(spark, folders, capsys):
+    spark.sql("CREATE DATABASE shop")
+    report = ["areas", "--catalog", "shop", *folders[2:], "--params", REQUEST.to_json()]
+    with pytest.raises(SystemExit):
+        cli.main(report)
+    assert "user_visit_action: there is no such input" in capsys.readouterr().err
+    cli.main(["load", "--catalog", "shop", *folders[:2]])
+    cli.main([*report, "--task-id", "loaded"])
+    assert capsys.readouterr().out == "loaded\n"
+
+
 def test_a_refused_request_ends_with_its_reason(folders, capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["sessions", *folders, "--params", "{}"])

@@ -4,8 +4,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from shoptrail.files import Folder
 from shoptrail.sinks.database import Database
-from shoptrail.sinks.files import Folder
 from shoptrail.sinks.layout import Layout
 from shoptrail.sinks.merging import AddCounts, Delivery, InsertNew, Overwrite, ReplaceGroups, TableSpec
 from shoptrail.sinks.parquet_tables import OutputFolder, ParquetStore, ParquetTable
