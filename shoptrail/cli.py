@@ -18,7 +18,7 @@ from shoptrail.schemas import SchemaMismatch
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.results import DatabaseResults, ParquetResults
 from shoptrail.sources.streams import table_stream, topic_stream
-from shoptrail.sources.tables import CatalogTables, FolderTables, standard_cities
+from shoptrail.sources.tables import CatalogTables, FolderTables, PreparedTables, standard_cities
 from shoptrail.streaming import action_feeds, ad_feeds, ad_tables
 from shoptrail.streaming.ad_job import LIVE_INTERVAL, STANDARD_REPORTS, AdJob
 
@@ -50,8 +50,9 @@ def _database(spark: SparkSession, options: Options) -> Database | None:
 
 def _workspace(spark: SparkSession, options: Options) -> Workspace:
     database = _database(spark, options)
+    tables = FolderTables(spark, options.input) if options.input else CatalogTables(spark, options.catalog)
     return Workspace(
-        FolderTables(spark, options.input) if options.input else CatalogTables(spark, options.catalog),
+        PreparedTables(tables, options.typed_actions) if options.typed_actions else tables,
         DatabaseResults(database) if database else ParquetResults(spark, options.output),
         ParquetResults(spark, f"{options.output}/quarantine"),
     )
@@ -64,6 +65,12 @@ def _load(spark: SparkSession, options: Options) -> None:
     warehouse.load_warehouse(source, catalog, options.location, [*warehouse.WAREHOUSE_TABLES, *optional])
 
 
+def _normalize(spark: SparkSession, options: Options) -> None:
+    """Validate and type the action log once, into <output>/actions, for the reports' --typed-actions."""
+    workspace = Workspace.in_folders(spark, options.input, options.output)
+    warehouse.store_typed_actions(workspace, f"{options.output}/actions")
+
+
 def _sessions(spark: SparkSession, options: Options) -> None:
     """Store a cohort's visit shares, sample, top categories and top sessions."""
     sample = {"sample_size": options.sample_size, "seed": options.seed}
@@ -146,6 +153,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    folder = argparse.ArgumentParser(add_help=False)
+    folder.add_argument("--input", required=True, help="folder of <table>.parquet inputs")
+
     stores = argparse.ArgumentParser(add_help=False)
     stores.add_argument("--output", required=True, help="folder for results, quarantined rows and progress")
     stores.add_argument("--jdbc-url", help=f"keep the results in this database; password in ${PASSWORD_VARIABLE}")
@@ -155,16 +165,19 @@ def _parser() -> argparse.ArgumentParser:
     source = batch.add_mutually_exclusive_group()
     source.add_argument("--input", help="folder of <table>.parquet inputs")
     source.add_argument("--catalog", metavar="DATABASE", help="catalog database of the inputs; default: the current")
+    batch.add_argument("--typed-actions", metavar="PATH", help="read the actions that 'normalize' wrote")
 
     report = argparse.ArgumentParser(add_help=False)
     report.add_argument("--params", required=True, type=_json_or_file, help="the request as JSON, or @FILE")
     report.add_argument("--task-id", help="default: a new random id")
 
-    load = command("load", _load)
-    load.add_argument("--input", required=True, help="folder of <table>.parquet inputs")
+    load = command("load", _load, folder)
     load.add_argument("--catalog", metavar="DATABASE", help="default: the current database")
     load.add_argument("--location", help="folder for the tables' files; default: the warehouse")
 
+    normalize = command("normalize", _normalize, folder)
+    normalize.add_argument("--output", required=True, help="folder for the typed table and the quarantined rows")
+
     sessions = command("sessions", _sessions, batch, stores, report)
     sessions.add_argument("--sample-size", type=int, default=SAMPLE_SIZE)
     sessions.add_argument("--seed", type=int, default=SAMPLE_SEED)
@@ -183,15 +196,13 @@ def _parser() -> argparse.ArgumentParser:
     ads.add_argument("--interval", default=LIVE_INTERVAL)
     ads.add_argument("--threshold", type=int, default=BAN_THRESHOLD)
 
-    feed = command("feed", _feed)
+    feed = command("feed", _feed, folder)
     feed.add_argument("name", choices=FEEDS)
-    feed.add_argument("--input", required=True, help="folder of <table>.parquet inputs")
     feed.add_argument("--output", required=True, help="folder for the job's tables and progress")
     feed.add_argument("--interval", help="such as '5 seconds'; default: catch up and stop")
 
-    query = command("query", _query)
+    query = command("query", _query, folder)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--input", required=True, help="folder of <table>.parquet inputs")
     query.add_argument("--output", help="new folder for the result as Parquet")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

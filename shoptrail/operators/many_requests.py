@@ -5,14 +5,12 @@ so a further request adds work on summaries, not on actions.
 """
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import categories, pages, sessions
-from shoptrail.operators.actions import ACTION_SPREAD, normalize_actions
+from shoptrail.operators.actions import ACTION_SPREAD
 from shoptrail.operators.skew import hot_keys, salted_join
 from shoptrail.request import DateRange, ReportRequest
 from shoptrail.runtime import checkpoint
@@ -24,10 +22,6 @@ def _numbered(ranges: Iterable[DateRange]) -> dict[DateRange, int]:
     return {days: period for period, days in enumerate(dict.fromkeys(ranges))}
 
 
-def _actions_in_any(raw: DataFrame, periods: Iterable[DateRange]) -> DataFrame:
-    return normalize_actions(raw.where(reduce(or_, (days.holds() for days in periods))))
-
-
 def _those_that_apply(choices: Iterable[tuple[Column, object]]) -> Column:
     """An array of the values whose test is true."""
     return F.array_compact(F.array(*(F.when(test, value) for test, value in choices)))
@@ -51,17 +45,15 @@ def _members(actions: DataFrame, users: DataFrame, requests: Requests) -> DataFr
     return summaries.withColumn("taskid", F.explode(admitting))
 
 
-def length_shares(raw: DataFrame, users: DataFrame, requests: Requests) -> DataFrame:
+def length_shares(actions: DataFrame, users: DataFrame, requests: Requests) -> DataFrame:
     """Each request's session count and visit shares; zeros for an empty cohort."""
-    actions = _actions_in_any(raw, (request.session_days for request in requests.values()))
     counts = _members(actions, users, requests).groupBy("taskid").agg(*sessions.bucket_counts())
-    tasks = _literal_rows(raw.sparkSession, (F.struct(F.lit(task_id).alias("taskid")) for task_id in requests))
+    tasks = _literal_rows(actions.sparkSession, (F.struct(F.lit(task_id).alias("taskid")) for task_id in requests))
     return sessions.shares_of_counts(tasks.join(counts, "taskid", "left"), by=["taskid"])
 
 
-def top_categories(raw: DataFrame, users: DataFrame, requests: Requests) -> DataFrame:
+def top_categories(actions: DataFrame, users: DataFrame, requests: Requests) -> DataFrame:
     """The leading categories of each request's cohort."""
-    actions = _actions_in_any(raw, (request.session_days for request in requests.values()))
     memberships = _members(actions, users, requests).groupBy("session_id").agg(F.expr("collect_list(taskid) AS tasks"))
     counts = categories.category_counts(actions, ["session_id", "date"]).join(memberships, "session_id")
     holding = _those_that_apply((request.session_days.holds(), task_id) for task_id, request in requests.items())
@@ -69,7 +61,7 @@ def top_categories(raw: DataFrame, users: DataFrame, requests: Requests) -> Data
     return categories.top_categories_per(categories.total_counts(per_task, by=["taskid"]), ["taskid"])
 
 
-def page_conversion(raw: DataFrame, requests: Requests) -> DataFrame:
+def page_conversion(actions: DataFrame, requests: Requests) -> DataFrame:
     """The conversion along each request's path, which has at least two pages, also where there is no data."""
     periods = _numbered(request.days for request in requests.values())
     paths = (
@@ -82,10 +74,10 @@ def page_conversion(raw: DataFrame, requests: Requests) -> DataFrame:
     )
     # Step 0 counts every move from the path's first page, which is what step 1 is measured against.
     counts = (
-        _literal_rows(raw.sparkSession, paths)
+        _literal_rows(actions.sparkSession, paths)
         .selectExpr("*", "posexplode(path) AS (step, target)")
         .selectExpr("*", "path[greatest(step - 1, 0)] AS from_page")
-        .join(_moves_per_period(_actions_in_any(raw, periods), periods), ["period", "from_page"], "left")
+        .join(_moves_per_period(actions, periods), ["period", "from_page"], "left")
         .groupBy("taskid", "step", "from_page", "target")
         .agg(F.expr("coalesce(sum(if(step = 0 OR target = to_page, moves, 0)), 0) AS transitions"))
     )

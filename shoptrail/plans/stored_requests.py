@@ -1,7 +1,6 @@
 """Jobs that answer every request in the task table. Invalid requests are reported and skipped."""
 
 from collections.abc import Callable
-from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -18,17 +17,18 @@ REQUESTS_PER_PASS = 50
 
 
 def _answer_all(
-    workspace: Workspace,
-    spec: ResultSpec,
-    answer: Callable[[many_requests.Requests], DataFrame],
-    applies: str = "true",
+    workspace: Workspace, spec: ResultSpec, answer: Callable[..., DataFrame], *lookups: str, applies: str = "true"
 ) -> None:
-    checked = check_requests(workspace.tables.read("analysis_task"))
+    """Store ``answer(actions, *lookup tables, requests)`` for the valid requests that it ``applies`` to."""
+    tables = workspace.tables
+    tables.verify("analysis_task", "user_visit_action", *lookups)
+    checked = check_requests(tables.read("analysis_task"))
 
     def store_answers() -> None:
         for group in batched(checked.where(f"status = 'ok' AND {applies}").toLocalIterator(), REQUESTS_PER_PASS):
             requests = {row.taskid: ReportRequest.from_row(row) for row in group}
-            workspace.results.store_tasks(spec, answer(requests), list(requests))
+            actions = tables.actions(*(request.days for request in requests.values()))
+            workspace.results.store_tasks(spec, answer(actions, *map(tables.read, lookups), requests), list(requests))
 
     def report_invalid() -> None:
         workspace.quarantine.store(result_tables.REJECTED_TASKS, checked.where("status != 'ok'"), spec.name)
@@ -38,22 +38,15 @@ def _answer_all(
 
 def run_all_session_shares(workspace: Workspace) -> None:
     """Store each request's session count and visit shares."""
-    tables = workspace.tables
-    tables.verify("analysis_task", "user_visit_action", "user_info")
-    raw, users = tables.read("user_visit_action"), tables.read("user_info")
-    _answer_all(workspace, result_tables.SESSION_STAT_RATIO, partial(many_requests.length_shares, raw, users))
+    _answer_all(workspace, result_tables.SESSION_STAT_RATIO, many_requests.length_shares, "user_info")
 
 
 def run_all_category_rankings(workspace: Workspace) -> None:
     """Store the leading categories of each request's cohort."""
-    tables = workspace.tables
-    tables.verify("analysis_task", "user_visit_action", "user_info")
-    raw, users = tables.read("user_visit_action"), tables.read("user_info")
-    _answer_all(workspace, result_tables.CATEGORY_RANKING, partial(many_requests.top_categories, raw, users))
+    _answer_all(workspace, result_tables.CATEGORY_RANKING, many_requests.top_categories, "user_info")
 
 
 def run_all_page_conversions(workspace: Workspace) -> None:
     """Store the conversion of each request whose path has at least two pages."""
-    workspace.tables.verify("analysis_task", "user_visit_action")
-    answer = partial(many_requests.page_conversion, workspace.tables.read("user_visit_action"))
-    _answer_all(workspace, result_tables.PAGE_CONVERSION, answer, applies="contains(targetPageFlow, ',')")
+    has_steps = "contains(targetPageFlow, ',')"
+    _answer_all(workspace, result_tables.PAGE_CONVERSION, many_requests.page_conversion, applies=has_steps)

@@ -11,21 +11,13 @@ from shoptrail.functions import clock
 from shoptrail.operators.actions import count_copies
 from shoptrail.plans.workspace import Workspace
 from shoptrail.runtime import checkpoint, run_together
+from shoptrail.schemas import TYPED_ACTIONS
 from shoptrail.sinks.merging import Delivery, ReplaceGroups, TableSpec
 from shoptrail.sinks.parquet_tables import ParquetTable
-from shoptrail.sources.tables import CatalogTables, Tables
+from shoptrail.sources.tables import CatalogTables, PreparedTables, Tables
 
 WAREHOUSE_TABLES = ("user_visit_action", "user_info", "product_info")
-
-ACTIONS_BY_DAY = TableSpec(
-    "actions",
-    "date date, user_id bigint, session_id string, page_id bigint, action_time timestamp,"
-    " search_keyword string, click_category_id bigint, click_product_id bigint,"
-    " order_category_ids array<bigint>, order_product_ids array<bigint>,"
-    " pay_category_ids array<bigint>, pay_product_ids array<bigint>, city_id bigint",
-    ReplaceGroups("date"),
-    partition="date",
-)
+ACTIONS_BY_DAY = TableSpec("actions", TYPED_ACTIONS, ReplaceGroups("date"), partition="date")
 
 
 def load_warehouse(
@@ -64,8 +56,8 @@ def profile_columns(name: str, table: DataFrame) -> DataFrame:
     )
 
 
-def store_typed_actions(workspace: Workspace, path: str, task_id: str = "typed-actions") -> DataFrame:
-    """Write the valid actions as Parquet partitioned by date, quarantine the rest, and open the table.
+def store_typed_actions(workspace: Workspace, path: str, task_id: str = "typed-actions") -> PreparedTables:
+    """Write the valid actions as Parquet partitioned by date, quarantine the rest, and open them for the jobs.
 
     Nothing is shuffled: a log comes roughly in date order, so each task writes to a few dates only.
     """
@@ -75,7 +67,7 @@ def store_typed_actions(workspace: Workspace, path: str, task_id: str = "typed-a
         lambda: actions.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "date"),
         lambda: workspace.quarantine_actions(task_id),
     )
-    return workspace.spark.read.schema(ACTIONS_BY_DAY.schema).parquet(path).select(*ACTIONS_BY_DAY.columns)
+    return PreparedTables(workspace.tables, path)
 
 
 def store_deduplicated_actions(tables: Tables, path: str) -> DataFrame:

@@ -4,8 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from shoptrail.functions.parsing import is_day
-from shoptrail.operators.actions import rejected_actions
 from shoptrail.plans.result_tables import REJECTED_ACTIONS
 from shoptrail.request import DateRange
 from shoptrail.sinks.results import ParquetResults, ResultStore
@@ -33,9 +31,6 @@ class Workspace:
     def spark(self) -> SparkSession:
         return self.tables.spark
 
-    def quarantine_actions(self, task_id: str, days: DateRange | None = None) -> None:
+    def quarantine_actions(self, task_id: str, *days: DateRange) -> None:
         """Set aside the unusable actions that concern a task: those of its days, and those without a day."""
-        raw = self.tables.read("user_visit_action")
-        if days:
-            raw = raw.where(days.holds() | ~is_day("date"))
-        self.quarantine.store(REJECTED_ACTIONS, rejected_actions(raw).hint("rebalance"), task_id)
+        self.quarantine.store(REJECTED_ACTIONS, self.tables.unusable_actions(*days).hint("rebalance"), task_id)

@@ -34,8 +34,8 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid actions as a typed table split by date, quarantine the rest, and list the table."""
-    typed = warehouse.store_typed_actions(new_workspace(spark, data_dir), work_folder(spark, "typed-actions"))
-    return actions.with_text_lists(typed)
+    prepared = warehouse.store_typed_actions(new_workspace(spark, data_dir), work_folder(spark, "typed-actions"))
+    return actions.with_text_lists(prepared.actions())
 
 
 def action_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

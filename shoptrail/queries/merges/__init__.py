@@ -13,7 +13,7 @@ from shoptrail.sinks.merging import Delivery, InsertNew, TableSpec
 from shoptrail.sinks.parquet_tables import ParquetTable
 from shoptrail.sources.tables import FolderTables
 from shoptrail.streaming import ad_tables
-from shoptrail.streaming.action_feeds import SESSION_SUMMARIES
+from shoptrail.streaming.action_tables import SESSION_SUMMARIES
 
 ARRIVED_EARLY = f"arrived_at < TIMESTAMP '{SALE_DAY} 12:00:00Z'"
 OPENING, FIRST_LOAD, SECOND_LOAD = Delivery("opening-state"), Delivery("load", 1), Delivery("load", 2)

@@ -36,6 +36,14 @@ INPUT_SCHEMAS = {
     "analysis_task": _table(taskid=TEXT, task_params=TEXT),
 }
 
+# The action log once it has been validated and typed.
+TYPED_ACTIONS = (
+    "date date, user_id bigint, session_id string, page_id bigint, action_time timestamp,"
+    " search_keyword string, click_category_id bigint, click_product_id bigint,"
+    " order_category_ids array<bigint>, order_product_ids array<bigint>,"
+    " pay_category_ids array<bigint>, pay_product_ids array<bigint>, city_id bigint"
+)
+
 
 class SchemaMismatch(ValueError):
     """An input is absent, lacks a declared column or stores it under another type."""

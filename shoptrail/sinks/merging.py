@@ -8,7 +8,6 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.sessions import merge_summaries
 from shoptrail.sinks.layout import Layout
 
 VERSION = "_version"
@@ -79,16 +78,6 @@ class InsertNew(Append):
         return delivered.dropDuplicates(self.keys)
 
 
-class MergeSessions(MergeRule):
-    """Insert new session summaries and fold further actions' summaries into existing ones."""
-
-    def __init__(self) -> None:
-        super().__init__("session_id")
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return merge_summaries(rows)
-
-
 @dataclass(frozen=True)
 class TableSpec(Layout):
     """A keyed table.

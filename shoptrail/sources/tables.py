@@ -1,15 +1,20 @@
 """The shop's input tables, from a folder of Parquet files or from the catalog."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.files import Folder
-from shoptrail.operators.actions import normalize_actions
+from shoptrail.functions.parsing import is_day
+from shoptrail.operators.actions import normalize_actions, rejected_actions
 from shoptrail.operators.ad_log import valid_clicks
 from shoptrail.request import DateRange
-from shoptrail.schemas import INPUT_SCHEMAS, SchemaMismatch, require_schema
+from shoptrail.schemas import INPUT_SCHEMAS, TYPED_ACTIONS, SchemaMismatch, require_schema
 
 # City id, name and sales area for shops that keep no city table of their own.
 STANDARD_CITIES = (
@@ -32,6 +37,10 @@ def standard_cities(spark: SparkSession) -> DataFrame:
     return spark.sql(f"VALUES {rows} AS city_info(city_id, city_name, area)")
 
 
+def _in_any(ranges: Sequence[DateRange]) -> Column:
+    return reduce(or_, (days.holds() for days in dict.fromkeys(ranges))) if ranges else F.lit(True)
+
+
 class Tables(ABC):
     """Access to the inputs by name, each under its declared schema."""
 
@@ -57,10 +66,13 @@ class Tables(ABC):
                 raise SchemaMismatch(f"{name}: there is no such input")
             require_schema(name, self.stored_schema(name))
 
-    def actions(self, days: DateRange | None = None) -> DataFrame:
-        """The valid actions, typed. ``days`` is applied to the raw text, so the scan skips other days."""
-        raw = self.read("user_visit_action")
-        return normalize_actions(raw.where(days.holds()) if days else raw)
+    def actions(self, *days: DateRange) -> DataFrame:
+        """The valid actions, typed: all, or those in any of ``days``. The scan itself skips other days."""
+        return normalize_actions(self.read("user_visit_action").where(_in_any(days)))
+
+    def unusable_actions(self, *days: DateRange) -> DataFrame:
+        """The raw rows that `actions` leaves out of these days, and those without a real day, with reasons."""
+        return rejected_actions(self.read("user_visit_action").where(_in_any(days) | ~is_day("date")))
 
     def clicks(self) -> DataFrame:
         """The valid ad clicks, typed."""
@@ -106,3 +118,32 @@ class CatalogTables(Tables):
 
     def stored_schema(self, name: str) -> StructType:
         return self.spark.table(self.full_name(name)).schema
+
+
+class PreparedTables(Tables):
+    """The inputs of ``source``, but with the actions from a typed table that is partitioned by date.
+
+    A job then opens only the folders of its own days, and neither validates nor parses them again.
+    """
+
+    def __init__(self, source: Tables, actions_path: str) -> None:
+        super().__init__(source.spark)
+        self.source = source
+        self.actions_path = actions_path
+
+    def exists(self, name: str) -> bool:
+        return self.source.exists(name)
+
+    def read(self, name: str) -> DataFrame:
+        return self.source.read(name)
+
+    def stored_schema(self, name: str) -> StructType:
+        return self.source.stored_schema(name)
+
+    def actions(self, *days: DateRange) -> DataFrame:
+        typed = self.spark.read.schema(TYPED_ACTIONS).parquet(self.actions_path)
+        return typed.where(_in_any(days)).select(*INPUT_SCHEMAS["user_visit_action"].names)
+
+    def unusable_actions(self, *days: DateRange) -> DataFrame:
+        """None: they were quarantined when the table was written."""
+        return self.source.unusable_actions().limit(0)

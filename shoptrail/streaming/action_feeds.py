@@ -15,65 +15,11 @@ from shoptrail.operators.ad_log import valid_clicks
 from shoptrail.operators.attribution import ORDER_MATCH_SECONDS, match_orders
 from shoptrail.operators.skew import lookup_join
 from shoptrail.runtime import run_together
-from shoptrail.sinks.layout import Layout
-from shoptrail.sinks.merging import AddCounts, Append, Delivery, MergeSessions, ReplaceGroups, TableSpec
+from shoptrail.sinks.merging import Delivery
 from shoptrail.sinks.parquet_tables import OutputFolder
+from shoptrail.streaming import action_tables
 from shoptrail.streaming.job import BatchwiseJob
 
-_CATEGORY_COUNTS = "categoryid bigint, clickCount bigint, orderCount bigint, payCount bigint"
-
-SESSION_SUMMARIES = TableSpec(
-    "session_summaries",
-    "session_id string, user_id bigint, start_time timestamp, end_time timestamp, visit_length bigint,"
-    " step_length bigint, search_keywords array<string>, click_category_ids array<bigint>",
-    MergeSessions(),
-)
-HOURLY_CATEGORIES = TableSpec(
-    "hourly_categories",
-    f"week date, hour_start timestamp, {_CATEGORY_COUNTS}",
-    AddCounts("week", "hour_start", "categoryid"),
-    partition="week",
-)
-CATEGORY_BOARD = TableSpec(
-    "category_board",
-    f"week date, hour_start timestamp, rn int, {_CATEGORY_COUNTS}",
-    ReplaceGroups("week", "hour_start"),
-    partition="week",
-)
-PAGE_VIEWS = TableSpec(
-    "page_views",
-    "day date, session_id string, slice bigint, action_time timestamp, page_id bigint, views bigint",
-    AddCounts("day", "session_id", "slice", "action_time", "page_id"),
-    partition="day",
-)
-SLICE_ENDS = TableSpec(
-    "slice_ends",
-    "session_id string, slice bigint, action_time timestamp, page_id bigint",
-    ReplaceGroups("session_id", "slice"),
-)
-DAILY_MOVES = TableSpec(
-    "daily_moves",
-    "day date, from_page bigint, to_page bigint, moves bigint",
-    AddCounts("day", "from_page", "to_page"),
-    partition="trunc(day, 'week')",
-)
-SEEN_CLICKS = TableSpec(
-    "seen_clicks",
-    "day date, record_id bigint, userid bigint, adid bigint, ts timestamp",
-    Append("day", "record_id"),
-    partition="day",
-)
-SEEN_ORDERS = TableSpec(
-    "seen_orders",
-    "day date, userid bigint, session_id string, order_time timestamp",
-    Append("day", "userid", "session_id", "order_time"),
-    partition="day",
-)
-ORDER_MATCHES = Layout(
-    "order_matches",
-    "record_id bigint, session_id string, order_time timestamp, userid bigint, adid bigint, delay_ms bigint",
-)
-
 
 class LiveSessionSummaries(BatchwiseJob):
     """Keeps a summary of every session. Each batch is summarised alone and merged into the stored rows."""
@@ -82,7 +28,7 @@ class LiveSessionSummaries(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.summaries = self.store.table(SESSION_SUMMARIES)
+        self.summaries = self.store.table(action_tables.SESSION_SUMMARIES)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return normalize_actions(raw).select(
@@ -104,8 +50,8 @@ class LiveCategoryBoard(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, size: int = 3) -> None:
         super().__init__(spark, folder)
         self.size = size
-        self.counts = self.store.table(HOURLY_CATEGORIES)
-        self.board = self.store.table(CATEGORY_BOARD)
+        self.counts = self.store.table(action_tables.HOURLY_CATEGORIES)
+        self.board = self.store.table(action_tables.CATEGORY_BOARD)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return normalize_actions(raw).select(
@@ -117,7 +63,7 @@ class LiveCategoryBoard(BatchwiseJob):
         )
 
     def process(self, batch: DataFrame, delivery: Delivery) -> None:
-        hour = CATEGORY_BOARD.rule.keys
+        hour = action_tables.CATEGORY_BOARD.rule.keys
         self.counts.merge(categories.category_counts(batch, hour), delivery)
         totals = self.counts.read(self.counts.partitions_of(batch), matching=batch.select(*hour).distinct())
         self.board.merge(categories.top_categories_per(totals, hour, self.size), delivery)
@@ -138,9 +84,9 @@ class LivePageConversion(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.views = self.store.table(PAGE_VIEWS)
-        self.slice_ends = self.store.table(SLICE_ENDS)
-        self.moves = self.store.table(DAILY_MOVES)
+        self.views = self.store.table(action_tables.PAGE_VIEWS)
+        self.slice_ends = self.store.table(action_tables.SLICE_ENDS)
+        self.moves = self.store.table(action_tables.DAILY_MOVES)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return normalize_actions(raw).select(
@@ -193,9 +139,9 @@ class LiveOrderMatches(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, within: int = ORDER_MATCH_SECONDS) -> None:
         super().__init__(spark, folder)
         self.within = within
-        self.clicks = self.store.table(SEEN_CLICKS)
-        self.orders = self.store.table(SEEN_ORDERS)
-        self.matches = OutputFolder(spark, folder, ORDER_MATCHES)
+        self.clicks = self.store.table(action_tables.SEEN_CLICKS)
+        self.orders = self.store.table(action_tables.SEEN_ORDERS)
+        self.matches = OutputFolder(spark, folder, action_tables.ORDER_MATCHES)
 
     def prepare(self, records: DataFrame, raw: DataFrame) -> DataFrame:
         clicks = valid_clicks(records).select(clock.day("ts").alias("day"), "record_id", "userid", "adid", "ts")
@@ -212,9 +158,9 @@ class LiveOrderMatches(BatchwiseJob):
         shifted = batch.selectExpr("day", f"explode(sequence({-reach}, {reach})) AS shift")
         in_reach = self.clicks.partitions_of(shifted.selectExpr("day + shift AS day"))
         old_orders = self.orders.read(in_reach, matching=batch.select("userid").distinct())
-        clicks = batch.where("ts IS NOT NULL").select(*SEEN_CLICKS.columns)
-        orders = batch.where("order_time IS NOT NULL").select(*SEEN_ORDERS.columns).distinct()
-        new_orders = orders.join(old_orders, SEEN_ORDERS.columns, "left_anti")
+        clicks = batch.where("ts IS NOT NULL").select(*action_tables.SEEN_CLICKS.columns)
+        orders = batch.where("order_time IS NOT NULL").select(*action_tables.SEEN_ORDERS.columns).distinct()
+        new_orders = orders.join(old_orders, action_tables.SEEN_ORDERS.columns, "left_anti")
         buyers = orders.select("userid").distinct()
         old_clicks = lookup_join(self.clicks.read(in_reach), buyers, "userid", "record_id", "left_semi")
 

@@ -1,11 +1,12 @@
 """What all streaming jobs share: a checkpoint, a trigger, and a name for each batch."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptrail.runtime import cached
+from shoptrail.runtime import cached, run_together
 from shoptrail.sinks.merging import Delivery
 from shoptrail.sinks.parquet_tables import STREAM_LAYERS, ParquetStore
 from shoptrail.sources.streams import Replay
@@ -25,6 +26,9 @@ class StreamJob(ABC):
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """Connect one stream for each of ``inputs`` to the job's output."""
 
+    def load_opening_state(self, tables: Tables) -> None:
+        """Take over what was known before the stream began. Most jobs start from nothing."""
+
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process new input every ``interval``, such as "5 seconds". Without one, catch up and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -32,7 +36,8 @@ class StreamJob(ABC):
 
     def backfill(self, tables: Tables, slices: int) -> None:
         """Run the job over stored logs, a slice per batch, resuming from the checkpoint for each."""
-        replays = [Replay(tables, name, self.folder, slices) for name in self.inputs]
+        staging = (partial(Replay, tables, name, self.folder, slices) for name in self.inputs)
+        _, *replays = run_together(self.spark, partial(self.load_opening_state, tables), *staging)
         unfinished = replays
         while unfinished:
             unfinished = [replay for replay in unfinished if replay.release_next()]

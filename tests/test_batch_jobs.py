@@ -106,6 +106,18 @@ def test_the_warehouse_is_replaced_whole_and_feeds_the_reports(spark, shop, work
     assert rows_of(workspace.results.read(result_tables.PAGE_SPLIT_RATIO))[0] == ("pages", 1, "1_2", 0.5)
 
 
+def test_a_report_on_the_typed_table_opens_only_its_own_days(workspace, tmp_path):
+    prepared = warehouse.store_typed_actions(workspace, str(tmp_path / "typed"))
+    assert rows_of(prepared.actions()) == rows_of(workspace.tables.actions())
+    assert workspace.quarantine.read(result_tables.REJECTED_ACTIONS).count() == 3
+
+    # A made-up corrupt file in another day's folder, which would fail any job that opened it.
+    (tmp_path / "typed" / "date=2020-06-01").mkdir()
+    (tmp_path / "typed" / "date=2020-06-01" / "part-0.parquet").write_text("not Parquet")
+    reports.run_page_report(replace(workspace, tables=prepared), REQUEST.to_json(), "pages")
+    assert rows_of(workspace.results.read(result_tables.PAGE_SPLIT_RATIO))[0] == ("pages", 1, "1_2", 0.5)
+
+
 def test_refiling_rewrites_only_changed_days_and_only_once(spark, tmp_path):
     rows = [action("on time"), action("late", date="2019-12-12"), action("elsewhere", 5 * 86400)]
     table = ParquetTable(spark, str(tmp_path), warehouse.ACTIONS_BY_DAY)
