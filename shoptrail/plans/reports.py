@@ -2,16 +2,19 @@
 
 Each job takes the JSON parameters of a request and an optional task id, and returns the task id under
 which it stored its results. Bad parameters or inputs are refused before anything is written.
+``inclusive`` says whether the request's two bounding days count; by default the session jobs leave them out.
 """
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from shoptrail.functions.labels import AREA_LEVELS
 from shoptrail.operators import areas, categories, pages, sampling, sessions
 from shoptrail.plans import result_tables
 from shoptrail.plans.workspace import Workspace
-from shoptrail.request import InvalidRequest, ReportRequest, parse_request
+from shoptrail.request import DateRange, InvalidRequest, ReportRequest, parse_request
 from shoptrail.runtime import checkpoint, run_together
 
 
@@ -26,6 +29,7 @@ def run_session_report(
     params: str,
     task_id: str | None = None,
     *,
+    inclusive: bool = False,
     sample_size: int = sampling.SAMPLE_SIZE,
     seed: int = sampling.SAMPLE_SEED,
     top_categories: int = categories.TOP_CATEGORIES,
@@ -33,8 +37,9 @@ def run_session_report(
 ) -> str:
     """Store a cohort's visit shares, a sample of its sessions, its top categories and their top sessions."""
     request, task_id = _accept(workspace, params, task_id, "user_info")
+    days = DateRange(request.start, request.end, inclusive)
     spark, results = workspace.spark, workspace.results
-    actions = workspace.tables.actions(request.session_days)
+    actions = workspace.tables.actions(days)
     members = sessions.select_cohort(actions, workspace.tables.read("user_info"), request.cohort)
     members = checkpoint(members.select("session_id", "start_time", "visit_length", "step_length"))
 
@@ -57,36 +62,40 @@ def run_session_report(
         store_rankings,
         store_sample,
         lambda: results.store(result_tables.SESSION_STAT_RATIO, sessions.length_shares(members), task_id),
-        lambda: workspace.quarantine_actions(task_id, request.session_days),
+        lambda: workspace.quarantine_actions(task_id, days),
     )
     return task_id
 
 
-def run_session_shares(workspace: Workspace, params: str, task_id: str | None = None) -> str:
+def run_session_shares(
+    workspace: Workspace, params: str, task_id: str | None = None, *, inclusive: bool = False
+) -> str:
     """Store only a cohort's visit shares, built by combining one partial summary per session and day."""
     request, task_id = _accept(workspace, params, task_id, "user_info")
-    daily = sessions.summarize_sessions(workspace.tables.actions(request.session_days), by=["date"])
+    days = DateRange(request.start, request.end, inclusive)
+    daily = sessions.summarize_sessions(workspace.tables.actions(days), by=["date"])
     whole = sessions.merge_summaries(daily)
     members = sessions.filter_sessions(whole, workspace.tables.read("user_info"), request.cohort)
     run_together(
         workspace.spark,
         lambda: workspace.results.store(result_tables.SESSION_STAT_RATIO, sessions.length_shares(members), task_id),
-        lambda: workspace.quarantine_actions(task_id, request.session_days),
+        lambda: workspace.quarantine_actions(task_id, days),
     )
     return task_id
 
 
-def run_page_report(workspace: Workspace, params: str, task_id: str | None = None) -> str:
+def run_page_report(workspace: Workspace, params: str, task_id: str | None = None, *, inclusive: bool = True) -> str:
     """Store the step-to-step conversion along the request's page path. Cohort filters do not apply."""
     request, task_id = _accept(workspace, params, task_id)
+    days = DateRange(request.start, request.end, inclusive)
     if len(request.page_path) < 2:
         raise InvalidRequest("targetPageFlow must name at least two pages")
-    moves = pages.page_moves(pages.page_views(workspace.tables.actions(request.days)))
+    moves = pages.page_moves(pages.page_views(workspace.tables.actions(days)))
     conversion = pages.path_conversion(moves, request.page_path)
     run_together(
         workspace.spark,
         lambda: workspace.results.store(result_tables.PAGE_SPLIT_RATIO, conversion, task_id),
-        lambda: workspace.quarantine_actions(task_id, request.days),
+        lambda: workspace.quarantine_actions(task_id, days),
     )
     return task_id
 
@@ -96,20 +105,23 @@ def run_area_report(
     params: str,
     task_id: str | None = None,
     *,
+    inclusive: bool = True,
     cities: DataFrame | None = None,
+    levels: Mapping[str, str] = AREA_LEVELS,
     top_products: int = areas.TOP_PRODUCTS,
 ) -> str:
     """Store each area's most clicked products. ``cities`` stands in for the city table, if given."""
     request, task_id = _accept(workspace, params, task_id, "product_info")
+    days = DateRange(request.start, request.end, inclusive)
     tables = workspace.tables
     if cities is None:
         tables.verify("city_info")
         cities = tables.read("city_info")
-    details = areas.area_product_details(tables.actions(request.days), cities, tables.read("product_info"))
+    details = areas.area_product_details(tables.actions(days), cities, tables.read("product_info"), levels)
     leaders = areas.top_products(details, top_products)
     run_together(
         workspace.spark,
         lambda: workspace.results.store(result_tables.AREA_TOP3_PRODUCT, leaders, task_id),
-        lambda: workspace.quarantine_actions(task_id, request.days),
+        lambda: workspace.quarantine_actions(task_id, days),
     )
     return task_id

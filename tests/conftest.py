@@ -9,10 +9,10 @@ from tests.odd_shop import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    home = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(home / "warehouse"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
         # A zone with a half-hour offset and summer time shows that no result depends on the session's zone.
@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
     }
     session = build_session("shoptrail-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setSystemProperty("derby.stream.error.file", str(home / "derby.log"))
     yield session
     session.stop()
 

@@ -73,6 +73,14 @@ def test_a_rerun_doubles_neither_results_nor_quarantined_rows(workspace):
     assert rows_of(rejected, "session_id", "reason") == [("b", "bad_time"), ("c", "bad_date")]
 
 
+def test_the_bounding_days_can_be_included(workspace):
+    one_day = replace(REQUEST, start=date(2019, 12, 10), end=date(2019, 12, 10)).to_json()
+    reports.run_session_shares(workspace, one_day, "default")
+    reports.run_session_shares(workspace, one_day, "inclusive", inclusive=True)
+    stored = workspace.results.read(result_tables.SESSION_STAT_RATIO)
+    assert rows_of(stored, "taskid", "session_count") == [("default", 0), ("inclusive", 2)]
+
+
 def test_bad_parameters_are_refused_before_anything_is_written(workspace, tmp_path):
     jobs = [reports.run_session_report, reports.run_session_shares, reports.run_page_report, reports.run_area_report]
     for job in jobs:

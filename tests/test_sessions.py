@@ -86,6 +86,14 @@ def test_the_sample_meets_its_quotas_and_depends_only_on_the_seed(spark):
     assert sampling.draw_sessions(summaries, size=5000).count() == 100
 
 
+def test_early_and_late_sessions_of_an_hour_are_drawn_equally_often(spark):
+    starts = "timestamp_seconds(id div 4 * 3600 + id % 4) AS start_time"
+    drawn = sampling.draw_sessions(spark.range(16_000).selectExpr("string(id) AS session_id", starts), size=0)
+    places = Counter(int(session) % 4 for session, _ in rows_of(drawn))
+    assert places.total() == 4000
+    assert all(900 < places[place] < 1100 for place in range(4))
+
+
 def test_the_extract_describes_cohort_sessions_in_their_quotas(spark, odd_dir):
     sample = rows_of(session_random_extract(spark, odd_dir).drop("taskid"))
     quotas = run_statement(odd_dir, plain_sql()["sample_quotas"]).to_pylist()

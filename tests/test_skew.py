@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import pages, skew
+from shoptrail.operators import pages, sessions, skew
+from shoptrail.queries.definitions import all_queries, plain_sql
 from tests.builders import action, frame, rows_of, typed_actions
+from tests.plain_sql import assert_same_table, run_statement
 
 
 @pytest.fixture
@@ -43,3 +45,24 @@ def test_copies_of_an_action_are_ordered_as_one_row(spark):
     views = pages.page_views(typed_actions(spark, [action(page=1)] * 1000 + [action(second=1, page=2)]))
     assert views.count() == 2
     assert rows_of(pages.page_moves(views), "from_page", "to_page", "moves") == [(1, 1, 999), (1, 2, 1), (2, None, 1)]
+
+
+@pytest.mark.parametrize("name", ["cohort_actions", "ad_stat_restated", "ad_rolling_day_abuse", "session_report_job"])
+def test_queries_give_the_same_rows_when_their_joins_are_salted(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 8)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    assert_same_table(all_queries()[name](spark, odd_dir), run_statement(odd_dir, plain_sql()[name]))
+
+
+def test_adaptive_execution_splits_the_sessions_of_a_hot_user(spark, capsys):
+    small = spark.newSession()
+    small.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    small.conf.set("spark.sql.shuffle.partitions", "32")
+    small.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    small.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    summaries = small.range(0, 90_000, 1, 8).selectExpr("md5(string(id)) AS session_id", "id * (id % 3) AS user_id")
+    users = small.range(90_000).selectExpr("id AS user_id", *(f"0 AS {name}" for name in sessions.USER_ATTRIBUTES))
+    joined = sessions.with_users(summaries, users)
+    joined.toArrow()
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
