@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They open no input and store no result."""
+"""Transformations from DataFrames to DataFrames.
+
+They open no input and store no result. Most are lazy; those that checkpoint or count run when they are called.
+"""
