@@ -3,20 +3,24 @@
 import json
 import os
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from shoptrail.llm.tasks import flat_bytes, running_total
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# What a worker remembers of the words it has encoded, counting WORD_OVERHEAD bytes of bookkeeping for each.
-MEMO_BYTES = 96 << 20
-WORD_OVERHEAD = 160
+# Words up to this size, in the scripts from Latin to Cyrillic, are split alike by every regular expression engine.
+PLAIN_WORD_BYTES = 64
+LAST_PLAIN_BYTE = 0xD3
 
+# How a byte-level tokenizer splits a text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = 0x20
 # The first UTF-8 bytes of Unicode's white space characters beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -25,18 +29,17 @@ VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
 class Vocabulary:
-    """Gives exactly the ids and texts of the tokenizers library, but encodes each distinct word only once.
+    """Gives exactly the ids and texts of the tokenizers library, but encodes a column's distinct words only once.
 
     The byte-level split pattern always starts a new piece at a space that precedes a visible character, so the
-    stretches between such spaces can be encoded on their own. Truncation and padding are never applied.
+    words between such spaces can be encoded on their own. Plain words go through tiktoken, which applies the
+    same merges several times faster. Truncation and padding are never applied.
     """
 
     def __init__(self, definition: str, match_special_tokens: bool = True) -> None:
         """``definition`` is a tokenizer's JSON. Unless special tokens are matched, their spelling is plain text."""
         self.definition = definition
         self.match_special_tokens = match_special_tokens
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
 
     @classmethod
     def load(cls, path: str | None = None, match_special_tokens: bool = True) -> "Vocabulary":
@@ -74,7 +77,7 @@ class Vocabulary:
         known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.spellings)))
         content, token_bounds = flat_bytes(self._spelling_column.take(pc.if_else(known, flat, None)).fill_null(b""))
         bounds = token_bounds[running_total(ids.value_lengths().fill_null(0).to_numpy())]
-        texts = [str(content[start:end].data, "utf-8", "replace") for start, end in zip(bounds, bounds[1:])]
+        texts = [str(content[start:end].data, "utf-8", "replace") for start, end in pairwise(bounds)]
         return pa.array(texts, pa.string())
 
     @cached_property
@@ -104,6 +107,11 @@ class Vocabulary:
         tokenizer.encode_special_tokens = not self.match_special_tokens
         return tokenizer
 
+    @cached_property
+    def _merger(self) -> Encoding:
+        ranks = {token: number for number, token in enumerate(self.spellings) if number not in self._added_tokens}
+        return Encoding("plain words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
     @cached_property
     def _added_tokens(self) -> dict[int, bytes]:
         added = self._tokenizer.get_added_tokens_decoder()
@@ -117,16 +125,22 @@ class Vocabulary:
         return opens
 
     def _packed_ids(self, words: pa.Array) -> pa.Array:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        recall = self._memo.get
-        packed = [recall(word) or self._learn(word) for word in words.to_numpy(zero_copy_only=False)]
-        return pa.array(packed, pa.large_binary())
-
-    def _learn(self, word: str) -> bytes:
-        packed = self._memo[word] = self.encode_one(word).tobytes()
-        self._memo_bytes += WORD_OVERHEAD + len(word) + len(packed)
-        return packed
+        """Each word's ids as 32-bit numbers in a binary value."""
+        content, bounds = flat_bytes(words)
+        is_ordinary = (self._opens_word[content] & (content <= LAST_PLAIN_BYTE)) | (content == ord("\n"))
+        sizes, seconds = np.diff(bounds), content.take(bounds[:-1] + 1, mode="clip")
+        is_plain = (content[bounds[:-1]] == SPACE) & self._opens_word[seconds] & (1 < sizes) & (sizes <= PLAIN_WORD_BYTES)
+        is_plain &= np.diff(running_total(is_ordinary)[bounds]) == sizes - 1
+
+        # The plain words are encoded as one text. The bytes that the tokens stand for tell where each word ends.
+        ids = self._merger.encode_to_numpy(content[np.repeat(is_plain, sizes)].tobytes().decode())
+        token_bounds = running_total(pc.binary_length(self._spelling_column).to_numpy()[ids])
+        id_bounds = np.searchsorted(token_bounds, running_total(sizes[is_plain])) * 4
+        buffers = [None, pa.py_buffer(id_bounds), pa.py_buffer(ids)]
+        plain = pa.Array.from_buffers(pa.large_binary(), len(id_bounds) - 1, buffers)
+        others = [self.encode_one(word).tobytes() for word in words.filter(~is_plain).to_pylist()]
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, pa.array(others, pa.large_binary())]).take(places)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:
@@ -141,4 +155,10 @@ def _is_plain_byte_level(settings: dict) -> bool:
             token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
             for token in settings["added_tokens"]
         )
+        and _numbers_tokens_in_merge_order(settings["model"])
     )
+
+
+def _numbers_tokens_in_merge_order(model: dict) -> bool:
+    merged = (model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"])
+    return all(earlier < later for earlier, later in pairwise(merged))
