@@ -3,25 +3,22 @@
 The iterative parts run when called, and cut their lineage in the shared folder as they go.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import clock
 from shoptrail.operators.actions import IS_PAYMENT
-from shoptrail.operators.skew import copy_per_salt, hot_keys, salt_rows, salted_join
+from shoptrail.operators.equations import solve
+from shoptrail.operators.skew import hot_keys, lookup_join, salted_join
 from shoptrail.operators.timelines import with_neighbours
 from shoptrail.runtime import checkpoint, write_and_reopen
 
 DAMPING = 0.85
-TOLERANCE = 1e-9
-STEPS_PER_CHECKPOINT = 6
-# Up to this many pages, their equations fit a matrix of 8 MB and are solved directly.
-MAX_DIRECT_PAGES = 1000
+# Damping keeps a score's error within a few times the residual, so a looser one than usual will do.
+RANK_TOLERANCE = 1e-11
 
 
-def product_click_rank(actions: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+def product_click_rank(actions: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """PageRank of the clicked products, where each click links to the session's next click on another product."""
     order = ["action_time", "page_id", "product_id"]
     clicks = actions.where("click_product_id IS NOT NULL").withColumnRenamed("click_product_id", "product_id")
@@ -34,50 +31,18 @@ def product_click_rank(actions: DataFrame, damping: float = DAMPING, tolerance:
         slice_seconds=(1, clock.HOUR),
     )
     # A null target keeps products without any link in the graph.
-    links = followed.groupBy("product_id", F.expr("nullif(next_product, product_id) AS target")).agg(
-        F.expr("count(nullif(next_product, product_id)) AS weight")
-    )
-    return _page_rank(checkpoint(links), "product_id", damping, tolerance)
-
-
-def _page_rank(links: DataFrame, node: str, damping: float, tolerance: float) -> DataFrame:
-    nodes = links.groupBy(node).agg(F.expr("sum(weight) AS out_weight"), F.expr("count(*) AS links"))
-    hot = hot_keys(nodes, node, "links")
-    # A node's links travel as one list, or as several bounded ones for a hub, so each step joins few rows.
-    edges = checkpoint(
-        salt_rows(links.where("target IS NOT NULL"), hot, node, "target")
-        .groupBy(node, "salt")
-        .agg(F.expr("collect_list(struct(target, weight)) AS targets"))
+    links = checkpoint(
+        followed.groupBy(F.expr("product_id AS node"), F.expr("nullif(next_product, product_id) AS target")).agg(
+            F.expr("count(nullif(next_product, product_id)) AS weight")
+        )
     )
-    scores = nodes.join(F.broadcast(hot), node, "left").selectExpr("*", "1D AS score", "0D AS previous")
-
-    while True:
-        scores = checkpoint(scores)
-        size, total, linked, change = scores.selectExpr(
-            "count(*)", "sum(score)", "sum(if(out_weight > 0, score, 0))", "sum(abs(score - previous))"
-        ).first()
-        scores = scores.selectExpr(node, "out_weight", "salts", f"score / {total or 1.0!r}D AS score")
-        if not size or change <= tolerance:
-            return scores.drop("salts")
-
-        # What does not follow a link lands evenly. The amount is refreshed at each checkpoint only: any
-        # constant gives the same scores up to scale, so the steps in between need no global sum.
-        jump = (1 - damping * linked / total) / size
-        landed = scores.selectExpr(node, "out_weight", "salts", "score AS previous", f"{jump!r}D AS score")
-        for _ in range(STEPS_PER_CHECKPOINT):
-            passed = (
-                edges.join(copy_per_salt(scores), [node, "salt"])
-                .selectExpr(f"{damping}D * score / out_weight AS unit", "inline(targets)")
-                .selectExpr(f"target AS {node}", "unit * weight AS score")
-            )
-            scores = (
-                landed.unionByName(passed, allowMissingColumns=True)
-                .groupBy(node)
-                .agg(
-                    F.expr("sum(score) AS score"),
-                    *(F.expr(f"max({name}) AS {name}") for name in ("out_weight", "salts", "previous")),
-                )
-            )
+    nodes = checkpoint(links.groupBy("node").agg(F.expr("sum(weight) AS out_weight")))
+    edges = lookup_join(links.where("target IS NOT NULL"), nodes, "node", "target")
+    edges = edges.selectExpr("node", "target", f"{damping}D * weight / out_weight AS share")
+    # What does not follow a link lands evenly, and any such amount gives the same scores up to scale.
+    scores = solve(nodes.selectExpr("node", "1D AS base"), edges, tolerance)
+    score = F.col("value") / scores.selectExpr("sum(value)").scalar()
+    return nodes.join(scores, "node").select(F.expr("node AS product_id"), "out_weight", score.alias("score"))
 
 
 def linked_accounts(actions: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -130,27 +95,27 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
-def payment_probability(
-    actions: DataFrame, max_direct_pages: int = MAX_DIRECT_PAGES, tolerance: float = TOLERANCE
-) -> DataFrame:
+def payment_probability(actions: DataFrame) -> DataFrame:
     """Per page: its moves, and the chance that a walk along the observed moves ends in a payment.
 
     Sessions count up to their first payment. The log is reduced to counts per pair of pages, and the chances
-    solve one linear equation per page: directly if the pages are few, else by iteration on the cluster.
+    solve one linear equation per page. Reloads only delay a walk, so they are left out of the equations.
     """
     flows = checkpoint(_flows_until_payment(actions))
     pages = checkpoint(
         flows.groupBy("page_id").agg(
             F.expr("sum(times) AS moves"),
-            F.expr("sum(if(pays, times, 0)) / sum(times) AS paid"),
-            F.expr("sum(if(to_page IS NULL, times, 0)) / sum(times) AS ended"),
+            F.expr("sum(if(pays, times, 0)) AS payments"),
+            F.expr("sum(if(to_page = page_id, 0, times)) AS departures"),
         )
     )
-    onward = flows.where("to_page IS NOT NULL").join(pages, "page_id")
-    onward = onward.selectExpr("page_id", "to_page", "times / moves AS share")
-    if pages.count() <= max_direct_pages:
-        return _solve_directly(pages, onward)
-    return _solve_by_iteration(pages, checkpoint(onward), tolerance)
+    onward = lookup_join(flows.where("to_page != page_id"), pages, "page_id", "to_page")
+    chances = solve(
+        pages.selectExpr("page_id AS node", "payments / departures AS base"),
+        onward.selectExpr("to_page AS node", "page_id AS target", "times / departures AS share"),
+    )
+    chances = chances.selectExpr("node AS page_id", "greatest(0D, least(1D, value)) AS probability")
+    return pages.join(chances, "page_id").select("page_id", "moves", "probability")
 
 
 def _flows_until_payment(actions: DataFrame) -> DataFrame:
@@ -176,35 +141,3 @@ def _flows_until_payment(actions: DataFrame) -> DataFrame:
         .groupBy("page_id", "to_page", "pays")
         .agg(F.expr("sum(times) AS times"))
     )
-
-
-def _solve_directly(pages: DataFrame, onward: DataFrame) -> DataFrame:
-    nodes, edges = pages.toArrow().sort_by("page_id"), onward.toArrow()
-    ids, paid = nodes["page_id"].to_numpy(), nodes["paid"].to_numpy()
-    sources, targets = (np.searchsorted(ids, edges[name].to_numpy()) for name in ("page_id", "to_page"))
-    shares = np.zeros((len(ids), len(ids)))
-    shares[sources, targets] = edges["share"].to_numpy()
-
-    # Pages from which no payment can be reached stay out of the equations and get exactly 0.
-    hopeful = frontier = paid > 0
-    while frontier.any():
-        frontier = shares[:, frontier].any(axis=1) & ~hopeful
-        hopeful = hopeful | frontier
-    chance = np.zeros(len(ids))
-    chance[hopeful] = np.linalg.solve(np.eye(hopeful.sum()) - shares[np.ix_(hopeful, hopeful)], paid[hopeful])
-    solved = pa.table({"page_id": ids, "moves": nodes["moves"].to_numpy(), "probability": chance.clip(0, 1)})
-    return pages.sparkSession.createDataFrame(solved)
-
-
-def _solve_by_iteration(pages: DataFrame, onward: DataFrame, tolerance: float) -> DataFrame:
-    """Lengthen the walks until nearly all have ended. Those still under way bound the error."""
-    walks = pages
-    while not walks.where(f"1 - ended > {tolerance}").isEmpty():
-        for _ in range(STEPS_PER_CHECKPOINT):
-            later = onward.join(walks.withColumnRenamed("page_id", "to_page"), "to_page").selectExpr(
-                "page_id", "0L AS moves", "share * paid AS paid", "share * ended AS ended"
-            )
-            sums = (F.expr(f"sum({name}) AS {name}") for name in ("moves", "paid", "ended"))
-            walks = pages.unionByName(later).groupBy("page_id").agg(*sums)
-        walks = checkpoint(walks)
-    return walks.selectExpr("page_id", "moves", "paid AS probability")

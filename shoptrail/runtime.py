@@ -58,6 +58,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Naming it in a repartition keeps Spark from merging them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)

@@ -7,10 +7,12 @@ from random import Random
 import numpy as np
 import pytest
 
-from shoptrail.operators import graphs, skew
+from shoptrail.operators import equations, graphs, skew
 from shoptrail.queries import pages, shoppers
+from shoptrail.runtime import cached, checkpoint
 from tests.builders import action, rows_of, table, typed_actions
 from tests.plain_sql import fetch
+from tests.task_counts import measured
 
 
 @pytest.fixture(autouse=True)
@@ -84,9 +86,41 @@ def test_payment_probability_is_the_limit_of_long_walks(spark, odd_dir):
     np.testing.assert_allclose(rows_of(pages.page_payment_probability(spark, odd_dir)), expected, rtol=1e-9)
 
 
-@pytest.mark.parametrize("max_direct_pages", [graphs.MAX_DIRECT_PAGES, 0], ids=["direct", "iterated"])
-def test_both_solvers_stop_at_the_first_payment_and_give_exact_zeros(spark, max_direct_pages):
+def test_walks_stop_at_the_first_payment_and_hopeless_pages_get_exact_zeros(spark):
     rows = [action("a", 0, 1), action("a", 1, 2), *[action("a", 1, 2, pay_product_ids="5")] * 2, action("a", 2, 9)]
     rows += [action("b", 0, 1), action("b", 1, 3), action("c", 0, 2)]
-    found = rows_of(graphs.payment_probability(typed_actions(spark, rows), max_direct_pages))
+    found = rows_of(graphs.payment_probability(typed_actions(spark, rows)))
     np.testing.assert_allclose(found, [(1, 2, 0.25), (2, 3, 0.5), (3, 1, 0.0)], rtol=1e-8)
+
+
+def test_many_pages_with_a_reloader_and_a_long_loop_are_solved(spark):
+    rows = [action(str(page), step, seen) for page in range(10, 1011) for step, seen in enumerate((page, 1 + page % 2))]
+    rows += [action("reloader", second, 5) for second in range(5000)] + [action("reloader", 5000, 5, pay_product_ids="1")]
+    rows += [action("loop", second, 6 + second % 2) for second in range(5000)]
+    rows += [action("loop", 5000, 1, pay_product_ids="1")]
+    found = dict(rows_of(graphs.payment_probability(typed_actions(spark, rows)), "page_id", "probability"))
+    expected = {page: 0.0 if page % 2 else 1 / 502 for page in range(10, 1011)}
+    assert found == pytest.approx({**expected, 1: 1 / 502, 2: 0.0, 5: 1.0, 6: 1 / 502, 7: 1 / 502}, rel=1e-8, abs=0)
+
+
+def chain(spark, length):
+    nodes = spark.range(length).selectExpr("id AS node", "double(id = 0) AS base")
+    return nodes, checkpoint(spark.range(length - 1).selectExpr("id AS node", "id + 1 AS target", "1D AS share"))
+
+
+def test_equations_that_are_not_solved_in_time_raise(spark, monkeypatch):
+    monkeypatch.setattr(equations, "MAX_RESTARTS", 1)
+    monkeypatch.setattr(equations, "STEPS_PER_RESTART", 2)
+    with pytest.raises(equations.NotConverged):
+        equations.solve(*chain(spark, 30))
+
+
+def test_a_step_does_not_shuffle_the_edges_again(spark):
+    nodes, edges = chain(spark, 50_000)
+    state = nodes.limit(3).selectExpr("*", "int(NULL) AS salts", "base AS value", "array(base) AS basis")
+    hot = skew.hot_keys(edges.groupBy("node").count(), "node", "count")
+    with cached(equations.adjacency_lists(edges, hot)) as lists:
+        lists.count()
+        with measured(spark) as work:
+            assert rows_of(equations.pass_on(state, lists), "node", "received") == [(0, 0), (1, 1), (2, 0)]
+    assert sum(map(sum, work.shuffled_rows)) < 100
