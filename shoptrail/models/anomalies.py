@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.models.scaling import standard_scores
+from shoptrail.operators.skew import lookup_join
 from shoptrail.operators.traffic import peak_actions
 from shoptrail.runtime import checkpoint
 
@@ -51,8 +52,9 @@ def _session_facts(actions: DataFrame) -> DataFrame:
     visits = checkpoint(actions.groupBy("session_id", "page_id").agg(F.expr("count(*) AS views")))
     traffic = visits.groupBy("page_id").agg(F.expr("sum(views) AS page_views"))
     usual = traffic.selectExpr("sum(page_views * ln(page_views)) / sum(page_views)").scalar()
+    surprises = checkpoint(traffic.select("page_id", (usual - F.ln("page_views")).alias("surprise")))
     browsing = (
-        visits.join(traffic.select("page_id", (usual - F.ln("page_views")).alias("surprise")), "page_id")
+        lookup_join(visits, surprises, "page_id", "session_id")
         .groupBy("session_id")
         .agg(F.expr("max(views) AS top_page_views"), F.expr("sum(views * surprise) AS rarity"))
     )

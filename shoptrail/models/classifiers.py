@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import clock
 from shoptrail.operators.actions import IS_PAYMENT
+from shoptrail.operators.skew import lookup_join
 from shoptrail.runtime import checkpoint
 
 HASHED_FEATURES = 1 << 12
@@ -59,8 +60,9 @@ def session_openings(actions: DataFrame, users: DataFrame) -> DataFrame:
         F.expr(f"bool_or({IS_PAYMENT}) AS paid"),
     )
     attributes = users.selectExpr("user_id", "string(floor(age / 10)) AS age_decade", "professional", "sex")
-    timed = sessions.withColumn("start_hour", clock.hour_text("start_time"))
-    return timed.join(attributes, "user_id", "left").select("session_id", "start_time", "paid", *PROPENSITY_FEATURES)
+    timed = checkpoint(sessions.withColumn("start_hour", clock.hour_text("start_time")))
+    described = lookup_join(timed, attributes, "user_id", "session_id", "left")
+    return described.select("session_id", "start_time", "paid", *PROPENSITY_FEATURES)
 
 
 def purchase_propensity(actions: DataFrame, users: DataFrame, first_scored_day: date, path: str) -> DataFrame:

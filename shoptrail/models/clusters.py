@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from shoptrail.models.scaling import standard_scores
 from shoptrail.operators import pages
 from shoptrail.operators.actions import KINDS
-from shoptrail.operators.skew import hot_keys, salted_join, top_per_group
+from shoptrail.operators.skew import hot_keys, salted_join
 from shoptrail.operators.users import user_activity
 from shoptrail.runtime import checkpoint, run_together
 
 BEHAVIOUR = ("sessions", *KINDS)
 SEGMENT_STARTS = 4
 ROUTE_FEATURES = 1 << 12
-JOURNEY_MOVES = 100
-JOURNEY_PAGES = 8
 # A move is typical of a cluster if it is at least this common, relative to the cluster's most shared move.
 TYPICAL_SHARE = 0.3
 
@@ -56,7 +54,8 @@ def journey_clusters(actions: DataFrame, clusters: int = 8, seed: int = 0) -> Da
             F.expr(f"collect_set(pmod(xxhash64(from_page, to_page), {4 * ROUTE_FEATURES})) AS route"),
         )
     )
-    if sessions.isEmpty():
+    # Spark's k-means fails on long vectors that are all the same.
+    if sessions.select(F.sort_array("route")).distinct().limit(2).count() < 2:
         assigned = sessions.withColumn("cluster", F.lit(0))
     else:
         stages = [
@@ -79,13 +78,18 @@ def journey_clusters(actions: DataFrame, clusters: int = 8, seed: int = 0) -> Da
 
 
 def _typical_journeys(moves: DataFrame) -> DataFrame:
-    """Per cluster: its most shared move, continued at both ends by typical moves to further pages."""
+    """Per cluster: its most shared move, continued at both ends by typical moves until none leads to a new page.
+
+    A cluster's typical moves are distinct pairs of pages, so their list is bounded by the site and not by the log.
+    """
     shared = moves.groupBy("cluster", "from_page", "to_page").agg(F.expr("count(*) AS sessions"))
+    # There is one peak per cluster.
+    peaks = F.broadcast(shared.groupBy("cluster").agg(F.expr("max(sessions) AS peak")))
     listed = (
-        top_per_group(shared, ["cluster"], [F.desc("sessions"), "from_page", "to_page"], JOURNEY_MOVES)
+        shared.join(peaks, "cluster")
+        .where(f"sessions >= {TYPICAL_SHARE} * peak")
         .groupBy("cluster")
-        .agg(F.expr("sort_array(collect_list(struct(rn, from_page, to_page, sessions))) AS top"))
-        .selectExpr("cluster", f"filter(top, move -> move.sessions >= {TYPICAL_SHARE} * top[0].sessions) AS moves")
+        .agg(F.expr("sort_array(collect_list(struct(-sessions AS rarity, from_page, to_page))) AS moves"))
     )
     longer = """get(array_compact(transform(moves, move -> CASE
         WHEN move.from_page = element_at(path, -1) AND NOT array_contains(path, move.to_page)
@@ -93,5 +97,6 @@ def _typical_journeys(moves: DataFrame) -> DataFrame:
         WHEN move.to_page = path[0] AND NOT array_contains(path, move.from_page)
             THEN array_prepend(path, move.from_page)
     END)), 0)"""
-    path = f"aggregate(sequence(2, {JOURNEY_PAGES}), array(moves[0].from_page), (path, _) -> coalesce({longer}, path))"
+    each_page = "array_union(moves.from_page, moves.to_page)"
+    path = f"aggregate({each_page}, array(moves[0].from_page), (path, _) -> coalesce({longer}, path))"
     return listed.selectExpr("cluster", f"array_join(cast({path} AS array<string>), '_') AS typical_journey")

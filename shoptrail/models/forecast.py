@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date
-from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import clock
+from shoptrail.operators.skew import lookup_join
 from shoptrail.runtime import checkpoint
 
 WEEK = 7
@@ -16,37 +16,45 @@ OWN_HISTORY_CLICKS = 20
 
 
 def forecast_hours(clicks: DataFrame, day: date) -> DataFrame:
-    """(adid, hour, forecast) for ``day``, from the clicks that had happened and arrived before it.
+    """(adid, hour, forecast) for ``day``, from all clicks that had happened and arrived before it.
 
-    The site's total is the median of the day before, the same weekday and the past week's usual day. It is
-    divided by shares that are medians over that week, so a sale or a burst does not carry over. A small ad's
-    hours are too noisy for that, so they lean on its share of the day and the whole site's rhythm.
+    Every earlier day has a say, by `_day_weights`. A small ad's hours are too noisy to go by, so they lean on
+    its share of the day and the whole site's rhythm.
     """
     known = clicks.where((clock.day("ts") < day) & (clock.day("arrived_at") < day))
     age = F.datediff(F.lit(day), clock.day("ts"))
     history = checkpoint(known.groupBy("adid", age.alias("age"), clock.hour("ts").alias("hour")).count())
-    totals = dict(history.where(f"age <= {WEEK}").groupBy("age").sum("count").take(WEEK))
-    usual = median(totals.values()) if totals else 0
-    level = median([totals.get(1, usual), totals.get(WEEK, usual), usual])
+    weighted = lookup_join(history, checkpoint(_day_weights(history)), "age", "adid")
 
-    day_totals = F.lit([totals.get(age, 0) for age in range(WEEK + 1)])
-    scaled = history.withColumn("clicks", F.try_divide("count", F.get(day_totals, "age")) * level)
-    pooled = f"coalesce(try_divide(of_ad * of_hour, {level}), 0)"
+    # There are 24 hours.
+    rhythm = _usual_clicks(weighted, ["hour"], "of_hour").selectExpr("hour", "of_hour / sum(of_hour) OVER () AS share")
     return (
-        _usual_clicks(scaled, ["adid"], len(totals), "of_ad")
+        _usual_clicks(weighted, ["adid"], "of_ad")
         .selectExpr("*", "explode(sequence(0, 23)) AS hour")
-        .join(_usual_clicks(scaled, ["hour"], len(totals), "of_hour"), "hour", "left")
-        .join(_usual_clicks(scaled, ["adid", "hour"], len(totals), "own"), ["adid", "hour"], "left")
-        .selectExpr("*", f"{pooled} AS pooled", f"pooled / (pooled + {OWN_HISTORY_CLICKS}) AS trust")
+        .join(F.broadcast(rhythm), "hour", "left")
+        .join(_usual_clicks(weighted, ["adid", "hour"], "own"), ["adid", "hour"], "left")
+        .selectExpr("*", "of_ad * coalesce(share, 0) AS pooled", f"pooled / (pooled + {OWN_HISTORY_CLICKS}) AS trust")
         .selectExpr("adid", "hour", "trust * coalesce(own, 0) + (1 - trust) * pooled AS forecast")
     )
 
 
-def _usual_clicks(scaled: DataFrame, keys: Sequence[str], days: int, name: str) -> DataFrame:
-    """Each key's median over the week's ``days`` with any traffic; a day without the key counts as 0."""
-    daily = scaled.groupBy(*keys, "age").agg(F.expr("sum(clicks) AS clicks"))
-    middle = f"get(sort_array(collect_list(clicks), false), {days // 2})"
-    return daily.groupBy(*keys).agg(F.expr(f"coalesce({middle}, 0) AS {name}"))
+def _day_weights(history: DataFrame) -> DataFrame:
+    """(age, weight), summing to 1. Weights fall with age, which for the same weekday is counted in weeks.
+
+    They also fall the more a day's total differs from the usual one, so a sale or an outage hardly carries over.
+    """
+    days = history.groupBy("age").agg(F.expr("sum(count) AS total"))
+    days = days.selectExpr("*", f"if(age % {WEEK} = 0, {WEEK}, 1) / age AS recency")
+    usual = days.selectExpr("percentile(total, 0.5, bigint(ceil(recency * 1e6)))").scalar()
+    likeness = F.least(F.col("total") / usual, usual / F.col("total"))
+    rated = checkpoint(days.select("age", (F.col("recency") * likeness**2).alias("weight")))
+    return rated.withColumn("weight", F.col("weight") / rated.selectExpr("sum(weight)").scalar())
+
+
+def _usual_clicks(weighted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each key's clicks on a usual day. Averaging their square roots keeps a single burst from dominating."""
+    daily = weighted.groupBy(*keys, "age", "weight").agg(F.expr("sum(count) AS clicks"))
+    return daily.groupBy(*keys).agg(F.expr(f"pow(sum(weight * sqrt(clicks)), 2) AS {name}"))
 
 
 def compare_with_actual(clicks: DataFrame, day: date) -> DataFrame:

@@ -1,77 +1,71 @@
 """Recommend to each user products that others clicked and they did not.
 
-Users with a favourite category in common form an audience, and the model is what each audience clicks most.
-No two users or products are ever paired, so the work grows only with the clicks.
+Everyone who clicked in a category belongs to its audience, and all users together are one more. A product's appeal
+to an audience is the share of members who clicked it. Its score for a user is the highest of its appeals to their
+audiences, each weighted by the user's interest in it.
+
+Within one audience all users rank the products alike. A user's best new ones therefore lie within its first
+places, as many as are wanted plus as many as they have clicked, and reading only those loses nothing.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import hot_keys, rank_all, salted_join, top_per_group
-from shoptrail.runtime import checkpoint
+from shoptrail.operators.skew import hot_keys, lookup_join, rank_all, salted_join, top_per_group
+from shoptrail.runtime import checkpoint, shuffle_partitions
 
-FAVOURITE_CATEGORIES = 3
-PRODUCTS_PER_AUDIENCE = 50
 # An audience counts as if it had this many more members, which discounts the evidence of small ones.
 AUDIENCE_PRIOR = 10
-RANKS_PER_TASK = 10_000
+PLACES_PER_ROW = 10_000
 
 
 def recommend(actions: DataFrame, size: int = 10) -> DataFrame:
-    """(user_id, rn, product_id, score): ``size`` new products for every clicking user, or all there are.
+    """(user_id, rn, product_id, score): the ``size`` best new products of every clicking user, or all there are.
 
-    Where a user's audiences offer too few, the whole catalog fills up the list in order of popularity.
+    A user's interest in a category is the number of products they clicked under it, and in the audience of all
+    users it is 1. Equal scores go to the smaller product id.
     """
     clicks = actions.where("user_id IS NOT NULL AND click_product_id IS NOT NULL").selectExpr(
-        "user_id", "click_product_id AS product_id", "click_category_id AS audience"
+        "user_id", "click_product_id AS product_id", "string(click_category_id) AS audience"
     )
     clicks = checkpoint(clicks.distinct())
-    clicked = clicks.select("user_id", "product_id").distinct()
+    clicked = checkpoint(clicks.select("user_id", "product_id").distinct())
     users = checkpoint(clicked.groupBy("user_id").agg(F.expr("count(*) AS products")))
+    members = checkpoint(
+        clicks.where("audience IS NOT NULL")
+        .groupBy("user_id", "audience")
+        .agg(F.expr("count(*) AS interest"))
+        .union(users.selectExpr("user_id", "'all'", "1L"))
+        .join(users, "user_id")
+    )
 
-    def best_new(offers: DataFrame) -> DataFrame:
-        new = offers.join(clicked, ["user_id", "product_id"], "left_anti")
-        return top_per_group(new, ["user_id"], [F.desc("score"), "product_id"], size)
-
-    by_taste = checkpoint(best_new(_audience_offers(clicks, clicked, users)))
-    short = users.join(by_taste.where(f"rn = {size}"), "user_id", "left_anti")
-    offers = by_taste.drop("rn").unionByName(_popular_offers(clicked, short, size))
-    merged = offers.groupBy("user_id", "product_id").agg(F.expr("max(score) AS score"))
-    return best_new(merged).select("user_id", "rn", "product_id", "score")
-
-
-def _audience_offers(clicks: DataFrame, clicked: DataFrame, users: DataFrame) -> DataFrame:
-    """Scores above 0: the share of the user's audiences who clicked the product, weighted by the user's interest."""
-    interests = clicks.where("audience IS NOT NULL").groupBy("user_id", "audience").agg(F.expr("count(*) AS interest"))
-    members = checkpoint(top_per_group(interests, ["user_id"], [F.desc("interest"), "audience"], FAVOURITE_CATEGORIES))
-    sizes = members.groupBy("audience").agg(F.expr("count(*) AS members"))
-    liked = (
+    fans = (
         salted_join(clicked, members, "user_id", hot_keys(users, "user_id", "products"), "product_id")
         .groupBy("audience", "product_id")
         .agg(F.expr("count(*) AS fans"))
     )
-    tastes = top_per_group(liked, ["audience"], [F.desc("fans"), "product_id"], PRODUCTS_PER_AUDIENCE)
-    # Whole millionths add up to the same score in any order, so ties break the same way in every run.
-    appeals = tastes.join(sizes, "audience").selectExpr(
-        "audience", "product_id", f"1000000 * fans div (members + {AUDIENCE_PRIOR}) AS appeal"
+    places = rank_all(fans, ["audience", F.desc("fans"), "product_id"], "place")
+    audiences = checkpoint(
+        places.groupBy("audience")
+        .agg(F.expr("min(place) AS first"), F.expr("max(place) AS last"))
+        .join(members.groupBy("audience").agg(F.expr(f"count(*) + {AUDIENCE_PRIOR} AS weight")), "audience")
+    )
+    reach = lookup_join(members, audiences, "audience", "user_id").selectExpr(
+        "user_id", "interest", "weight", "first", f"least(last, first + products + {size - 1}) AS last"
     )
-    return (
-        members.selectExpr("*", "sum(interest) OVER (PARTITION BY user_id) AS total_interest")
-        .join(appeals, "audience")
+    offers = (
+        lookup_join(_each_place(reach), places.drop("audience"), "place", "user_id")
         .groupBy("user_id", "product_id")
-        .agg(F.expr("sum(interest * appeal) / max(total_interest) / 1000000 AS score"))
+        .agg(F.expr("max(interest * fans / weight) AS score"))
+        .join(clicked, ["user_id", "product_id"], "left_anti")
     )
+    best = top_per_group(offers, ["user_id"], [F.desc("score"), "product_id"], size)
+    return best.select("user_id", "rn", "product_id", "score")
 
 
-def _popular_offers(clicked: DataFrame, users: DataFrame, size: int) -> DataFrame:
-    """Scores below 0: for each user, enough of the most popular products to hold ``size`` new ones."""
-    popularity = clicked.groupBy("product_id").agg(F.expr("count(*) AS fans"))
-    ranked = rank_all(popularity, [F.desc("fans"), "product_id"], "place")
-    # A crawler has clicked most of the catalog, so its long list of places is made in many tasks.
-    places = (
-        users.selectExpr("user_id", f"products + {size} AS depth")
-        .selectExpr("*", f"explode(sequence(1L, depth, {RANKS_PER_TASK})) AS start")
-        .repartition("user_id", "start")
-        .selectExpr("user_id", f"explode(sequence(start, least(depth, start + {RANKS_PER_TASK - 1}))) AS place")
+def _each_place(reach: DataFrame) -> DataFrame:
+    """A crawler has clicked most of the catalog, so its long runs of places are spelled out by many tasks."""
+    starts = reach.selectExpr("*", f"explode(sequence(first, last, {PLACES_PER_ROW})) AS start")
+    return starts.repartition(shuffle_partitions(reach.sparkSession), "user_id", "start").selectExpr(
+        "user_id", "interest", "weight", f"explode(sequence(start, least(last, start + {PLACES_PER_ROW - 1}))) AS place"
     )
-    return places.join(ranked, "place").selectExpr("user_id", "product_id", "1 / (place + 1) - 1 AS score")

@@ -53,13 +53,22 @@ def frame(spark, schema: str, rows) -> DataFrame:
 
 
 def write_shop(folder: Path, **tables) -> str:
-    """Write all input tables; those not given are empty."""
+    """Write all input tables. Those not given are empty, and those given as None are left out."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in INPUT_SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
+        if (rows := tables.get(name, ())) is not None:
+            pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
     return str(folder)
 
 
+def add_file(folder: Path | str, name: str, rows) -> None:
+    """Let a log that is a directory grow by one file, which appears whole."""
+    log = Path(folder, f"{name}.parquet")
+    log.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), log / "_arriving")
+    (log / "_arriving").rename(log / f"{next(_record_ids)}.parquet")
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     found = (result.select(*columns) if columns else result).toArrow().to_pylist()

@@ -2,16 +2,18 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.models import anomalies, classifiers, clusters, forecast, next_page
+from shoptrail.models import anomalies, classifiers, clusters, forecast, next_page, recommendations
+from shoptrail.operators.ad_log import valid_clicks
 from shoptrail.queries import learning
 from shoptrail.queries.definitions import all_queries, plain_sql
 from shoptrail.sources.tables import FolderTables
-from tests.builders import action, frame, rows_of, typed_actions
+from tests.builders import action, frame, record, rows_of, table, typed_actions, write_shop
 from tests.plain_sql import fetch
 
 DAY = 86400
@@ -186,6 +188,68 @@ def test_planted_scrapers_below_the_fixed_limits_stand_out(spark, data_root):
     assert {"reloader", "stuck search"} <= set(ranked[-len(ranked) // 100 :])
 
 
+def test_recommendations_equal_scoring_every_product(spark):
+    random = Random(5)
+    clicks = {(random.randrange(80), int(random.paretovariate(0.4)) % 300) for _ in range(2500)}
+    clicks |= {(99, product) for product in range(290)}
+    category = {product: product % 23 or None for product in range(300)}
+    own, interests = defaultdict(set), defaultdict(lambda: Counter(["all"]))
+    for user, product in clicks:
+        own[user].add(product)
+        interests[user].update(filter(None, [category[product]]))
+    fans = Counter((audience, product) for user, product in clicks for audience in interests[user])
+    members = Counter(audience for user in own for audience in interests[user])
+
+    def score(user, product):
+        prior = recommendations.AUDIENCE_PRIOR
+        return max(times * fans[name, product] / (members[name] + prior) for name, times in interests[user].items())
+
+    expected = []
+    for user in sorted(own):
+        best = sorted((-score(user, product), product) for product in set().union(*own.values()) - own[user])[:10]
+        expected += [(user, rank, product, -cost) for rank, (cost, product) in enumerate(best, 1)]
+    rows = [action(user_id=user, click_product_id=n, click_category_id=category[n]) for user, n in clicks]
+    assert rows_of(recommendations.recommend(typed_actions(spark, rows))) == expected
+
+
+def test_a_long_route_is_described_whole(spark):
+    rows = [action(str(session), page, page) for session in range(5) for page in range(1, 121)]
+    described = clusters.journey_clusters(typed_actions(spark, rows), clusters=2).select("typical_journey").distinct()
+    assert rows_of(described) == [("_".join(map(str, range(1, 121))),)]
+
+
+def test_a_click_older_than_a_week_moves_the_forecast(spark):
+    recent = [record(-age * DAY + 3600 * hour) for age in range(1, 8) for hour in (0, 0, 1)]
+    logs = (table(spark, "ad_click_log", rows) for rows in (recent, [*recent, record(-30 * DAY + 7200)]))
+    forecasts = (forecast.forecast_hours(valid_clicks(log), date(2019, 12, 10)) for log in logs)
+    without, with_old = (dict(rows_of(hours, "hour", "forecast")) for hours in forecasts)
+    assert (without[10], without[11], without[12]) == pytest.approx((2, 1, 0))
+    assert with_old[12] > 0
+
+
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [
+        (learning.purchase_propensity_model, ("session_id", "score")),
+        (learning.next_page_model, ("previous_page", "current_page", "predicted_page")),
+        (learning.product_recommendations, ()),
+    ],
+)
+def test_what_held_out_sessions_go_on_to_do_moves_no_prediction(spark, tmp_path, query, columns):
+    def visit(user, start, last_page, product, pays):
+        ending = {"click_product_id": product, "pay_product_ids": "1" if pays else None}
+        steps = [(1 + user % 2, {}), (3, {}), (last_page, ending)]
+        return [action(f"{user}-{start}", start + n, page, user_id=user, **rest) for n, (page, rest) in enumerate(steps)]
+
+    training = [row for user in range(30) for row in visit(user, 0, 4, user % 5, user % 2)]
+    results = []
+    for name, ending in {"usual": (4, 1, False), "contrary": (9, 77, True)}.items():
+        held_out = [row for user in range(400) for row in visit(user, 16 * DAY, *ending)]
+        found = query(spark, write_shop(tmp_path / name, user_visit_action=training + held_out))
+        results.append(rows_of(found, *columns))
+    assert results[0] and results[0] == [pytest.approx(row) for row in results[1]]
+
+
 @pytest.mark.parametrize("name", sorted(all_queries().keys() - plain_sql().keys()))
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert all_queries()[name](spark, empty_dir).collect() == []
