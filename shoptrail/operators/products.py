@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.labels import comma_joined
-from shoptrail.operators.skew import top_per_group
-from shoptrail.runtime import checkpoint
+from shoptrail.operators.skew import hot_keys, lookup_join, salted_join, top_per_group
+from shoptrail.runtime import checkpoint, shuffle_partitions
 
 # Up to this many products, a basket's partners are listed outright.
 NARROW_BASKET = 16
+FAMILIES_PER_BLOCK = 500
 
 
 def product_conversion(actions: DataFrame, products: DataFrame) -> DataFrame:
@@ -82,14 +83,15 @@ def ordered_together(
         baskets.where(f"size(items) > {narrow}")
         .selectExpr("md5(string(items)) AS basket", "orders", "items")
         .selectExpr("basket", "orders", "explode(items) AS product_id")
-        .join(holdings, "product_id", "left_semi")
     )
+    wide = lookup_join(wide, holdings, "product_id", "basket", "left_semi")
     counts = _add_wide_baskets(counts, wide, size).where(f"together >= {min_together}")
 
-    partners = top_per_group(counts, ["product_id"], [F.desc("together"), "other_id"], size)
+    partners = checkpoint(top_per_group(counts, ["product_id"], [F.desc("together"), "other_id"], size))
+    other_holdings = holdings.selectExpr("product_id AS other_id", "holding AS other_holding")
     return (
-        partners.join(holdings, "product_id")
-        .join(holdings.selectExpr("product_id AS other_id", "holding AS other_holding"), "other_id")
+        lookup_join(partners, other_holdings, "other_id", "product_id")
+        .join(holdings, "product_id")
         .withColumn("total", baskets.selectExpr("sum(orders)").scalar())
         .selectExpr(
             "product_id",
@@ -105,33 +107,57 @@ def ordered_together(
 def _add_wide_baskets(counts: DataFrame, wide: DataFrame, size: int) -> DataFrame:
     """Complete the pair ``counts`` of narrow baskets, for every pair that can reach a product's top ``size``.
 
-    Products that lie in exactly the same wide baskets form a family and share their wide counts, so these
-    are counted between families: one huge order is one family. A partner known from wide baskets alone can
-    place only if it is among the family's best by that count, and then among the smallest ids of its own.
+    Products that lie in exactly the same wide baskets form a family, named by its smallest id. They share their
+    wide counts, so these are counted between families: one huge order is one family. A partner known from wide
+    baskets alone can place only if its family is among the best by that count, and it among the smallest ids there.
     """
     # The two halves of the baskets' digests, combined in any order, identify a product's set of baskets.
     halves = [f"bit_xor(xxhash64(substr(basket, {start}, 16)))" for start in (1, 17)]
-    families = checkpoint(wide.groupBy("product_id").agg(F.expr(f"concat_ws(':', {', '.join(halves)}) AS family")))
+    signed = checkpoint(wide.groupBy("product_id").agg(F.expr(f"concat_ws(':', {', '.join(halves)}) AS baskets")))
+    names = checkpoint(signed.groupBy("baskets").agg(F.expr("min(product_id) AS family")))
+    families = checkpoint(lookup_join(signed, names, "baskets", "product_id").drop("baskets"))
     delegates = top_per_group(families, ["family"], ["product_id"], size + 1)
-    present = checkpoint(wide.join(delegates.where("rn = 1"), "product_id").select("basket", "orders", "family"))
-    shared = checkpoint(
-        present.join(present.selectExpr("basket", "family AS other_family"), "basket")
-        .groupBy("family", "other_family")
-        .agg(F.expr("sum(orders) AS wide_together"))
-    )
+    by_name = wide.withColumnRenamed("product_id", "family")
+    present = checkpoint(lookup_join(by_name, names.select("family"), "family", "basket", "left_semi"))
+    shared = _shared_orders(present)
 
     as_other = ("product_id AS other_id", "family AS other_family")
-    offers = shared.join(delegates.selectExpr(*as_other), "other_family")
+    closest = top_per_group(shared, ["family"], [F.desc("wide_together"), "other_family"], size + 1).drop("rn")
+    offers = lookup_join(checkpoint(closest), delegates.selectExpr(*as_other), "other_family", "family")
     best = top_per_group(offers, ["family"], [F.desc("wide_together"), "other_id"], size + 1)
-    wide_only = families.join(best, "family").where("product_id != other_id")
-    completed = (
-        counts.join(families, "product_id", "left")
-        .join(families.selectExpr(*as_other), "other_id", "left")
-        .join(shared, ["family", "other_family"], "left")
-        .selectExpr("product_id", "other_id", "together + coalesce(wide_together, 0) AS together")
+    wide_only = lookup_join(families, checkpoint(best), "family", "product_id").where("product_id != other_id")
+
+    # Only pairs of two products from wide baskets can gain anything; all others pass these joins by.
+    counts = checkpoint(counts)
+    both_wide = lookup_join(counts, families, "product_id", "other_id")
+    both_wide = lookup_join(both_wide, families.selectExpr(*as_other), "other_id", "product_id")
+    both_wide = both_wide.selectExpr("product_id", "other_id", "together", "struct(family, other_family) AS pair")
+    completed = salted_join(
+        both_wide,
+        shared.selectExpr("struct(family, other_family) AS pair", "wide_together"),
+        "pair",
+        hot_keys(both_wide.groupBy("pair").count(), "pair", "count"),
+        "product_id, other_id",
     )
     return (
-        completed.union(wide_only.select("product_id", "other_id", "wide_together"))
+        counts.union(completed.selectExpr("product_id", "other_id", "together + wide_together"))
+        .union(wide_only.select("product_id", "other_id", "wide_together"))
         .groupBy("product_id", "other_id")
         .agg(F.expr("max(together) AS together"))
     )
+
+
+def _shared_orders(present: DataFrame) -> DataFrame:
+    """(family, other_family, wide_together). A basket's families meet block by block, each two in their own task."""
+    blocks = present.groupBy("basket").agg(F.expr(f"int(ceil(count(*) / {FAMILIES_PER_BLOCK})) AS blocks"))
+    placed = lookup_join(present, checkpoint(blocks), "basket", "family")
+    own, every = "pmod(hash(family), blocks)", "explode(sequence(0, blocks - 1))"
+    cell, tasks = ["basket", "block", "other_block"], shuffle_partitions(present.sparkSession)
+    left = placed.selectExpr("basket", "orders", "family", f"{own} AS block", f"{every} AS other_block")
+    right = placed.selectExpr("basket", "family AS other_family", f"{own} AS other_block", f"{every} AS block")
+    return (
+        left.repartition(tasks, *cell)
+        .join(right.repartition(tasks, *cell), cell)
+        .groupBy("family", "other_family")
+        .agg(F.expr("sum(orders) AS wide_together"))
+    )

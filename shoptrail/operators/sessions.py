@@ -12,6 +12,7 @@ from shoptrail.functions.labels import comma_joined
 from shoptrail.operators.actions import ACTION_SPREAD
 from shoptrail.operators.skew import hot_keys, salted_join
 from shoptrail.request import Cohort
+from shoptrail.runtime import write_and_reopen
 
 SUMMARY_LISTS = ("search_keywords", "click_category_ids")
 SUMMARY_COLUMNS = ("user_id", "start_time", "end_time", "visit_length", "step_length", *SUMMARY_LISTS)
@@ -111,8 +112,9 @@ def select_cohort(actions: DataFrame, users: DataFrame, cohort: Cohort) -> DataF
 
 def cohort_actions(actions: DataFrame, users: DataFrame, cohort: Cohort) -> DataFrame:
     """All actions of the cohort's sessions, also those made as a guest or under another account."""
-    members = select_cohort(actions, users, cohort).select("session_id")
-    hot = hot_keys(actions.groupBy("session_id").count(), "session_id", "count")
+    summaries = write_and_reopen(summarize_sessions(keep_filter_values(actions, [cohort])), "sessions")
+    members = filter_sessions(summaries, users, cohort).select("session_id")
+    hot = hot_keys(summaries, "session_id", "step_length")
     return salted_join(actions, members, "session_id", hot, ACTION_SPREAD, "left_semi").select(*actions.columns)
 
 

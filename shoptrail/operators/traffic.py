@@ -8,6 +8,7 @@ from shoptrail.functions.labels import age_band
 from shoptrail.operators.actions import IS_PAYMENT, KINDS, kind_counts
 from shoptrail.operators.sessions import with_users
 from shoptrail.operators.timelines import steps_reached, with_trailing_sums
+from shoptrail.runtime import write_and_reopen
 
 IDLE_GAP_SECONDS = 1800
 FUNNEL_STAGES = ("searched", "clicked", "ordered", "paid")
@@ -108,6 +109,7 @@ def peak_actions(actions: DataFrame, seconds: int = 60) -> DataFrame:
 
 def crawler_sessions(actions: DataFrame, max_actions: int = 300, max_per_minute: int = 30) -> DataFrame:
     """Sessions too long or too fast for a person, with their share of all actions."""
+    actions = write_and_reopen(actions.select("session_id", "user_id", "page_id", "action_time"), "views")
     sizes = actions.groupBy("session_id").agg(
         F.expr("min(user_id) AS user_id"), F.expr("count(*) AS actions"), F.expr("count(DISTINCT page_id) AS pages")
     )

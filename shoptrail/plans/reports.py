@@ -15,7 +15,17 @@ from shoptrail.operators import areas, categories, pages, sampling, sessions
 from shoptrail.plans import result_tables
 from shoptrail.plans.workspace import Workspace
 from shoptrail.request import DateRange, InvalidRequest, ReportRequest, parse_request
-from shoptrail.runtime import checkpoint, run_together
+from shoptrail.runtime import checkpoint, run_together, write_and_reopen
+
+SESSION_REPORT_COLUMNS = (
+    "session_id",
+    "user_id",
+    "action_time",
+    "search_keyword",
+    "click_category_id",
+    "order_category_ids",
+    "pay_category_ids",
+)
 
 
 def _accept(workspace: Workspace, params: str, task_id: str | None, *lookups: str) -> tuple[ReportRequest, str]:
@@ -39,7 +49,8 @@ def run_session_report(
     request, task_id = _accept(workspace, params, task_id, "user_info")
     days = DateRange(request.start, request.end, inclusive)
     spark, results = workspace.spark, workspace.results
-    actions = workspace.tables.actions(days)
+    # The report passes over the actions three times, so they are validated and parsed once, into a narrow table.
+    actions = write_and_reopen(workspace.tables.actions(days).select(*SESSION_REPORT_COLUMNS), "report-actions")
     members = sessions.select_cohort(actions, workspace.tables.read("user_info"), request.cohort)
     members = checkpoint(members.select("session_id", "start_time", "visit_length", "step_length"))
 

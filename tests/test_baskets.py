@@ -17,7 +17,8 @@ def orders(spark, baskets):
 
 
 @pytest.mark.parametrize("narrow", [1, 4])
-def test_wide_baskets_give_the_same_partners_as_all_pairs(spark, narrow):
+def test_wide_baskets_give_the_same_partners_as_all_pairs(spark, monkeypatch, narrow):
+    monkeypatch.setattr(products, "FAMILIES_PER_BLOCK", 7)
     random = Random(11)
     baskets = [random.choices(range(60), k=random.randint(1, 4)) for _ in range(300)]
     baskets += [random.sample(range(120), 40) for _ in range(4)] + [range(100, 180)] * 2 + [[1, 2]] * 30

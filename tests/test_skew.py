@@ -1,10 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators import pages, sessions, skew
+from shoptrail.models import anomalies, classifiers, recommendations
+from shoptrail.operators import pages, products, sessions, skew
 from shoptrail.queries.definitions import all_queries, plain_sql
-from tests.builders import action, frame, rows_of, typed_actions
+from shoptrail.runtime import checkpoint
+from tests.builders import action, frame, rows_of, table, typed_actions
 from tests.plain_sql import assert_same_table, run_statement
+from tests.task_counts import measured
 
 
 @pytest.fixture
@@ -66,3 +69,36 @@ def test_adaptive_execution_splits_the_sessions_of_a_hot_user(spark, capsys):
     joined.toArrow()
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda actions: products.ordered_together(actions),
+        lambda actions: recommendations.recommend(actions, size=2),
+        lambda actions: anomalies.anomaly_scores(actions),
+        lambda actions: classifiers.session_openings(actions, table(actions.sparkSession, "user_info", [{"user_id": 1}])),
+    ],
+    ids=["baskets", "recommendations", "anomalies", "openings"],
+)
+def test_no_task_takes_most_rows_when_half_share_a_page_product_or_guest(spark, monkeypatch, operator):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 500)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    plain.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    varied = {
+        "session_id": "string(id)",
+        "user_id": "if(id % 2 = 0, NULL, id)",
+        "page_id": "if(id % 4 < 3, 1, id)",
+        "click_product_id": "if(id % 4 < 2, 1, id % 5000)",
+        "click_category_id": "1L",
+        "order_product_ids": "if(id < 2, sequence(1L, 20L), array(1L, 100 + id % 9000, 10000 + id % 7000))",
+    }
+    rows = typed_actions(plain, [action()]).withColumn("id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(39_999))))
+    actions = checkpoint(rows.withColumns({name: F.expr(value) for name, value in varied.items()}))
+    with measured(plain) as work:
+        operator(actions).write.format("noop").mode("append").save()
+    large_stages = [tasks for tasks in work.shuffled_rows if sum(tasks) >= 15_000]
+    assert large_stages and all(max(tasks) < 0.3 * sum(tasks) for tasks in large_stages)
