@@ -16,8 +16,9 @@ from shoptrail.request import InvalidRequest
 from shoptrail.runtime import build_session
 from shoptrail.schemas import SchemaMismatch
 from shoptrail.sinks.database import Database
+from shoptrail.sinks.parquet_tables import OutputFolder
 from shoptrail.sinks.results import DatabaseResults, ParquetResults
-from shoptrail.sources.streams import table_stream, topic_stream
+from shoptrail.sources.streams import topic_stream
 from shoptrail.sources.tables import CatalogTables, FolderTables, PreparedTables, standard_cities
 from shoptrail.streaming import action_feeds, ad_feeds, ad_tables
 from shoptrail.streaming.ad_job import LIVE_INTERVAL, STANDARD_REPORTS, AdJob
@@ -62,7 +63,11 @@ def _load(spark: SparkSession, options: Options) -> None:
     """Load the batch jobs' inputs into catalog tables, replacing earlier ones."""
     source, catalog = FolderTables(spark, options.input), CatalogTables(spark, options.catalog)
     optional = filter(source.exists, ("city_info", "analysis_task"))
-    warehouse.load_warehouse(source, catalog, options.location, [*warehouse.WAREHOUSE_TABLES, *optional])
+    if options.location:
+        if not options.catalog:
+            raise InvalidRequest("--location is where a new database goes, so it needs --catalog")
+        catalog.create_database(options.location)
+    warehouse.load_warehouse(source, catalog, [*warehouse.WAREHOUSE_TABLES, *optional])
 
 
 def _normalize(spark: SparkSession, options: Options) -> None:
@@ -105,7 +110,7 @@ def _ads(spark: SparkSession, options: Options) -> None:
     """Run the ad job on a Kafka topic, or on the ad log in the input folder."""
     if not options.topic and not options.input:
         raise InvalidRequest("the ad job needs --topic or --input")
-    kept = [*STANDARD_REPORTS, ad_tables.AD_LAST_HOUR]
+    kept = [*STANDARD_REPORTS, ad_tables.AD_LAST_HOUR, *([ad_tables.ACCEPTED_CLICKS] if options.keep_clicks else [])]
     job = AdJob(spark, options.output, _database(spark, options), reports=kept, threshold=options.threshold)
     if options.input:
         job.load_opening_state(FolderTables(spark, options.input))
@@ -114,14 +119,18 @@ def _ads(spark: SparkSession, options: Options) -> None:
     elif options.backfill:
         job.backfill(FolderTables(spark, options.input), options.backfill)
     else:
-        job.start(table_stream(spark, options.input, "ad_click_log"), interval=options.interval).awaitTermination()
+        job.follow(options.input, options.interval).awaitTermination()
 
 
 def _feed(spark: SparkSession, options: Options) -> None:
     """Run one of the further streaming jobs on the logs in the input folder as they grow."""
-    job = FEEDS[options.name](spark, options.output)
-    streams = (table_stream(spark, options.input, name) for name in job.inputs)
-    job.start(*streams, interval=options.interval).awaitTermination()
+    FEEDS[options.name](spark, options.output).follow(options.input, options.interval).awaitTermination()
+
+
+def _changes(spark: SparkSession, options: Options) -> None:
+    """Publish running totals and their changes from the clicks that 'ads --keep-clicks' has accepted."""
+    accepted = OutputFolder(spark, options.ad_job, ad_tables.ACCEPTED_CLICKS).stream()
+    ad_feeds.AcceptedTotals(spark, options.output).start(accepted, interval=options.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -173,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, folder)
     load.add_argument("--catalog", metavar="DATABASE", help="default: the current database")
-    load.add_argument("--location", help="folder for the tables' files; default: the warehouse")
+    load.add_argument("--location", help="create the database in this folder, unless it exists")
 
     normalize = command("normalize", _normalize, folder)
     normalize.add_argument("--output", required=True, help="folder for the typed table and the quarantined rows")
@@ -195,6 +204,12 @@ def _parser() -> argparse.ArgumentParser:
     ads.add_argument("--servers", default="localhost:9092", help="Kafka bootstrap servers")
     ads.add_argument("--interval", default=LIVE_INTERVAL)
     ads.add_argument("--threshold", type=int, default=BAN_THRESHOLD)
+    ads.add_argument("--keep-clicks", action="store_true", help="also store every accepted click")
+
+    changes = command("changes", _changes)
+    changes.add_argument("--ad-job", required=True, help="the --output of the ad job")
+    changes.add_argument("--output", required=True, help="folder for the totals, the feed and progress")
+    changes.add_argument("--interval", help="such as '5 seconds'; default: catch up and stop")
 
     feed = command("feed", _feed, folder)
     feed.add_argument("name", choices=FEEDS)

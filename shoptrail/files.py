@@ -1,5 +1,6 @@
 """The few file operations that sources and sinks need, on any file system that Spark can reach."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -46,6 +51,12 @@ class Folder:
         if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"cannot publish {self.path}/{name}; is another writer at work?")
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a new file that appears whole or not at all. Its draft is hidden by a leading underscore."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        self.publish(draft, name)
+
     def discard(self, name: str) -> None:
         """Remove a file or subfolder that the caller wrote in this run."""
         self._files.delete(self._at(name), True)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import clock
 from shoptrail.operators.actions import IS_PAYMENT, IS_SEARCH
-from shoptrail.operators.skew import hot_keys, salted_join
 from shoptrail.operators.timelines import join_latest
+from shoptrail.runtime import write_and_reopen
 
 SEARCH_LOOKBACK_SECONDS = 1800
 AD_LOOKBACK_SECONDS = 3600
 ORDER_MATCH_SECONDS = 1800
+ORDER_MATCH_SALTS = 8
 PAYMENT_DEADLINE_SECONDS = 1800
 
 
@@ -19,7 +20,9 @@ def credit_searches(actions: DataFrame, lookback: int = SEARCH_LOOKBACK_SECONDS)
 
     Among searches of the same second, the smallest keyword gets the credit.
     """
-    timed = actions.selectExpr("*", "unix_seconds(action_time) AS second")
+    relevant = actions.where(f"{IS_SEARCH} OR click_product_id IS NOT NULL")
+    timed = relevant.selectExpr("session_id", "search_keyword", "click_product_id", "unix_seconds(action_time) AS second")
+    timed = write_and_reopen(timed, "searches-and-clicks")
     searches = timed.where(IS_SEARCH)
     marks = searches.groupBy("session_id", "second").agg(F.expr("min(search_keyword) AS mark"))
     clicks = (
@@ -57,18 +60,22 @@ def credit_ad_clicks(clicks: DataFrame, actions: DataFrame, lookback: int = AD_L
     return clicked.join(credited, "adid", "left").fillna(0).selectExpr("*", "payments / clicks AS payments_per_click")
 
 
-def match_orders(clicks: DataFrame, orders: DataFrame, within: int = ORDER_MATCH_SECONDS) -> DataFrame:
+def match_orders(
+    clicks: DataFrame, orders: DataFrame, within: int = ORDER_MATCH_SECONDS, salts: int = ORDER_MATCH_SALTS
+) -> DataFrame:
     """Pair each ad click with the (userid, session_id, order_time) orders up to ``within`` seconds after it.
 
-    The join is on user and time slice, so a click meets only the orders of its own slice and the next.
+    Both may be streams. The join is on user and time slice, so a click meets only the orders of its own slice and
+    the next. A stream cannot know beforehand where clicks times orders will be large, so the clicks of every
+    slice are divided among ``salts`` tasks.
     """
     own = clock.tick("order_time", within)
-    cell = F.struct("userid", "slice")
     orders = orders.withColumn("slice", F.explode(F.array(own, own - 1)))
-    orders = orders.select(cell.alias("cell"), "session_id", "order_time")
-    clicks = clicks.withColumn("slice", clock.tick("ts", within)).withColumn("cell", cell)
+    orders = orders.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    clicks = clicks.selectExpr("record_id", "userid", "adid", "ts", f"pmod(hash(record_id), {salts}) AS salt")
     return (
-        salted_join(clicks, orders, "cell", hot_keys(clicks.groupBy("cell").count(), "cell", "count"), "record_id")
+        clicks.withColumn("slice", clock.tick("ts", within))
+        .join(orders, ["userid", "slice", "salt"])
         .selectExpr(
             "record_id",
             "session_id",

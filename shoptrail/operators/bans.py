@@ -20,7 +20,8 @@ SLOT_SECONDS = 5
 USER_KEY = ("date", "userid", "adid")
 
 
-def _arrival_slot() -> Column:
+def arrival_slot() -> Column:
+    """The start of the slot in which a click arrived."""
     return clock.period_start("arrived_at", SLOT_SECONDS)
 
 
@@ -44,7 +45,7 @@ def _running_counts(clicks: DataFrame, earlier: DataFrame) -> DataFrame:
 
     The window sees one row per slot, however fast a user clicks.
     """
-    per_slot = clicks.groupBy(*USER_KEY, _arrival_slot().alias("slot")).agg(F.expr("count(*) AS clickCount"))
+    per_slot = clicks.groupBy(*USER_KEY, arrival_slot().alias("slot")).agg(F.expr("count(*) AS clickCount"))
     total = f"sum(clickCount) OVER (PARTITION BY {', '.join(USER_KEY)} ORDER BY slot NULLS FIRST) AS total"
     return per_slot.unionByName(earlier, allowMissingColumns=True).selectExpr("*", total).where("slot IS NOT NULL")
 
@@ -55,6 +56,19 @@ def find_offenders(clicks: DataFrame, earlier: DataFrame, threshold: int = BAN_T
     return over.groupBy("userid").agg(F.expr("min(slot) AS banned_at"))
 
 
+def find_offenders_behind(clicks: DataFrame, totals: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
+    """As `find_offenders`, but counting back from each key's ``total``, which includes ``clicks``."""
+    per_slot = clicks.groupBy(*USER_KEY, arrival_slot().alias("slot")).agg(F.expr("count(*) AS clickCount"))
+    backwards = f"OVER (PARTITION BY {', '.join(USER_KEY)} ORDER BY slot DESC NULLS FIRST)"
+    return (
+        per_slot.unionByName(totals.where(f"total > {threshold}").select(*USER_KEY, "total"), allowMissingColumns=True)
+        .selectExpr("userid", "slot", f"max(total) {backwards} - sum(clickCount) {backwards} + clickCount AS through")
+        .where(f"through > {threshold}")
+        .groupBy("userid")
+        .agg(F.expr("min(slot) AS banned_at"))
+    )
+
+
 def final_blacklist(
     clicks: DataFrame, prior_blacklist: DataFrame, prior_counts: DataFrame, threshold: int = BAN_THRESHOLD
 ) -> DataFrame:
@@ -71,7 +85,7 @@ def accepted_clicks(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """
     bans = blacklist.selectExpr("userid", "banned_at", "true AS listed")
     judged = lookup_join(clicks, bans, "userid", "record_id", "left")
-    return judged.where(F.isnull("listed") | (_arrival_slot() <= F.col("banned_at"))).drop("listed")
+    return judged.where(F.isnull("listed") | (arrival_slot() <= F.col("banned_at"))).drop("listed")
 
 
 def sweep_thresholds(

@@ -1,10 +1,9 @@
 """Jobs that load and tidy the stored action log."""
 
-import uuid
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail.functions import clock
@@ -20,23 +19,18 @@ WAREHOUSE_TABLES = ("user_visit_action", "user_info", "product_info")
 ACTIONS_BY_DAY = TableSpec("actions", TYPED_ACTIONS, ReplaceGroups("date"), partition="date")
 
 
-def load_warehouse(
-    source: Tables, catalog: CatalogTables, location: str | None = None, names: Sequence[str] = WAREHOUSE_TABLES
-) -> None:
+def load_warehouse(source: Tables, catalog: CatalogTables, names: Sequence[str] = WAREHOUSE_TABLES) -> None:
     """Store inputs unchanged as catalog tables, replacing earlier ones.
 
-    All schemas are checked before any table is touched. The files go to a new folder under ``location``,
-    or else to the catalog's warehouse.
+    All schemas are checked before any table is touched. The catalog manages the tables' files, so a reload
+    leaves no old copy behind.
     """
     source.verify(*names)
-    load = uuid.uuid4().hex[:12]
 
     def replace_table(name: str) -> None:
         rows = source.read(name)
         # Partition folders would turn an empty date into null. Sorted files let scans skip days as well.
         writer = (rows.sortWithinPartitions("date") if "date" in rows.columns else rows).write
-        if location:
-            writer = writer.option("path", f"{location}/{name}/{load}")
         writer.saveAsTable(catalog.full_name(name), format="parquet", mode="overwrite")
 
     run_together(source.spark, *(partial(replace_table, name) for name in names))
@@ -59,15 +53,19 @@ def profile_columns(name: str, table: DataFrame) -> DataFrame:
 def store_typed_actions(workspace: Workspace, path: str, task_id: str = "typed-actions") -> PreparedTables:
     """Write the valid actions as Parquet partitioned by date, quarantine the rest, and open them for the jobs.
 
-    Nothing is shuffled: a log comes roughly in date order, so each task writes to a few dates only.
+    Nothing is shuffled: a log comes roughly in date order, so each task writes to a few dates only. Days that
+    an earlier load held and this one does not are no longer part of the table.
     """
-    actions = workspace.tables.actions()
+    written = Observation()
+    actions = workspace.tables.actions().observe(written, F.expr("collect_set(string(date)) AS days"))
     run_together(
         workspace.spark,
         lambda: actions.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "date"),
         lambda: workspace.quarantine_actions(task_id),
     )
-    return PreparedTables(workspace.tables, path)
+    prepared = PreparedTables(workspace.tables, path)
+    prepared.record_days(written.get["days"])
+    return prepared
 
 
 def store_deduplicated_actions(tables: Tables, path: str) -> DataFrame:

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators import ad_insights, attribution, bans
-from shoptrail.queries.defaults import REPLAY_SLICES, live_ad_log, open_database
+from shoptrail.queries.defaults import REPLAY_SLICES, live_ad_log, live_folder, live_seconds, open_database
 from shoptrail.runtime import work_folder
 from shoptrail.sinks.layout import Layout
 from shoptrail.sources.tables import FolderTables
 from shoptrail.streaming import ad_tables
+from shoptrail.streaming.ad_feeds import AcceptedTotals
 from shoptrail.streaming.ad_job import LIVE_INTERVAL, STANDARD_REPORTS, AdJob
 from shoptrail.streaming.drill import rehearse_restart
+from shoptrail.streaming.job import run_for
 
 
 def _replayed(spark: SparkSession, data_dir: str, reports: Collection[Layout] = ()) -> AdJob:
@@ -22,6 +24,13 @@ def _replayed(spark: SparkSession, data_dir: str, reports: Collection[Layout] =
     return job
 
 
+def _totals_behind_blacklist(spark: SparkSession, data_dir: str) -> AcceptedTotals:
+    gate = _replayed(spark, data_dir, [ad_tables.ACCEPTED_CLICKS])
+    job = AcceptedTotals(spark, f"{gate.folder}/accepted-totals")
+    job.start(gate.accepted.stream()).awaitTermination()
+    return job
+
+
 def ad_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole ad job with its five tables, and list the accepted clicks per day, place and ad."""
     return _replayed(spark, data_dir, STANDARD_REPORTS).city_totals.read()
@@ -43,24 +52,21 @@ def ad_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_live_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ad job as deployed until it has caught up, and list its database's clicks per day, place and ad.
+    """Run the ad job as deployed for a while, and list its database's clicks per day, place and ad.
 
-    It reads a Kafka topic every five seconds and keeps its tables over JDBC. Where the session names no
-    topic or database (see `defaults`), the stored log and an in-process database stand in for them.
+    It reads a Kafka topic every five seconds, keeps its tables over JDBC, and goes on where the last call stopped.
+    Where the session names no topic or database (see `defaults`), the stored log and an in-process one stand in.
     """
-    job = AdJob(spark, work_folder(spark, "ad-job"), open_database(spark))
+    folder = live_folder(spark, "ad-job")
+    job = AdJob(spark, folder, open_database(spark, stand_in=folder))
     job.load_opening_state(FolderTables(spark, data_dir))
-    running = job.start(live_ad_log(spark, data_dir), interval=LIVE_INTERVAL)
-    try:
-        running.processAllAvailable()
-    finally:
-        running.stop()
+    run_for(job.start(live_ad_log(spark, data_dir), interval=LIVE_INTERVAL), live_seconds(spark))
     return job.city_totals.read()
 
 
 def ad_accepted_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks that get past the blacklist, which the stream itself extends."""
-    return _replayed(spark, data_dir, [ad_tables.ACCEPTED_CLICKS]).accepted.read()
+    return _replayed(spark, data_dir, [ad_tables.ACCEPTED_CLICKS]).accepted.read().drop("arrived_at")
 
 
 def ad_user_click_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +79,16 @@ def ad_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir).blacklist.read()
 
 
+def ad_stat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted clicks per day, place and ad, counted in the state store behind the blacklist."""
+    return _totals_behind_blacklist(spark, data_dir).totals.read()
+
+
+def ad_stat_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change to those totals, by arrival slot, as a feed for dashboards and billing."""
+    return _totals_behind_blacklist(spark, data_dir).read_changes()
+
+
 def ad_province_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's three ads with the most accepted clicks of each day."""
     return _replayed(spark, data_dir, [ad_tables.AD_PROVINCE_TOP3]).province_leaders.read()

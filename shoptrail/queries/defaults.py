@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators.sessions import select_cohort
 from shoptrail.plans.workspace import Workspace
 from shoptrail.request import Cohort, ReportRequest
-from shoptrail.runtime import work_folder
+from shoptrail.runtime import shared_folder, work_folder
 from shoptrail.sinks.database import Database
 from shoptrail.sources.streams import table_stream, topic_stream
 from shoptrail.sources.tables import FolderTables
 
 REQUEST = ReportRequest(date(2019, 12, 1), date(2019, 12, 31), Cohort(20, 50), page_path=(1, 2, 3, 4, 5, 6, 7))
 TASK_ID = "task-1"
+WAREHOUSE_DATABASE = "shoptrail"
 
 NARROW_COHORT = Cohort(
     start_age=20,
@@ -35,20 +36,40 @@ REPLAY_SLICES = 2
 JDBC_URL_SETTING = "spark.shoptrail.jdbc.url"
 KAFKA_SERVERS_SETTING = "spark.shoptrail.kafka.servers"
 KAFKA_TOPIC_SETTING = "spark.shoptrail.kafka.topic"
+KAFKA_OFFSETS_SETTING = "spark.shoptrail.kafka.startingOffsets"
+# Where the live queries keep their progress between calls, and for how many seconds a call listens.
+LIVE_FOLDER_SETTING = "spark.shoptrail.live.folder"
+LIVE_SECONDS_SETTING = "spark.shoptrail.live.seconds"
+TOPIC_SECONDS = 60
 
 
-def open_database(spark: SparkSession) -> Database:
-    """The session's database, or else a new in-process one, which works in local mode only."""
+def open_database(spark: SparkSession, stand_in: str | None = None) -> Database:
+    """The session's database, or else an in-process one, which is new unless named and works in local mode only."""
     url = spark.conf.get(JDBC_URL_SETTING, None)
-    return Database(spark, url) if url else Database.in_process(spark)
+    return Database(spark, url) if url else Database.in_process(spark, stand_in)
 
 
 def live_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session's Kafka topic from its newest offset, or else the stored ad log as a stream."""
+    """The session's Kafka topic, by default from its newest offset, or else the stored ad log as it grows."""
     topic = spark.conf.get(KAFKA_TOPIC_SETTING, None)
     if topic:
-        return topic_stream(spark, spark.conf.get(KAFKA_SERVERS_SETTING), topic)
-    return table_stream(spark, data_dir, "ad_click_log")
+        start = {"startingOffsets": spark.conf.get(KAFKA_OFFSETS_SETTING, "latest")}
+        return topic_stream(spark, spark.conf.get(KAFKA_SERVERS_SETTING), topic, start)
+    # The files that are there already may be in any order, so they have to come as one batch.
+    return table_stream(spark, data_dir, "ad_click_log", batch_bytes=None)
+
+
+def live_folder(spark: SparkSession, job: str) -> str:
+    """Where a live query resumes from. Without a topic or a named folder, each call starts afresh."""
+    topic = spark.conf.get(KAFKA_TOPIC_SETTING, None)
+    parent = spark.conf.get(LIVE_FOLDER_SETTING, None) or (topic and f"{shared_folder(spark)}/topic-{topic}")
+    return f"{parent}/{job}" if parent else work_folder(spark, job)
+
+
+def live_seconds(spark: SparkSession) -> float:
+    """How long a live query listens. By default a minute on a topic, and 0, until caught up, on a stored log."""
+    default = TOPIC_SECONDS if spark.conf.get(KAFKA_TOPIC_SETTING, None) else 0
+    return float(spark.conf.get(LIVE_SECONDS_SETTING, str(default)))
 
 
 def new_workspace(spark: SparkSession, data_dir: str) -> Workspace:

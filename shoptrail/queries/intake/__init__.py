@@ -9,7 +9,7 @@ from shoptrail.operators import actions
 from shoptrail.operators.ad_log import with_time_keys
 from shoptrail.plans import warehouse
 from shoptrail.plans.result_tables import REJECTED_ACTIONS
-from shoptrail.queries.defaults import REQUEST, TASK_ID, new_workspace
+from shoptrail.queries.defaults import REQUEST, TASK_ID, WAREHOUSE_DATABASE, new_workspace
 from shoptrail.request import describe_requests
 from shoptrail.runtime import work_folder
 from shoptrail.sinks.merging import Delivery
@@ -19,8 +19,9 @@ from shoptrail.sources.tables import CatalogTables, FolderTables
 
 def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the action, user and product tables in the catalog, and profile their columns as stored."""
-    catalog = CatalogTables(spark)
-    warehouse.load_warehouse(FolderTables(spark, data_dir), catalog, work_folder(spark, "warehouse"))
+    catalog = CatalogTables(spark, WAREHOUSE_DATABASE)
+    catalog.create_database(work_folder(spark, "warehouse"))
+    warehouse.load_warehouse(FolderTables(spark, data_dir), catalog)
     stored = {name: spark.table(catalog.full_name(name)) for name in warehouse.WAREHOUSE_TABLES}
     return reduce(DataFrame.union, (warehouse.profile_columns(name, table) for name, table in stored.items()))
 

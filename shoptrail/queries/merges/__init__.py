@@ -1,6 +1,7 @@
 """Incremental loads: each stores a table, merges later data into it, and shows what became of every row."""
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from shoptrail.operators.actions import normalize_actions
 from shoptrail.queries.defaults import SALE_DAY, open_database
 from shoptrail.runtime import checkpoint, work_folder
 from shoptrail.sinks.merging import Delivery, InsertNew, TableSpec
-from shoptrail.sinks.parquet_tables import ParquetTable
+from shoptrail.sinks.parquet_tables import STREAM_LAYERS, ParquetTable
 from shoptrail.sources.tables import FolderTables
 from shoptrail.streaming import ad_tables
 from shoptrail.streaming.action_tables import SESSION_SUMMARIES
@@ -20,8 +21,8 @@ OPENING, FIRST_LOAD, SECOND_LOAD = Delivery("opening-state"), Delivery("load", 1
 BANNED_USERS = TableSpec("banned_users", "userid bigint, is_new boolean", InsertNew("userid"))
 
 
-def _new_table(spark: SparkSession, spec: TableSpec, max_layers: int = 1) -> ParquetTable:
-    return ParquetTable(spark, work_folder(spark, spec.name), spec, max_layers)
+def _new_table(spark: SparkSession, spec: TableSpec) -> ParquetTable:
+    return ParquetTable(spark, work_folder(spark, spec.name), spec, STREAM_LAYERS)
 
 
 def merge_add_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +79,7 @@ def merge_new_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_stat_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the per-city totals as reported, then take back for billing what abusers clicked before their ban."""
-    # With a second layer allowed, the correction writes the affected keys and nothing else.
-    tables, table = FolderTables(spark, data_dir), _new_table(spark, ad_tables.AD_STAT, max_layers=2)
+    tables, table = FolderTables(spark, data_dir), _new_table(spark, ad_tables.AD_STAT)
     clicks, key = tables.clicks(), list(ad_totals.CITY_KEY)
     prior_blacklist, prior_counts = tables.read("prior_blacklist"), tables.read("prior_user_click_count")
     blacklist = checkpoint(bans.final_blacklist(clicks, prior_blacklist, prior_counts))
@@ -111,3 +111,18 @@ def database_blacklist_readback(spark: SparkSession, data_dir: str) -> DataFrame
     # Numbering the rows tells a user who is listed twice from a write that was retried.
     table.merge(tables.read("prior_blacklist").withColumn("listing", F.monotonically_increasing_id()), OPENING)
     return ad_insights.blocked_clicks(tables.clicks(), table.read())
+
+
+def database_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check new clicks against the ban limit, fetching from a database only the stored counts of their own keys."""
+    spec = replace(ad_tables.AD_USER_CLICK_COUNT, name=f"user_counts_{uuid.uuid4().hex[:12]}")
+    tables, table, key = FolderTables(spark, data_dir), open_database(spark).table(spec), list(bans.USER_KEY)
+    table.merge(bans.opening_counts(tables.read("prior_user_click_count")), OPENING)
+    clicked = checkpoint(bans.user_click_counts(tables.clicks()).withColumnRenamed("clickCount", "new_clicks"))
+    return clicked.join(table.read(matching=clicked.select(*key)), key, "left").selectExpr(
+        *key,
+        "clickCount IS NOT NULL AS found",
+        "coalesce(clickCount, 0) AS stored_count",
+        "new_clicks",
+        f"stored_count > {bans.BAN_THRESHOLD} - new_clicks AS over_limit",
+    )

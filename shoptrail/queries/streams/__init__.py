@@ -1,83 +1,80 @@
-"""What each further streaming job has stored after a replay of the logs."""
+"""What each further streaming job has stored once it has caught up with the logs."""
 
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.queries.defaults import REPLAY_SLICES, REQUEST, live_ad_log
+from shoptrail.queries.defaults import REPLAY_SLICES, REQUEST, live_ad_log, live_folder, live_seconds
 from shoptrail.runtime import work_folder
 from shoptrail.sources.tables import FolderTables
 from shoptrail.streaming import action_feeds, ad_feeds
-from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.job import StreamJob, run_for
 
 Job = TypeVar("Job", bound=StreamJob)
 
+LANDING_INTERVAL = "1 second"
 
-def _replayed(kind: type[Job], spark: SparkSession, data_dir: str) -> Job:
+
+def _caught_up(kind: type[Job], spark: SparkSession, data_dir: str) -> Job:
     job = kind(spark, work_folder(spark, kind.__name__))
-    job.backfill(FolderTables(spark, data_dir), REPLAY_SLICES)
+    job.follow(data_dir).awaitTermination()
     return job
 
 
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe to the ad log, land each raw record exactly once, and list what was received."""
-    folder = work_folder(spark, "landing")
-    records = live_ad_log(spark, data_dir)
-    landing = records.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/checkpoint")
-    landing.start(f"{folder}/records", format="parquet").awaitTermination()
-    return spark.read.schema(records.schema).parquet(f"{folder}/records")
+    """Listen to the ad log for a while, land each raw record exactly once, and list all received so far."""
+    job = ad_feeds.Landing(spark, live_folder(spark, "landing"))
+    run_for(job.start(live_ad_log(spark, data_dir), interval=LANDING_INTERVAL), live_seconds(spark))
+    return job.read()
 
 
 def parse_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of typed clicks with their reporting keys."""
-    return _replayed(ad_feeds.ClickArchive, spark, data_dir).read()
+    return _caught_up(ad_feeds.ClickArchive, spark, data_dir).read()
 
 
 def ad_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed ad log records, each with its reason."""
-    return _replayed(ad_feeds.DeadLetters, spark, data_dir).read()
-
-
-def ad_stat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All clicks, banned users' too, per day, place and ad, counted in the state store."""
-    return _replayed(ad_feeds.RunningCityTotals, spark, data_dir).read()
+    return _caught_up(ad_feeds.DeadLetters, spark, data_dir).read()
 
 
 def stream_ad_minute_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clicks, banned users' too, per minute and ad, counted in the state store."""
-    return _replayed(ad_feeds.RunningMinuteTrend, spark, data_dir).read()
+    return _caught_up(ad_feeds.RunningMinuteTrend, spark, data_dir).read()
 
 
 def stream_ad_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click once, however often its line was sent."""
-    return _replayed(ad_feeds.UniqueClicks, spark, data_dir).read()
+    return _caught_up(ad_feeds.UniqueClicks, spark, data_dir).read()
 
 
 def stream_ad_stat_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per day, place and ad that close a day after their day ends, and the clicks that came too late."""
-    return _replayed(ad_feeds.ClosingDayTotals, spark, data_dir).read()
+    job = ad_feeds.ClosingDayTotals(spark, work_folder(spark, "closing-days"))
+    job.backfill(FolderTables(spark, data_dir), REPLAY_SLICES)
+    return job.read()
 
 
 def stream_ad_rolling_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's clicks over sixty minutes, sliding by the minute."""
-    return _replayed(ad_feeds.RollingHour, spark, data_dir).read()
+    return _caught_up(ad_feeds.RollingHour, spark, data_dir).read()
 
 
 def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session summaries, kept current as actions come in."""
-    return _replayed(action_feeds.LiveSessionSummaries, spark, data_dir).read()
+    return _caught_up(action_feeds.LiveSessionSummaries, spark, data_dir).read()
 
 
 def stream_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's conversion along the checkout path, corrected as late actions come in."""
-    return _replayed(action_feeds.LivePageConversion, spark, data_dir).read(REQUEST.page_path)
+    return _caught_up(action_feeds.LivePageConversion, spark, data_dir).read(REQUEST.page_path)
 
 
 def stream_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of each hour's three leading categories."""
-    return _replayed(action_feeds.LiveCategoryBoard, spark, data_dir).read()
+    return _caught_up(action_feeds.LiveCategoryBoard, spark, data_dir).read()
 
 
 def stream_ad_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders placed within thirty minutes of the same user's ad click, matched across both streams."""
-    return _replayed(action_feeds.LiveOrderMatches, spark, data_dir).read()
+    return _caught_up(action_feeds.LiveOrderMatches, spark, data_dir).read()

@@ -19,6 +19,11 @@ class Delivery(NamedTuple):
     source: str
     number: int = 0
 
+    @property
+    def label(self) -> str:
+        """A file name that sorts the deliveries of one source in order."""
+        return f"{self.source}-{self.number:012d}"
+
 
 class MergeRule(ABC):
     """Decides what remains when rows of several deliveries share their ``keys``."""
@@ -64,16 +69,12 @@ class ReplaceGroups(MergeRule):
         return rows.join(newest, [*self.keys, VERSION], "left_semi").drop(VERSION)
 
 
-class Append(MergeRule):
-    """Insert all rows. The writer sees to it that no key is delivered twice."""
+class InsertNew(MergeRule):
+    """Insert keys that are not stored yet. The table turns the others away on arrival."""
 
     def combine(self, rows: DataFrame) -> DataFrame:
         return rows.drop(VERSION)
 
-
-class InsertNew(Append):
-    """Insert keys that are not stored yet. The table turns the others away on arrival."""
-
     def settle(self, delivered: DataFrame) -> DataFrame:
         return delivered.dropDuplicates(self.keys)
 
@@ -83,11 +84,12 @@ class TableSpec(Layout):
     """A keyed table.
 
     ``partition`` is a SQL expression over the rule's keys, such as their day. Reads and merges can be
-    confined to some of its values.
+    confined to some of its values. ``sorted_by`` names a key by which readers look up a few rows among many.
     """
 
     rule: MergeRule
     partition: str | None = None
+    sorted_by: str | None = None
 
 
 class KeyedTable(Protocol):
@@ -99,11 +101,8 @@ class KeyedTable(Protocol):
     def read(self, partitions: Iterable[object] | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only of some partitions, or with key values found in ``matching``."""
 
-    def merge(self, rows: DataFrame, delivery: Delivery, matching: DataFrame | None = None) -> None:
-        """Apply the table's rule. ``rows`` is not computed if the table holds the delivery.
-
-        ``matching`` may list key values that cover ``rows``, to narrow the search for keys already stored.
-        """
+    def merge(self, rows: DataFrame, delivery: Delivery) -> None:
+        """Apply the table's rule. ``rows`` is not computed if the table holds the delivery."""
 
     def replace(self, rows: DataFrame, delivery: Delivery) -> None:
         """Swap the table's whole content for ``rows``."""

@@ -7,11 +7,11 @@ that make up each partition, is renamed into place. A failed write is therefore
 import json
 import uuid
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.files import Folder
@@ -22,6 +22,11 @@ from shoptrail.sinks.merging import VERSION, Delivery, InsertNew, TableSpec
 PARTITION = "part"
 STREAM_LAYERS = 12
 KEPT_VERSIONS = 360
+# A lookup of up to this many keys is handed to the Parquet reader, which then opens only the pages that hold them.
+MAX_PUSHED_KEYS = 256
+LOOKUP_PAGE_ROWS = 1000
+# Less than this is scanned faster than the keys are fetched.
+MIN_LOOKUP_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -29,6 +34,7 @@ class _Commit:
     version: int = 0
     deliveries: dict[str, int] = field(default_factory=dict)
     layers: dict[str, list[str]] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
 
     @property
     def file_name(self) -> str:
@@ -42,9 +48,9 @@ class _Commit:
 class ParquetTable:
     """A `KeyedTable` as it was when opened, plus the deliveries made through this object.
 
-    With ``max_layers`` 1, a merge rewrites the partitions it touches. A stream would rewrite a whole day
-    every few seconds that way, so it allows more: a delivery then stores only its own rows as a layer,
-    reads combine the layers, and a partition is rewritten once it has ``max_layers`` of them.
+    With ``max_layers`` 1, a merge rewrites the partitions it touches. With more, a delivery stores only its own
+    rows as a layer, and reads combine the layers. Once a partition has ``max_layers`` of similar size, those are
+    folded into one and larger ones are left alone, so a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -79,44 +85,54 @@ class ParquetTable:
         wanted = self.partitions if partitions is None else self.partitions & set(map(str, partitions))
         if not wanted:
             return self.spec.no_rows(self.spark)
-        rows = self._layers(wanted)
+        layers = self._layers_of(wanted)
+        rows = self._scan(layers)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if any(len(self._head.layers[partition]) > 1 for partition in wanted):
+            rows = rows.where(self._pushed_keys(matching, layers)).join(matching, matching.columns, "left_semi")
+        if len(layers) > len(wanted):
             rows = self.spec.rule.combine(rows)
         return rows.select(*self.spec.columns)
 
-    def merge(self, rows: DataFrame, delivery: Delivery, matching: DataFrame | None = None) -> None:
+    def merge(self, rows: DataFrame, delivery: Delivery) -> None:
         if self.holds(delivery):
             return
         rule = self.spec.rule
         rows = rule.settle(rows.select(*self.spec.columns))
         if self._max_layers == 1 and self.partitions:
             rows = checkpoint(rows)
-            rewritten = self.partitions & self.partitions_of(rows)
+            folded = self._layers_of(self.partitions & self.partitions_of(rows))
         else:
-            rewritten = {name for name, layers in self._head.layers.items() if len(layers) >= self._max_layers}
+            folded = [layer for layers in self._head.layers.values() for layer in self._due_for_folding(layers)]
 
         if isinstance(rule, InsertNew) and self.partitions:
-            rows = rows.join(self.read(self.partitions_of(rows), matching), rule.keys, "left_anti")
-        if rewritten:
+            rows = rows.join(self.read(self.partitions_of(rows), rows.select(*rule.keys)), rule.keys, "left_anti")
+        if folded:
             delivered = rows.withColumn(VERSION, F.lit(self._head.version + 1))
-            rows = rule.combine(self._layers(rewritten).unionByName(delivered))
-        self.replace(rows, delivery, rewritten)
+            rows = rule.combine(self._scan(folded).unionByName(delivered))
+        self._commit(rows, delivery, folded)
 
     def replace(self, rows: DataFrame | None, delivery: Delivery, partitions: Iterable[object] | None = None) -> None:
         """In one step, drop ``partitions`` (by default all) and store ``rows``, if any."""
-        if self.holds(delivery):
-            return
+        if not self.holds(delivery):
+            dropped = self.partitions if partitions is None else self.partitions & set(map(str, partitions))
+            self._commit(rows, delivery, self._layers_of(dropped))
+
+    def unused_folders(self) -> list[str]:
+        """The paths that the current version does not need. Those of earlier runs are the owner's to remove."""
+        folders = {f"data/{name}" for name in self._folder.entries("data")}
+        return [f"{self._folder.path}/{folder}" for folder in sorted(folders - self._head.folders)]
+
+    def _commit(self, rows: DataFrame | None, delivery: Delivery, dropped: Sequence[str]) -> None:
         version = self._head.version + 1
         folder = f"data/{version:012d}-{uuid.uuid4().hex[:8]}"
-        dropped = self.partitions if partitions is None else set(map(str, partitions))
-        layers = {name: list(layers) for name, layers in self._head.layers.items() if name not in dropped}
+        sizes = {layer: self._size(layer) for layer in self._layers_of(self.partitions) if layer not in dropped}
         if rows is not None:
-            for name in self._write(rows, folder, version):
-                layers.setdefault(unquote(name.removeprefix(f"{PARTITION}=")), []).append(f"{folder}/{name}")
+            sizes |= {layer: self._folder.size(layer) for layer in self._write(rows, folder, version)}
+        layers: dict[str, list[str]] = {}
+        for layer in sizes:
+            layers.setdefault(unquote(layer.rpartition(f"/{PARTITION}=")[2]), []).append(layer)
 
-        commit = _Commit(version, {**self._head.deliveries, delivery.source: delivery.number}, layers)
+        commit = _Commit(version, {**self._head.deliveries, delivery.source: delivery.number}, layers, sizes)
         self._folder.write_text(f"{folder}/commit.json", json.dumps(asdict(commit)))
         self._folder.create("commits")
         self._folder.publish(f"{folder}/commit.json", commit.file_name)
@@ -124,15 +140,38 @@ class ParquetTable:
         self._own_commits.append((commit, folder))
         self._discard_superseded()
 
-    def _layers(self, partitions: set[str]) -> DataFrame:
-        paths = [f"{self._folder.path}/{layer}" for name in sorted(partitions) for layer in self._head.layers[name]]
+    def _layers_of(self, partitions: set[str]) -> list[str]:
+        return [layer for name in sorted(partitions) for layer in self._head.layers[name]]
+
+    def _size(self, *layers: str) -> int:
+        return sum(self._head.sizes.get(layer) or self._folder.size(layer) for layer in layers)
+
+    def _due_for_folding(self, layers: list[str]) -> list[str]:
+        """The newest layers, back to the oldest that is no larger than all after it; none while they are few."""
+        while layers and self._size(layers[0]) > self._size(*layers[1:]):
+            layers = layers[1:]
+        return layers if len(layers) >= self._max_layers else []
+
+    def _pushed_keys(self, matching: DataFrame, layers: Sequence[str]) -> Column:
+        key = self.spec.sorted_by
+        if key not in matching.columns or self._size(*layers) < MIN_LOOKUP_BYTES:
+            return F.lit(True)
+        values = [value for (value,) in matching.select(key).distinct().take(MAX_PUSHED_KEYS + 1)]
+        return _equals_any(F.col(key), values) if len(values) <= MAX_PUSHED_KEYS else F.lit(True)
+
+    def _scan(self, layers: Sequence[str]) -> DataFrame:
+        paths = (f"{self._folder.path}/{layer}" for layer in layers)
         return self.spark.read.schema(f"{self.spec.schema}, {VERSION} bigint").parquet(*paths)
 
     def _write(self, rows: DataFrame, folder: str, version: int) -> list[str]:
         stamped = rows.selectExpr(*self.spec.columns, f"{version}L AS {VERSION}", f"{self._partition} AS {PARTITION}")
+        writer = stamped.write
+        if self.spec.sorted_by:
+            writer = stamped.sortWithinPartitions(PARTITION, self.spec.sorted_by).write
+            writer = writer.option("parquet.page.row.count.limit", LOOKUP_PAGE_ROWS)
         # There is no shuffle by partition, so one crowded day is written by as many tasks as hold its rows.
-        stamped.write.partitionBy(PARTITION).parquet(f"{self._folder.path}/{folder}")
-        return [name for name in self._folder.entries(folder) if name.startswith(f"{PARTITION}=")]
+        writer.partitionBy(PARTITION).parquet(f"{self._folder.path}/{folder}")
+        return [f"{folder}/{name}" for name in self._folder.entries(folder) if name.startswith(f"{PARTITION}=")]
 
     def _discard_superseded(self) -> None:
         """Free what this object wrote and no kept version uses. Files of earlier runs are left alone."""
@@ -147,6 +186,13 @@ class ParquetTable:
             self._own_old_folders.remove(unused)
 
 
+def _equals_any(column: Column, values: Sequence[object]) -> Column:
+    """A balanced tree of alternatives. Parquet's page index would reduce an IN list to its two extremes."""
+    if len(values) <= 1:
+        return column.isin(*values)
+    return _equals_any(column, values[::2]) | _equals_any(column, values[1::2])
+
+
 @dataclass(frozen=True)
 class ParquetStore:
     """A `TableStore` with one subfolder per table."""
@@ -167,16 +213,23 @@ class OutputFolder:
         self._folder = Folder(spark, f"{parent}/{layout.name}")
         self._layout = layout
 
+    def holds(self, delivery: Delivery) -> bool:
+        return self._folder.exists(delivery.label)
+
     def append(self, rows: DataFrame, delivery: Delivery) -> None:
-        name = f"{delivery.source}-{delivery.number:012d}"
-        if self._folder.exists(name):
+        if self.holds(delivery):
             return
         # Readers skip names that start with an underscore.
         draft = f"_draft-{uuid.uuid4().hex}"
         rows.select(*self._layout.columns).write.parquet(f"{self._folder.path}/{draft}")
-        self._folder.publish(draft, name)
+        self._folder.publish(draft, delivery.label)
 
     def read(self) -> DataFrame:
         if not self._folder.exists():
             return self._layout.no_rows(self.spark)
         return self.spark.read.schema(self._layout.schema).parquet(self._folder.path, recursiveFileLookup=True)
+
+    def stream(self) -> DataFrame:
+        """The deliveries so far and to come. A batch takes all that are there, so none is ever split."""
+        self._folder.create("")
+        return self.spark.readStream.schema(self._layout.schema).parquet(self._folder.path, recursiveFileLookup=True)

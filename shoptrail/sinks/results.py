@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.files import Folder
-from shoptrail.sinks.database import Database
+from shoptrail.sinks.database import Database, digest, stored_columns
 from shoptrail.sinks.layout import Layout
 
 
@@ -81,12 +81,14 @@ class DatabaseResults(ResultStore):
     def store_tasks(self, spec: ResultSpec, rows: DataFrame, task_ids: Sequence[str]) -> None:
         database, keys = self._database, [spec.task_column, *spec.keys]
         database.create(spec, keys)
-        columns = database.quoted(*spec.columns)
+        columns, task = database.quoted(*stored_columns(spec, keys)), database.quoted(f"{spec.task_column}_digest")
         with database.staged(spec, rows, keys) as staging, database.transaction() as transaction:
             for task_id in task_ids:
-                transaction.execute(f"DELETE FROM {spec.name} WHERE {database.quoted(spec.task_column)} = ?", task_id)
+                transaction.execute(f"DELETE FROM {spec.name} WHERE {task} = ?", digest(task_id))
             transaction.execute(f"INSERT INTO {spec.name} ({columns}) SELECT {columns} FROM {staging}")
 
     def read(self, spec: ResultSpec, task_id: str | None = None) -> DataFrame:
         rows = self._database.read(spec.name)
-        return rows if task_id is None else rows.where(F.col(spec.task_column) == task_id)
+        if task_id is not None:
+            rows = rows.where(F.col(f"{spec.task_column}_digest") == digest(task_id))
+        return rows.select(*spec.columns)

@@ -10,6 +10,10 @@ from shoptrail.files import Folder
 from shoptrail.schemas import INPUT_SCHEMAS
 from shoptrail.sources.tables import Tables
 
+# What one batch takes at most, so that a backlog is worked off in steps.
+BATCH_ROWS = 50_000_000
+BATCH_BYTES = 4 << 30
+
 # The order in which each log was received, as a number.
 RECEIVED = {
     "ad_click_log": "unix_micros(arrived_at)",
@@ -27,25 +31,34 @@ def broker_records(messages: DataFrame) -> DataFrame:
 
 
 def topic_stream(spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """The ad log from a Kafka topic; a job without a checkpoint starts at the newest offset.
+    """The ad log from a Kafka topic. Unless ``options`` say otherwise, a new job starts at the newest offset.
 
     This needs Spark's Kafka connector. The topic should stamp messages with the broker's own time.
     """
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": BATCH_ROWS,
+    }
     return broker_records(spark.readStream.format("kafka").options(**{**settings, **(options or {})}).load())
 
 
-def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input of `FolderTables` as a stream: its present rows, then those of every file that is added."""
+def table_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """An input of `FolderTables` as a stream: its present files, oldest first, then every file that is added."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of a single file but accepts a pattern that matches it.
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
 class Replay:
     """Feeds a stored log to a stream in slices of about equal size, in the order it was received.
 
-    Stored files need not be in that order, and the ban rule depends on it. A slice may span many files.
-    The slices are kept under ``folder``, so a replay that was interrupted goes on where it stopped.
+    Stored files need not be in that order, and the ban rule depends on it. There are at least ``slices``, and
+    more if each would exceed `BATCH_ROWS`. They are a copy of the log under ``folder``, so a replay that was
+    interrupted goes on where it stopped.
     """
 
     def __init__(self, tables: Tables, name: str, folder: str, slices: int) -> None:
@@ -69,6 +82,7 @@ class Replay:
 
 
 def _slice_number(log: DataFrame, position: str, slices: int) -> Column:
+    slices = max(slices, -(-log.count() // BATCH_ROWS))
     shares = [number / slices for number in range(1, slices)]
     cuts = log.agg(F.percentile_approx(F.expr(position), shares, 100 * slices)).first()[0] if shares else None
     return F.expr(" + ".join(f"if({position} > {cut}, 1, 0)" for cut in cuts or ()) or "0")

@@ -106,6 +106,11 @@ class CatalogTables(Tables):
         super().__init__(spark)
         self.database = database or spark.catalog.currentDatabase()
 
+    def create_database(self, location: str) -> None:
+        """Make the database, with its files under ``location``, unless it exists."""
+        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{escaped}'")
+
     def full_name(self, name: str) -> str:
         """The qualified name, which no temporary view can shadow."""
         return f"`{self.database}`.{name}"
@@ -123,13 +128,27 @@ class CatalogTables(Tables):
 class PreparedTables(Tables):
     """The inputs of ``source``, but with the actions from a typed table that is partitioned by date.
 
-    A job then opens only the folders of its own days, and neither validates nor parses them again.
+    A job then opens only the folders of its own days, and neither validates nor parses them again. The table is
+    the days that the latest load has recorded; the folder of any other day is ignored and may be removed.
     """
 
     def __init__(self, source: Tables, actions_path: str) -> None:
         super().__init__(source.spark)
         self.source = source
         self.actions_path = actions_path
+        self._loads = Folder(self.spark, f"{actions_path}/_loads")
+
+    def record_days(self, days: Sequence[str]) -> None:
+        """Declare that the table now consists of these days, written yyyy-MM-dd."""
+        self._loads.publish_text(f"load-{len(self._loads.entries()):08d}", "\n".join(sorted(days)))
+
+    @property
+    def days(self) -> list[str]:
+        """The days of the latest load."""
+        loads = [name for name in self._loads.entries() if name.startswith("load-")]
+        if not loads:
+            raise SchemaMismatch(f"{self.actions_path}: no load of typed actions has finished here")
+        return self._loads.read_text(loads[-1]).split()
 
     def exists(self, name: str) -> bool:
         return self.source.exists(name)
@@ -142,7 +161,8 @@ class PreparedTables(Tables):
 
     def actions(self, *days: DateRange) -> DataFrame:
         typed = self.spark.read.schema(TYPED_ACTIONS).parquet(self.actions_path)
-        return typed.where(_in_any(days)).select(*INPUT_SCHEMAS["user_visit_action"].names)
+        is_loaded = F.col("date").cast("string").isin(self.days)
+        return typed.where(is_loaded & _in_any(days)).select(*INPUT_SCHEMAS["user_visit_action"].names)
 
     def unusable_actions(self, *days: DateRange) -> DataFrame:
         """None: they were quarantined when the table was written."""

@@ -1,24 +1,23 @@
 """Jobs on the action stream. Actions may come in any order, and none is too late to count.
 
-Without a lateness bound a state store could never free anything, so the history is kept in tables.
+Without a lateness bound no history can be dropped. It is kept on disk, and a batch never rewrites it whole.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions import clock
 from shoptrail.operators import categories, pages, sessions
 from shoptrail.operators.actions import IS_ORDER, normalize_actions
 from shoptrail.operators.ad_log import valid_clicks
 from shoptrail.operators.attribution import ORDER_MATCH_SECONDS, match_orders
-from shoptrail.operators.skew import lookup_join
-from shoptrail.runtime import run_together
+from shoptrail.runtime import cached
 from shoptrail.sinks.merging import Delivery
-from shoptrail.sinks.parquet_tables import OutputFolder
 from shoptrail.streaming import action_tables
-from shoptrail.streaming.job import BatchwiseJob
+from shoptrail.streaming.job import BatchwiseJob, StreamJob, beside_state
 
 
 class LiveSessionSummaries(BatchwiseJob):
@@ -78,9 +77,11 @@ class LivePageConversion(BatchwiseJob):
     A batch changes the counts by the moves with it minus the moves without it. Both are taken over the
     stored views of the session hours it touches and, of those sessions' other hours, only the first and
     last view: what lies between them is the same on both sides. A crawler's history is thus not reread.
+    The state store knows each session's days, so of all stored days only the nearest on either side are opened.
     """
 
     inputs = ("user_visit_action",)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -89,23 +90,28 @@ class LivePageConversion(BatchwiseJob):
         self.moves = self.store.table(action_tables.DAILY_MOVES)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return normalize_actions(raw).select(
+        views = normalize_actions(raw).select(
             clock.day("action_time").alias("day"),
             clock.tick("action_time", clock.HOUR).alias("slice"),
             "session_id",
             *pages.VIEW_ORDER,
         )
+        return beside_state(views, views, ["session_id"], F.expr("collect_set(day) AS active_days"))
 
     def process(self, batch: DataFrame, delivery: Delivery) -> None:
-        touched = batch.select("session_id", "slice").distinct()
-        new = batch.selectExpr("*", "1L AS views")
-        nearby = self.views.read(self.views.partitions_of(batch), matching=touched)
-        ends = self.slice_ends.read(matching=batch.select("session_id").distinct())
+        if not batch.count():
+            return
+        new = batch.where("NOT is_state").selectExpr("* EXCEPT (is_state, active_days)", "1L AS views")
+        touched = new.select("session_id", "slice").distinct()
+        sessions_seen = batch.where("is_state").select("session_id", "active_days")
+        days = self.slice_ends.partitions_of(_with_nearest_days(new, sessions_seen))
+        ends = self.slice_ends.read(days, matching=sessions_seen.select("session_id"))
         distant = ends.join(touched, touched.columns, "left_anti").withColumn("views", F.lit(1))
 
         # Each write is computed from the tables that follow it, as they were before this batch.
-        self.moves.merge(_change_in_moves(nearby.drop("day").unionByName(distant), new.drop("day")), delivery)
-        self.slice_ends.merge(_slice_ends(nearby.unionByName(new)), delivery)
+        with cached(self.views.read(self.views.partitions_of(new), matching=touched)) as nearby:
+            self.moves.merge(_change_in_moves(nearby.unionByName(distant), new), delivery)
+            self.slice_ends.merge(_slice_ends(nearby.unionByName(new)), delivery)
         self.views.merge(new, delivery)
 
     def read(self, path: Sequence[int]) -> DataFrame:
@@ -113,6 +119,13 @@ class LivePageConversion(BatchwiseJob):
         return pages.path_conversion(self.moves.read(), path, by=["day"])
 
 
+def _with_nearest_days(new: DataFrame, sessions_seen: DataFrame) -> DataFrame:
+    """Each ``day`` of the new views, and their sessions' last active day before it and first one after it."""
+    before, after = "array_max(filter(active_days, d -> d < day))", "array_min(filter(active_days, d -> d > day))"
+    days = new.select("session_id", "day").distinct().join(sessions_seen, "session_id")
+    return days.selectExpr(f"explode(array({before}, day, {after})) AS day")
+
+
 def _change_in_moves(known: DataFrame, new: DataFrame) -> DataFrame:
     both_ways = known.selectExpr("*", "explode(array(-1, 1)) AS sign").unionByName(new.selectExpr("*", "1 AS sign"))
     views = both_ways.groupBy("sign", "session_id", *pages.VIEW_ORDER).agg(F.expr("sum(views) AS views"))
@@ -123,15 +136,15 @@ def _change_in_moves(known: DataFrame, new: DataFrame) -> DataFrame:
 
 def _slice_ends(views: DataFrame) -> DataFrame:
     view = "struct(action_time, page_id)"
-    ends = views.groupBy("session_id", "slice").agg(F.expr(f"array_distinct(array(min({view}), max({view}))) AS ends"))
-    return ends.selectExpr("session_id", "slice", "inline(ends)")
+    place = action_tables.SLICE_ENDS.rule.keys
+    ends = views.groupBy(*place).agg(F.expr(f"array_distinct(array(min({view}), max({view}))) AS ends"))
+    return ends.selectExpr(*place, "inline(ends)")
 
 
-class LiveOrderMatches(BatchwiseJob):
+class LiveOrderMatches(StreamJob):
     """Matches ad clicks with the orders that follow them, whichever of the two streams is behind.
 
-    Each batch pairs its new clicks with all orders, and its new orders with the earlier clicks, so every
-    match is written once. Only the stored days next to the batch's own are read.
+    It is a join of two streams in the state store. There is no watermark, so no match is lost for being late.
     """
 
     inputs = ("ad_click_log", "user_visit_action")
@@ -139,36 +152,16 @@ class LiveOrderMatches(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, within: int = ORDER_MATCH_SECONDS) -> None:
         super().__init__(spark, folder)
         self.within = within
-        self.clicks = self.store.table(action_tables.SEEN_CLICKS)
-        self.orders = self.store.table(action_tables.SEEN_ORDERS)
-        self.matches = OutputFolder(spark, folder, action_tables.ORDER_MATCHES)
+        self._path = f"{folder}/{action_tables.ORDER_MATCHES.name}"
 
-    def prepare(self, records: DataFrame, raw: DataFrame) -> DataFrame:
-        clicks = valid_clicks(records).select(clock.day("ts").alias("day"), "record_id", "userid", "adid", "ts")
+    def writer(self, records: DataFrame, raw: DataFrame) -> DataStreamWriter:
         orders = (
             normalize_actions(raw)
             .where(f"{IS_ORDER} AND user_id IS NOT NULL")
             .selectExpr("user_id AS userid", "session_id", "action_time AS order_time")
-            .withColumn("day", clock.day("order_time"))
-        )
-        return clicks.unionByName(orders, allowMissingColumns=True)
-
-    def process(self, batch: DataFrame, delivery: Delivery) -> None:
-        reach = self.within // clock.DAY + 1
-        shifted = batch.selectExpr("day", f"explode(sequence({-reach}, {reach})) AS shift")
-        in_reach = self.clicks.partitions_of(shifted.selectExpr("day + shift AS day"))
-        old_orders = self.orders.read(in_reach, matching=batch.select("userid").distinct())
-        clicks = batch.where("ts IS NOT NULL").select(*action_tables.SEEN_CLICKS.columns)
-        orders = batch.where("order_time IS NOT NULL").select(*action_tables.SEEN_ORDERS.columns).distinct()
-        new_orders = orders.join(old_orders, action_tables.SEEN_ORDERS.columns, "left_anti")
-        buyers = orders.select("userid").distinct()
-        old_clicks = lookup_join(self.clicks.read(in_reach), buyers, "userid", "record_id", "left_semi")
-
-        matches = match_orders(clicks, old_orders.unionByName(new_orders), self.within)
-        self.matches.append(matches.unionByName(match_orders(old_clicks, new_orders, self.within)), delivery)
-        run_together(
-            self.spark, lambda: self.clicks.merge(clicks, delivery), lambda: self.orders.merge(new_orders, delivery)
         )
+        matches = match_orders(valid_clicks(records), orders.dropDuplicates(), self.within)
+        return matches.writeStream.format("parquet").option("path", self._path)
 
     def read(self) -> DataFrame:
-        return self.matches.read()
+        return self.spark.read.schema(action_tables.ORDER_MATCHES.schema).parquet(self._path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shoptrail.operators.sessions import merge_summaries
 from shoptrail.sinks.layout import Layout
-from shoptrail.sinks.merging import AddCounts, Append, MergeRule, ReplaceGroups, TableSpec
+from shoptrail.sinks.merging import AddCounts, MergeRule, ReplaceGroups, TableSpec
 
 
 class MergeSessions(MergeRule):
@@ -42,11 +42,14 @@ PAGE_VIEWS = TableSpec(
     "day date, session_id string, slice bigint, action_time timestamp, page_id bigint, views bigint",
     AddCounts("day", "session_id", "slice", "action_time", "page_id"),
     partition="day",
+    sorted_by="session_id",
 )
 SLICE_ENDS = TableSpec(
     "slice_ends",
-    "session_id string, slice bigint, action_time timestamp, page_id bigint",
-    ReplaceGroups("session_id", "slice"),
+    "day date, session_id string, slice bigint, action_time timestamp, page_id bigint",
+    ReplaceGroups("day", "session_id", "slice"),
+    partition="day",
+    sorted_by="session_id",
 )
 DAILY_MOVES = TableSpec(
     "daily_moves",
@@ -54,18 +57,6 @@ DAILY_MOVES = TableSpec(
     AddCounts("day", "from_page", "to_page"),
     partition="trunc(day, 'week')",
 )
-SEEN_CLICKS = TableSpec(
-    "seen_clicks",
-    "day date, record_id bigint, userid bigint, adid bigint, ts timestamp",
-    Append("day", "record_id"),
-    partition="day",
-)
-SEEN_ORDERS = TableSpec(
-    "seen_orders",
-    "day date, userid bigint, session_id string, order_time timestamp",
-    Append("day", "userid", "session_id", "order_time"),
-    partition="day",
-)
 ORDER_MATCHES = Layout(
     "order_matches",
     "record_id bigint, session_id string, order_time timestamp, userid bigint, adid bigint, delay_ms bigint",

@@ -1,34 +1,30 @@
-"""Further jobs on the ad stream. None of them applies the blacklist."""
+"""Further jobs on the ad stream. Only `AcceptedTotals` stands behind the blacklist."""
 
 from abc import abstractmethod
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions import clock
-from shoptrail.operators import ad_totals
+from shoptrail.operators import ad_totals, bans
 from shoptrail.operators.ad_log import rejected_records, valid_clicks, with_time_keys
 from shoptrail.operators.timelines import with_trailing_sums
 from shoptrail.runtime import run_together
+from shoptrail.schemas import INPUT_SCHEMAS
 from shoptrail.sinks.layout import Layout
-from shoptrail.sinks.merging import AddCounts, Delivery, InsertNew, Overwrite, TableSpec
+from shoptrail.sinks.merging import AddCounts, Delivery, Overwrite, TableSpec
 from shoptrail.sinks.parquet_tables import OutputFolder
 from shoptrail.streaming import ad_tables
-from shoptrail.streaming.job import BatchwiseJob, StreamJob
+from shoptrail.streaming.job import BatchwiseJob, StreamJob, beside_state
 
 CLICK_ARCHIVE = Layout(
     "click_archive",
     f"record_id bigint, {ad_tables.CLICK_SCHEMA},"
     " date string, hour string, minute string, date_hour string, minute_key string",
 )
-UNIQUE_CLICKS = TableSpec(
-    "unique_clicks",
-    f"log_line string, {ad_tables.CLICK_SCHEMA}, date string",
-    InsertNew("date", "log_line"),
-    partition="date",
-)
+UNIQUE_CLICKS = Layout("unique_clicks", f"log_line string, {ad_tables.CLICK_SCHEMA}")
 ROLLING_HOUR = TableSpec(
     "ad_rolling_hour",
     "adid bigint, minute_start timestamp, minute_clicks bigint, hour_clicks bigint, day date",
@@ -39,6 +35,16 @@ OPEN_TOTALS = TableSpec("open_totals", ad_tables.AD_STAT.schema, AddCounts(*ad_t
 LATE_CLICKS = Layout("late_clicks", f"record_id bigint, arrived_at timestamp, {ad_tables.CLICK_SCHEMA}, date string")
 
 
+class Landing(StreamJob):
+    """Stores each raw record exactly once."""
+
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        return records.writeStream.format("parquet").option("path", f"{self.folder}/records")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(INPUT_SCHEMAS["ad_click_log"]).parquet(f"{self.folder}/records")
+
+
 class ClickArchive(StreamJob):
     """Archives typed clicks with their reporting keys, in a folder per event day."""
 
@@ -120,25 +126,71 @@ class RunningMinuteTrend(_RunningTotals):
         return with_time_keys(minutes, "window.start")
 
 
+class AcceptedTotals(BatchwiseJob):
+    """Counts the clicks that an `AdJob` has accepted in the state store, and publishes totals and their changes.
+
+    Start it on that job's ``accepted.stream()``. The totals are per event day, province, city and ad, and never
+    expire. Neither the stored totals nor the feed of changes is ever read back to compute them.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.totals = self.store.table(ad_tables.AD_STAT_TOTALS)
+        self.changes = OutputFolder(spark, folder, ad_tables.AD_STAT_CHANGES)
+
+    def prepare(self, accepted: DataFrame) -> DataFrame:
+        clicks = accepted.withColumn("date", clock.day_key("ts"))
+        clicks = clicks.select(*ad_totals.CITY_KEY, bans.arrival_slot().alias("slot_start"))
+        return beside_state(clicks, clicks, ad_totals.CITY_KEY, F.expr("count(*) AS clickCount"))
+
+    def process(self, batch: DataFrame, delivery: Delivery) -> None:
+        if not batch.count():
+            return
+        slots = batch.groupBy(*ad_totals.CITY_KEY, "slot_start").agg(
+            F.expr("count(slot_start) AS added"), F.expr("max(clickCount) AS total")
+        )
+        backwards = Window.partitionBy(*ad_totals.CITY_KEY).orderBy(F.desc_nulls_first("slot_start"))
+        through_slot = F.max("total").over(backwards) - F.sum("added").over(backwards) + F.col("added")
+        changes = slots.withColumn("clickCount", through_slot).where("added > 0")
+        run_together(
+            self.spark,
+            lambda: self.changes.append(changes, delivery),
+            lambda: self.totals.merge(batch.where("is_state").hint("rebalance", "date"), delivery),
+        )
+
+    def read_changes(self) -> DataFrame:
+        """A row per key and arrival slot. Where two batches shared a slot, their two entries are joined."""
+        return self.changes.read().groupBy(*ad_totals.CITY_KEY, "slot_start").agg(
+            F.expr("sum(added) AS added"), F.expr("max(clickCount) AS clickCount")
+        )
+
+
 class UniqueClicks(BatchwiseJob):
     """Stores each different line once, however far apart its copies arrive.
 
-    No watermark could free such state. But a line holds its own event time, so its copies share an event
-    day, and a batch is compared with the stored lines of its own days only.
+    The state store counts the copies of each line, and a line is new if all of them are in the batch at hand.
+    Unlike ``dropDuplicates``, this merges a flood of one line before the shuffle. No watermark could free the state.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.clicks = self.store.table(UNIQUE_CLICKS)
+        self.clicks = OutputFolder(spark, folder, UNIQUE_CLICKS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return valid_clicks(records.select("log_line"))
+        lines = valid_clicks(records).select("log_line")
+        return beside_state(lines, lines, ["log_line"], F.expr("count(*) AS copies"))
 
     def process(self, batch: DataFrame, delivery: Delivery) -> None:
-        self.clicks.merge(batch, delivery, matching=batch.select(*UNIQUE_CLICKS.rule.keys).distinct())
+        if batch.count():
+            lines = batch.groupBy("log_line").agg(F.expr("max(copies) = count_if(NOT is_state) AS is_new"))
+            self.clicks.append(valid_clicks(lines.where("is_new")), delivery)
 
     def read(self) -> DataFrame:
-        return self.clicks.read().drop("date")
+        return self.clicks.read()
 
 
 class RollingHour(BatchwiseJob):
@@ -177,8 +229,8 @@ class ClosingDayTotals(BatchwiseJob):
     """Keeps totals per day, place and ad that become final ``grace_days`` after their day has ended.
 
     Later clicks go to a side output, and a closed day's running totals are released. Days close by the
-    broker's clock, so records must come in arrival order. A watermark would follow event times instead, and
-    one click stamped in the future would close every day.
+    broker's clock. A watermark would follow event times instead, and one click stamped in the future would close
+    every day. A click that was on time but is delivered after its day was released reopens that day.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 1) -> None:
@@ -201,7 +253,8 @@ class ClosingDayTotals(BatchwiseJob):
         on_time = ad_totals.city_totals(batch.where("NOT late"))
 
         def publish() -> None:
-            self.open_totals.merge(on_time, delivery)
+            reopened = self.published.read(set(days) - self.open_totals.partitions)
+            self.open_totals.merge(on_time.unionByName(reopened), delivery)
             self.published.merge(self.open_totals.read(days, matching=on_time.drop("clickCount")), delivery)
 
         def set_late_aside() -> None:

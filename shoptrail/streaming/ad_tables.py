@@ -9,7 +9,7 @@ from shoptrail.sinks.merging import AddCounts, InsertNew, Overwrite, ReplaceGrou
 
 CLICK_SCHEMA = "ts timestamp, province string, city string, userid bigint, adid bigint"
 
-AD_BLACKLIST = TableSpec("ad_blacklist", "userid bigint, banned_at timestamp", InsertNew("userid"))
+AD_BLACKLIST = TableSpec("ad_blacklist", "userid bigint, banned_at timestamp", InsertNew("userid"), sorted_by="userid")
 AD_USER_CLICK_COUNT = TableSpec(
     "ad_user_click_count",
     "date string, userid bigint, adid bigint, clickCount bigint",
@@ -40,5 +40,11 @@ AD_LAST_HOUR = TableSpec("ad_last_hour_trend", AD_CLICK_TREND.schema, Overwrite(
 AD_STAT_TOTALS = replace(AD_STAT, rule=Overwrite(*CITY_KEY))
 AD_CLICK_TREND_TOTALS = replace(AD_CLICK_TREND, rule=Overwrite(*TREND_KEY))
 
-ACCEPTED_CLICKS = Layout("accepted_clicks", f"record_id bigint, {CLICK_SCHEMA}")
+ACCEPTED_CLICKS = Layout("accepted_clicks", f"record_id bigint, arrived_at timestamp, {CLICK_SCHEMA}")
+OUT_OF_ORDER_CLICKS = Layout("out_of_order_clicks", ACCEPTED_CLICKS.schema)
+OPENING_COUNTS = Layout("opening_counts", AD_USER_CLICK_COUNT.schema)
+AD_STAT_CHANGES = Layout(
+    "ad_stat_changes",
+    "date string, province string, city string, adid bigint, slot_start timestamp, added bigint, clickCount bigint",
+)
 REJECTED_RECORDS = Layout("rejected_records", "record_id bigint, arrived_at timestamp, log_line string, reason string")

@@ -37,10 +37,10 @@ class FailingTable:
     def __getattr__(self, name: str):
         return getattr(self._table, name)
 
-    def merge(self, rows: DataFrame, delivery: Delivery, matching: DataFrame | None = None) -> None:
+    def merge(self, rows: DataFrame, delivery: Delivery) -> None:
         if delivery.number == self._batch:
             raise PlannedOutage(f"batch {self._batch} was refused on purpose")
-        self._table.merge(rows, delivery, matching)
+        self._table.merge(rows, delivery)
 
 
 def rehearse_restart(
@@ -48,7 +48,8 @@ def rehearse_restart(
 ) -> AdJob:
     """Replay the ad log, let the ``failing`` table refuse the middle batch, and finish with a new job.
 
-    The new job knows nothing but what is in ``folder``. Its tables should equal those of a clean run.
+    The new job knows nothing but what is in ``folder``. Its tables should equal those of a clean run. A drill
+    that proves nothing, because the log has records but the failing write never came up, is an error.
     """
     store = OutageStore(ParquetStore(tables.spark, folder, STREAM_LAYERS), failing.name, slices // 2)
     try:
@@ -56,6 +57,9 @@ def rehearse_restart(
     except StreamingQueryException as failure:
         if PlannedOutage.__name__ not in str(failure):
             raise
+    else:
+        if not tables.read("ad_click_log").isEmpty():
+            raise RuntimeError(f"batch {slices // 2} never wrote to {failing.name}, so nothing was rehearsed")
     restarted = AdJob(tables.spark, folder)
     restarted.backfill(tables, slices)
     return restarted

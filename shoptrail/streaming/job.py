@@ -1,17 +1,57 @@
 """What all streaming jobs share: a checkpoint, a trigger, and a name for each batch."""
 
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.runtime import cached, run_together
 from shoptrail.sinks.merging import Delivery
 from shoptrail.sinks.parquet_tables import STREAM_LAYERS, ParquetStore
-from shoptrail.sources.streams import Replay
+from shoptrail.sources.streams import Replay, table_stream
 from shoptrail.sources.tables import Tables
 
+# Keyed state lives on the executors' disks and is saved as a log of changes, so a batch costs what its own keys cost.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+POLL_SECONDS = 0.1
+
+
+def beside_state(rows: DataFrame, tracked: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A stream for update mode whose batches hold the new ``rows``, and a row for each key of ``tracked`` in them.
+
+    The latter have ``is_state`` set, and carry ``aggregates`` over the whole stream so far, this batch included.
+    """
+    state = tracked.groupBy(*keys).agg(*aggregates).selectExpr("*", "true AS is_state")
+    return rows.selectExpr("*", "false AS is_state").unionByName(state, allowMissingColumns=True)
+
+
+def run_for(running: StreamingQuery, seconds: float) -> None:
+    """Stop a query after ``seconds`` and the batch then under way; with 0, once it has nothing left to read."""
+    try:
+        if not seconds:
+            running.processAllAvailable()
+        elif not running.awaitTermination(seconds):
+            finished = _last_batch(running)
+            while running.status["isTriggerActive"] and running.isActive and _last_batch(running) == finished:
+                time.sleep(POLL_SECONDS)
+    finally:
+        running.stop()
+    running.awaitTermination()
+
+
+def _last_batch(running: StreamingQuery) -> str | None:
+    progress = running.lastProgress
+    return progress.timestamp if progress else None
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its output in ``folder`` and resumes from there."""
@@ -32,10 +72,23 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process new input every ``interval``, such as "5 seconds". Without one, catch up and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self.writer(*streams).trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        writer = self.writer(*streams).trigger(**trigger)
+        # A query copies the session's settings as it starts. What the session has chosen itself stands.
+        unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                self.spark.conf.set(name, STATE_SETTINGS[name])
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        finally:
+            for name in unset:
+                self.spark.conf.unset(name)
+
+    def follow(self, input_dir: str, interval: str | None = None) -> StreamingQuery:
+        """`start` on the logs in a folder, file by file. Nothing is copied, and nothing is put in order."""
+        return self.start(*(table_stream(self.spark, input_dir, name) for name in self.inputs), interval=interval)
 
     def backfill(self, tables: Tables, slices: int) -> None:
-        """Run the job over stored logs, a slice per batch, resuming from the checkpoint for each."""
+        """Run the job over stored logs in arrival order, a slice per batch, resuming from the checkpoint for each."""
         staging = (partial(Replay, tables, name, self.folder, slices) for name in self.inputs)
         _, *replays = run_together(self.spark, partial(self.load_opening_state, tables), *staging)
         unfinished = replays

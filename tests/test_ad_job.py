@@ -4,21 +4,26 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shoptrail.queries.definitions import plain_sql
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.merging import Delivery
 from shoptrail.sources.tables import FolderTables
 from shoptrail.streaming import ad_tables
+from shoptrail.streaming.ad_feeds import AcceptedTotals
 from shoptrail.streaming.ad_job import ALL_REPORTS, AdJob
-from shoptrail.streaming.drill import OutageStore, PlannedOutage, rehearse_restart
-from tests.builders import MORNING, record, rows_of, table
+from shoptrail.streaming.drill import FailingTable, OutageStore, PlannedOutage, rehearse_restart
+from tests.builders import MORNING, add_file, record, rows_of, write_shop
 from tests.plain_sql import assert_same_table, run_statement
+from tests.task_counts import measured
 
 
-def feed(job, *batches, first=0):
-    for number, records in enumerate(batches, first):
-        job.process(job.prepare(table(job.spark, "ad_click_log", records)), Delivery("test", number))
+def feed(job, *batches):
+    """Let each batch arrive, and run the job from its checkpoint until it has caught up."""
+    for records in batches:
+        add_file(f"{job.folder}/input", "ad_click_log", records)
+        job.follow(f"{job.folder}/input").awaitTermination()
 
 
 def test_the_banning_slot_counts_in_full_even_when_batches_split_it(spark, tmp_path):
@@ -28,7 +33,7 @@ def test_the_banning_slot_counts_in_full_even_when_batches_split_it(spark, tmp_p
     feed(job, [record(0) for _ in range(100)] + innocent)
     assert rows_of(job.blacklist.read()) == []
 
-    feed(job, [record(5), record(6)], [record(7), record(8), record(9.999), record(10), record(11, ad=2)], first=1)
+    feed(job, [record(5), record(6)], [record(7), record(8), record(9.999), record(10), record(11, ad=2)])
     assert rows_of(job.blacklist.read()) == [(1, MORNING + timedelta(seconds=5))]
     assert rows_of(job.user_counts.read().where("userid = 1")) == [("20191210", 1, 1, 105)]
 
@@ -48,11 +53,13 @@ def test_a_batch_retried_after_failing_at_each_database_table_counts_once(spark,
     # Counted twice, the second batch would ban user 2, and user 1 a slot too early.
     second = [record(5), record(10), record(15), record(5, 2), record(5, 2), {**record(), "log_line": None}]
     feed(AdJob(spark, folder, database, threshold=2), [record(0)])
+    add_file(tmp_path / "input", "ad_click_log", second)
     for failing in (ad_tables.AD_BLACKLIST, ad_tables.AD_STAT, ad_tables.AD_PROVINCE_TOP3):
-        with pytest.raises(PlannedOutage):
-            feed(AdJob(spark, folder, OutageStore(database, failing.name, 1), threshold=2), second, first=1)
+        job = AdJob(spark, folder, OutageStore(database, failing.name, 1), threshold=2)
+        with pytest.raises(StreamingQueryException, match=PlannedOutage.__name__):
+            job.follow(f"{folder}/input").awaitTermination()
     job = AdJob(spark, folder, database, threshold=2)
-    feed(job, second, first=1)
+    job.follow(f"{folder}/input").awaitTermination()
 
     assert rows_of(job.blacklist.read()) == [(1, MORNING + timedelta(seconds=10))]
     assert rows_of(job.user_counts.read(), "userid", "clickCount") == [(1, 3), (2, 2)]
@@ -83,3 +90,50 @@ def test_a_restarted_stream_ends_with_the_tables_of_a_clean_run(spark, odd_dir,
     }
     for name, stored in tables.items():
         assert_same_table(stored.read(), run_statement(odd_dir, plain_sql()[name]))
+
+
+def test_a_drill_in_which_nothing_fails_is_an_error(spark, tmp_path):
+    tables = FolderTables(spark, write_shop(tmp_path / "shop", ad_click_log=[record()]))
+    with pytest.raises(RuntimeError, match="nothing was rehearsed"):
+        rehearse_restart(tables, str(tmp_path / "job"))
+
+
+def test_clicks_from_a_slot_that_has_passed_are_reported(spark, tmp_path):
+    straggler = record(9.999)
+    for batch in ([record(0), record(12)], [record(10), straggler, record(20)]):
+        job = AdJob(spark, str(tmp_path), reports=())
+        feed(job, batch)
+    assert rows_of(job.out_of_order.read(), "record_id") == [(straggler["record_id"],)]
+    assert rows_of(job.user_counts.read(), "clickCount") == [(5,)]
+
+
+def test_a_small_batch_reads_no_more_beside_a_hundred_times_the_counts_and_bans(spark, tmp_path):
+    rows_read = []
+    for stored in (3_000, 300_000):
+        job, users = AdJob(spark, str(tmp_path / str(stored))), spark.range(stored, numPartitions=1)
+        counts = users.selectExpr("'20191210' AS date", "id AS userid", "1L AS adid", "100L AS clickCount")
+        job.user_counts.merge(counts, Delivery("earlier"))
+        job.blacklist.merge(users.selectExpr("2 * id AS userid", "timestamp(NULL) AS banned_at"), Delivery("earlier"))
+        feed(job, [record(0, ad=2)])
+        with measured(spark) as work:
+            feed(job, [record(10, user) for user in range(51)])
+        rows_read.append(work.input_rows)
+        assert job.blacklist.read().where("banned_at IS NOT NULL").count() == 25
+    assert rows_read[1] < 3 * rows_read[0]
+
+
+def test_the_change_feed_survives_split_slots_and_a_failed_write(spark, tmp_path):
+    gate = AdJob(spark, str(tmp_path / "gate"), reports=[ad_tables.ACCEPTED_CLICKS], threshold=2)
+    feed(gate, [record(0), record(5)])
+    job = AcceptedTotals(spark, str(tmp_path / "totals"))
+    job.totals = FailingTable(job.totals, batch=1)
+    job.start(gate.accepted.stream()).awaitTermination()
+    feed(gate, [record(6), record(9.999), record(10), record(2 * 86400, 2, event=0)])
+    with pytest.raises(StreamingQueryException, match=PlannedOutage.__name__):
+        job.start(gate.accepted.stream()).awaitTermination()
+
+    job = AcceptedTotals(spark, str(tmp_path / "totals"))
+    job.start(gate.accepted.stream()).awaitTermination()
+    slots = [(0, 1, 1), (5, 3, 4), (2 * 86400, 1, 5)]
+    assert [row[4:] for row in rows_of(job.read_changes())] == [(MORNING + timedelta(0, s), *n) for s, *n in slots]
+    assert rows_of(job.totals.read()) == [("20191210", "p", "c", 1, 5)]

@@ -16,7 +16,7 @@ from shoptrail.sinks.database import Database
 from shoptrail.sinks.merging import Delivery
 from shoptrail.sinks.parquet_tables import ParquetTable
 from shoptrail.sinks.results import DatabaseResults, ParquetResults, ResultSpec
-from shoptrail.sources.tables import CatalogTables, FolderTables
+from shoptrail.sources.tables import CatalogTables, FolderTables, PreparedTables
 from tests.builders import action, frame, rows_of, typed_actions, write_shop
 
 SEARCHERS = replace(REQUEST, cohort=Cohort(20, 50, ("clerk",), ("Velmora",), "male", ("tea",), (7,)))
@@ -138,3 +138,21 @@ def test_refiling_rewrites_only_changed_days_and_only_once(spark, tmp_path):
     files = set(tmp_path.rglob("*"))
     warehouse.refile_late_actions(table, Delivery("refile", 2))
     assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_reload_of_the_typed_table_keeps_no_stale_day(spark, workspace, tmp_path):
+    assert warehouse.store_typed_actions(workspace, str(tmp_path / "typed")).days == ["2019-12-10", "2019-12-11"]
+    for name, rows in {"one row": [action("new")], "no rows": []}.items():
+        smaller = replace(workspace, tables=FolderTables(spark, write_shop(tmp_path / name, user_visit_action=rows)))
+        warehouse.store_typed_actions(smaller, str(tmp_path / "typed"))
+        reopened = PreparedTables(workspace.tables, str(tmp_path / "typed"))
+        assert rows_of(reopened.actions(), "session_id") == [("new",)] * len(rows)
+
+
+def test_a_reload_of_the_warehouse_strands_no_copy(spark, shop, tmp_path):
+    catalog, files = CatalogTables(spark, "located"), []
+    for _ in range(2):
+        catalog.create_database(str(tmp_path / "it's here"))
+        warehouse.load_warehouse(FolderTables(spark, shop), catalog)
+        files.append(len(list((tmp_path / "it's here").rglob("*.parquet"))))
+    assert files == [3, 3]

@@ -2,17 +2,17 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shoptrail.queries.defaults import REQUEST
 from shoptrail.queries.definitions import plain_sql
-from shoptrail.runtime import checkpoint
 from shoptrail.sinks.merging import Delivery
 from shoptrail.sources.streams import table_stream
-from shoptrail.sources.tables import FolderTables
 from shoptrail.streaming import action_feeds, ad_feeds
-from shoptrail.streaming.drill import FailingTable, PlannedOutage
-from tests.builders import arrow_table, record, rows_of, table
+from shoptrail.streaming.drill import PlannedOutage
+from tests.builders import action, add_file, arrow_table, record, rows_of, table, typed_actions
 from tests.plain_sql import assert_same_table, run_statement
+from tests.task_counts import measured
 
 HOUR = 3600
 
@@ -23,27 +23,37 @@ HOUR = 3600
         ("stream_session_summary", action_feeds.LiveSessionSummaries, "summaries"),
         ("stream_top_categories", action_feeds.LiveCategoryBoard, "board"),
         ("stream_page_conversion", action_feeds.LivePageConversion, "views"),
-        ("stream_ad_order_matches", action_feeds.LiveOrderMatches, "orders"),
+        ("stream_ad_order_matches", action_feeds.LiveOrderMatches, None),
         ("stream_ad_dedup", ad_feeds.UniqueClicks, "clicks"),
         ("stream_ad_rolling_hour", ad_feeds.RollingHour, "minutes"),
     ],
 )
 def test_scattered_batches_and_a_failed_write_change_nothing(spark, odd_dir, tmp_path, name, kind, last_table):
-    logs = [FolderTables(spark, odd_dir).read(log) for log in kind.inputs]
+    logs = {log: pq.read_table(f"{odd_dir}/{log}.parquet").to_pylist() for log in kind.inputs}
+    inputs, folder = str(tmp_path / "input"), tmp_path / "job"
 
-    def deliver(job, number):
+    def refuse(*_):
+        raise PlannedOutage
+
+    def fail_once():
+        job = kind(spark, str(folder))
+        if last_table:
+            getattr(job, last_table).merge = getattr(job, last_table).append = refuse
+        else:
+            # The file sink has no table to refuse, so some of its tasks fail in the middle of the batch.
+            connect, poison = job.writer, "if(record_id % 7 = 0, raise_error('PlannedOutage'), true)"
+            job.writer = lambda records, *others: connect(records.where(poison), *others)
+        with pytest.raises(StreamingQueryException, match=PlannedOutage.__name__):
+            job.follow(inputs).awaitTermination()
+
+    for number in range(4):
         # Every third row of the shuffled files: sessions, minutes and copies are all torn apart.
-        parts = (log.where(f"monotonically_increasing_id() % 3 = {number}") for log in logs)
-        job.process(job.prepare(*map(checkpoint, parts)), Delivery("test", number))
-
-    job = kind(spark, str(tmp_path))
-    setattr(job, last_table, FailingTable(getattr(job, last_table), batch=1))
-    deliver(job, 0)
-    with pytest.raises(PlannedOutage):
-        deliver(job, 1)
-    job = kind(spark, str(tmp_path))
-    for number in (1, 2, 2):
-        deliver(job, number)
+        for log, rows in logs.items() if number < 3 else ():
+            add_file(inputs, log, rows[number::3])
+        if number == 1:
+            fail_once()
+        job = kind(spark, str(folder))
+        job.follow(inputs).awaitTermination()
     stored = job.read(REQUEST.page_path) if kind is action_feeds.LivePageConversion else job.read()
     assert_same_table(stored, run_statement(odd_dir, plain_sql()[name]))
 
@@ -71,3 +81,39 @@ def test_running_totals_resume_and_a_watermark_drops_only_what_is_too_late(spark
         job = ad_feeds.RunningMinuteTrend(spark, str(tmp_path / "job"), lateness="60 minutes")
         job.start(table_stream(spark, str(tmp_path), "ad_click_log")).awaitTermination()
     assert rows_of(job.read(), "hour", "clickCount") == [("10", 1), ("15", 2)]
+
+
+def test_a_straggler_adds_to_a_day_that_was_released(spark, tmp_path):
+    job = ad_feeds.ClosingDayTotals(spark, str(tmp_path))
+    batches = [[record(0) for _ in range(50)], [record(38 * HOUR + 0.001)], [record(38 * HOUR - 0.001, event=0)]]
+    for number in (0, 1, 2, 2):
+        job.process(job.prepare(table(spark, "ad_click_log", batches[number])), Delivery("test", number))
+    assert rows_of(job.read(), "date", "clickCount") == [("20191210", 51), ("20191212", 1)]
+
+
+def test_fifty_tiny_batches_never_rewrite_the_sessions_loaded_before(spark, data_root, tmp_path):
+    job = action_feeds.LiveSessionSummaries(spark, str(tmp_path))
+    job.follow(f"{data_root}/sf0.1").awaitTermination()
+    loaded = set(job.summaries.read().inputFiles())
+    for number in range(50):
+        job.process(typed_actions(spark, [action(second=number)]), Delivery("test", number))
+    files = set(job.summaries.read().inputFiles())
+    assert loaded <= files and len(files - loaded) < 30
+    assert rows_of(job.read().where("session_id = 's'"), "visit_length", "step_length") == [(49, 50)]
+
+
+@pytest.mark.parametrize("kind", [action_feeds.LivePageConversion, action_feeds.LiveOrderMatches, ad_feeds.UniqueClicks])
+def test_a_tiny_batch_neither_reads_nor_rewrites_the_history(spark, data_root, tmp_path, kind):
+    inputs, job = tmp_path / "input", kind(spark, str(tmp_path / "job"))
+    tiny = {"user_visit_action": [action(order_product_ids="1")], "ad_click_log": [record()]}
+    for log in kind.inputs:
+        add_file(inputs, log, pq.read_table(f"{data_root}/sf0.01/{log}.parquet").to_pylist())
+    job.follow(str(inputs)).awaitTermination()
+    history = set((tmp_path / "job").rglob("*.parquet"))
+
+    for log in kind.inputs:
+        add_file(inputs, log, tiny[log])
+    with measured(spark) as work:
+        job.follow(str(inputs)).awaitTermination()
+    written = set((tmp_path / "job").rglob("*.parquet")) - history
+    assert work.input_rows < 4000 and sum(pq.read_metadata(file).num_rows for file in written) < 10

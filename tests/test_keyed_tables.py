@@ -3,13 +3,16 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shoptrail.files import Folder
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.layout import Layout
 from shoptrail.sinks.merging import AddCounts, Delivery, InsertNew, Overwrite, ReplaceGroups, TableSpec
 from shoptrail.sinks.parquet_tables import OutputFolder, ParquetStore, ParquetTable
+from shoptrail.streaming.ad_tables import AD_STAT
 from tests.builders import frame, rows_of
+from tests.task_counts import measured
 
 SCHEMA = "day string, id bigint, clicks bigint"
 COUNTS = TableSpec("counts", SCHEMA, AddCounts("day", "id"), partition="day")
@@ -123,3 +126,31 @@ def test_a_database_error_is_raised_and_undoes_the_transaction(spark):
         transaction.execute("DELETE FROM counts")
         transaction.execute("DELETE FROM no_such_table")
     assert rows_of(database.read("counts")) == sorted(FIRST)
+
+
+def test_long_text_keys_are_kept_whole_and_told_apart(spark, store):
+    provinces = ["省" * 1000 + "a", "省" * 1000 + "a "]
+    for number in (1, 2):
+        rows = frame(spark, AD_STAT.schema, [("20191210", province, "c", 1, number) for province in provinces])
+        store.table(AD_STAT).merge(rows, Delivery("x" * 500, number))
+    assert rows_of(store.table(AD_STAT).read(), "province", "clickCount") == [(province, 3) for province in provinces]
+    found = store.table(AD_STAT).read(["20191210"], matching=frame(spark, "province string", [provinces[:1]]))
+    assert rows_of(found, "province") == [(provinces[0],)]
+
+
+def test_only_matching_rows_leave_the_database_and_full_reads_are_split(spark):
+    table = Database.in_process(spark).table(COUNTS)
+    table.merge(spark.range(-2500, 2500).selectExpr("'d' AS day", "id", "id AS clicks"), Delivery("load"))
+    wanted = frame(spark, "day string, id bigint", [("d", -7), ("d", 7), ("d", 7), ("D", 8), ("d", 9000)])
+    with measured(spark) as work:
+        assert rows_of(table.read(matching=wanted)) == [("d", -7, -7), ("d", 7, 7)]
+    assert work.input_rows < 20
+    shares = rows_of(table.read().groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(share for (share,) in shares) == 5000 and max(shares) < (700,)
+
+
+def test_superseded_folders_of_an_earlier_run_are_listed_and_left(spark, tmp_path):
+    for number in (1, 2):
+        table = ParquetTable(spark, str(tmp_path), COUNTS)
+        table.replace(frame(spark, SCHEMA, FIRST), Delivery("load", number))
+    assert table.unused_folders() == [str(min((tmp_path / "data").iterdir()))]
