@@ -3,7 +3,7 @@ import os
 import pytest
 
 from shoptrail.runtime import build_session
-from tests.builders import write_shop
+from tests.builders import rows_of, write_shop
 from tests.odd_shop import odd_tables
 
 
@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -38,3 +40,13 @@ def odd_dir(tmp_path_factory, data_root):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Run a ready-made query on hand-made tables, and return its sorted rows."""
+
+    def run(query, *columns, **tables):
+        return rows_of(query(spark, write_shop(tmp_path / "shop", **tables)), *columns)
+
+    return run
