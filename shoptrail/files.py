@@ -17,6 +17,11 @@ class Folder:
     def _at(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder with its file system spelled out, for readers that do not know Spark's default one."""
+        return self._files.makeQualified(self._path_class(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 

@@ -21,8 +21,8 @@ def credit_searches(actions: DataFrame, lookback: int = SEARCH_LOOKBACK_SECONDS)
     Among searches of the same second, the smallest keyword gets the credit.
     """
     relevant = actions.where(f"{IS_SEARCH} OR click_product_id IS NOT NULL")
-    timed = relevant.selectExpr("session_id", "search_keyword", "click_product_id", "unix_seconds(action_time) AS second")
-    timed = write_and_reopen(timed, "searches-and-clicks")
+    needed = ("session_id", "search_keyword", "click_product_id", "unix_seconds(action_time) AS second")
+    timed = write_and_reopen(relevant.selectExpr(*needed), "searches-and-clicks")
     searches = timed.where(IS_SEARCH)
     marks = searches.groupBy("session_id", "second").agg(F.expr("min(search_keyword) AS mark"))
     clicks = (

@@ -69,7 +69,7 @@ def _improve(state: DataFrame, lists: DataFrame, error: float, goal: float) -> D
     effect, wanted = np.eye(STEPS_PER_RESTART + 1, STEPS_PER_RESTART), error * np.eye(STEPS_PER_RESTART + 1)[0]
     for size in range(1, STEPS_PER_RESTART + 1):
         state = checkpoint(pass_on(state, lists)).withColumn("extended", F.array_append("basis", F.col("received")))
-        products = state.selectExpr("received", "posexplode(extended)").groupBy("pos").agg(F.expr("sum(col * received)"))
+        products = state.selectExpr("*", "posexplode(extended)").groupBy("pos").agg(F.expr("sum(col * received)"))
         *along, square = (product for _, product in sorted(products.collect()))
         across = np.sqrt(max(square - np.dot(along, along), 0))
 

@@ -47,7 +47,7 @@ def frequent_category_sets(actions: DataFrame, min_baskets: int = 5, one_in: int
     needed = max(min_baskets, -(-total // one_in))
     # Half a basket below the bound, so that floating point cannot lose a set that just reaches it.
     support = min((needed - 0.5) / max(total, 1), 1.0)
-    tasks = int(actions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(actions.sparkSession)
     sets = FPGrowth(minSupport=support, numPartitions=tasks).fit(baskets.where(F.lit(total >= needed))).freqItemsets
     return sets.select(
         comma_joined("sort_array(items)").alias("categories"),

@@ -29,11 +29,11 @@ def hot_keys(sizes: DataFrame, key: str, size: str) -> DataFrame:
 def salt_rows(rows: DataFrame, hot: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Add a ``salt`` that divides the rows of each hot key by the hash of ``spread_by``; 0 for other keys.
 
-    Rows without a key match nothing, so they are spread as widely as can be.
+    Null can be a hot key too.
     """
-    marked = rows.join(F.broadcast(hot), key, "left")
-    salts = f"if({key} IS NULL, {MAX_SALTS}, salts)"
-    return marked.selectExpr("* EXCEPT (salts)", f"coalesce(pmod(hash({spread_by}), {salts}), 0) AS salt")
+    marks = F.broadcast(hot.withColumnRenamed(key, "hot_key"))
+    marked = rows.join(marks, F.expr(f"{key} <=> hot_key"), "left")
+    return marked.selectExpr("* EXCEPT (hot_key, salts)", f"coalesce(pmod(hash({spread_by}), salts), 0) AS salt")
 
 
 def copy_per_salt(lookup: DataFrame) -> DataFrame:

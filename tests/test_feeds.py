@@ -102,7 +102,9 @@ def test_fifty_tiny_batches_never_rewrite_the_sessions_loaded_before(spark, data
     assert rows_of(job.read().where("session_id = 's'"), "visit_length", "step_length") == [(49, 50)]
 
 
-@pytest.mark.parametrize("kind", [action_feeds.LivePageConversion, action_feeds.LiveOrderMatches, ad_feeds.UniqueClicks])
+@pytest.mark.parametrize(
+    "kind", [action_feeds.LivePageConversion, action_feeds.LiveOrderMatches, ad_feeds.UniqueClicks]
+)
 def test_a_tiny_batch_neither_reads_nor_rewrites_the_history(spark, data_root, tmp_path, kind):
     inputs, job = tmp_path / "input", kind(spark, str(tmp_path / "job"))
     tiny = {"user_visit_action": [action(order_product_ids="1")], "ad_click_log": [record()]}

@@ -95,7 +95,8 @@ def test_walks_stop_at_the_first_payment_and_hopeless_pages_get_exact_zeros(spar
 
 def test_many_pages_with_a_reloader_and_a_long_loop_are_solved(spark):
     rows = [action(str(page), step, seen) for page in range(10, 1011) for step, seen in enumerate((page, 1 + page % 2))]
-    rows += [action("reloader", second, 5) for second in range(5000)] + [action("reloader", 5000, 5, pay_product_ids="1")]
+    rows += [action("reloader", second, 5) for second in range(5000)]
+    rows += [action("reloader", 5000, 5, pay_product_ids="1")]
     rows += [action("loop", second, 6 + second % 2) for second in range(5000)]
     rows += [action("loop", 5000, 1, pay_product_ids="1")]
     found = dict(rows_of(graphs.payment_probability(typed_actions(spark, rows)), "page_id", "probability"))

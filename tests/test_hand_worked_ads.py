@@ -82,9 +82,11 @@ def test_an_order_matches_from_0_to_30_minutes_after_the_click(answer):
 
 def test_the_lookup_needs_the_whole_key_and_100_is_not_over(answer):
     wide = 2**59 + 1
-    stored = [prior(1, 1, 99), prior(wide, 1, 99), prior(2, 2, 500), prior(2, 1, 500, "20191209"), prior(3, 1, 2**63 - 1)]
+    stored = [prior(1, 1, 99), prior(wide, 1, 99), prior(2, 2, 500), prior(2, 1, 500, "20191209")]
+    stored += [prior(3, 1, 2**63 - 1)]
     log = [record(0, 1), *clicks(2, 0, wide), record(0, 2), record(0, 3)]
-    assert [row[1:] for row in answer(merges.database_count_lookup, ad_click_log=log, prior_user_click_count=stored)] == [
+    found = answer(merges.database_count_lookup, ad_click_log=log, prior_user_click_count=stored)
+    assert [row[1:] for row in found] == [
         (1, 1, True, 99, 1, False),
         (2, 1, False, 0, 1, False),
         (3, 1, True, 2**63 - 1, 1, True),

@@ -238,8 +238,8 @@ def test_a_click_older_than_a_week_moves_the_forecast(spark):
 def test_what_held_out_sessions_go_on_to_do_moves_no_prediction(spark, tmp_path, query, columns):
     def visit(user, start, last_page, product, pays):
         ending = {"click_product_id": product, "pay_product_ids": "1" if pays else None}
-        steps = [(1 + user % 2, {}), (3, {}), (last_page, ending)]
-        return [action(f"{user}-{start}", start + n, page, user_id=user, **rest) for n, (page, rest) in enumerate(steps)]
+        steps = enumerate([(1 + user % 2, {}), (3, {}), (last_page, ending)])
+        return [action(f"{user}-{start}", start + n, page, user_id=user, **rest) for n, (page, rest) in steps]
 
     training = [row for user in range(30) for row in visit(user, 0, 4, user % 5, user % 2)]
     results = []

@@ -74,10 +74,10 @@ def test_adaptive_execution_splits_the_sessions_of_a_hot_user(spark, capsys):
 @pytest.mark.parametrize(
     "operator",
     [
-        lambda actions: products.ordered_together(actions),
+        products.ordered_together,
         lambda actions: recommendations.recommend(actions, size=2),
-        lambda actions: anomalies.anomaly_scores(actions),
-        lambda actions: classifiers.session_openings(actions, table(actions.sparkSession, "user_info", [{"user_id": 1}])),
+        anomalies.anomaly_scores,
+        lambda rows: classifiers.session_openings(rows, table(rows.sparkSession, "user_info", [{"user_id": 1}])),
     ],
     ids=["baskets", "recommendations", "anomalies", "openings"],
 )
@@ -96,7 +96,7 @@ def test_no_task_takes_most_rows_when_half_share_a_page_product_or_guest(spark,
         "click_category_id": "1L",
         "order_product_ids": "if(id < 2, sequence(1L, 20L), array(1L, 100 + id % 9000, 10000 + id % 7000))",
     }
-    rows = typed_actions(plain, [action()]).withColumn("id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(39_999))))
+    rows = typed_actions(plain, [action()]).withColumn("id", F.expr("explode(sequence(0L, 39999L))"))
     actions = checkpoint(rows.withColumns({name: F.expr(value) for name, value in varied.items()}))
     with measured(plain) as work:
         operator(actions).write.format("noop").mode("append").save()
