@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.files import Folder
 from shoptrail.llm.columns import whole_text
 from shoptrail.llm.storage import create_file
 from shoptrail.llm.tasks import Batches, map_batches, text_slices
@@ -46,12 +47,12 @@ def write_archives(
     pages = pages.selectExpr("*", "struct(page_id, unhex(sha2(text, 256)) AS content) AS capture")
     revisits = _revisits(pages.where(F.octet_length("text") >= min_revisit_bytes))
     records = lookup_join(pages, revisits, "capture", "url", "left").drop("capture")
-    time = (captured_at or datetime.now(UTC)).astimezone(UTC)
+    uri, time = Folder(pages.sparkSession, folder).uri, (captured_at or datetime.now(UTC)).astimezone(UTC)
 
     def write(batches: Batches) -> Batches:
         rows = chain.from_iterable(batch.to_pylist() for batch in text_slices(batches))
         for first in rows:
-            yield _write_package(chain([first], rows), folder, time, package_bytes)
+            yield _write_package(chain([first], rows), uri, time, package_bytes)
 
     return write_and_reopen(map_batches(records, write, "path string, size long, records long"), "packages")
 

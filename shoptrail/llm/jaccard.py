@@ -32,8 +32,6 @@ SHINGLES_PER_SIDE = 500_000
 # A set weighs at least this many shingles, which bounds the number of short sets in a tile too.
 LEAST_LOAD = 256
 
-_PROFILE = pa.schema(dict.fromkeys(("id", "variant", "n_shingles", "key", "check", "shingle", "documents"), pa.int64()))
-
 
 def similar_documents(
     documents: DataFrame,
@@ -120,7 +118,7 @@ def _profile(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame, Freque
         parts = [pa.table(per_document), pa.table({"shingle": shingles, "documents": counts})]
         return pa.concat_tables(parts, promote_options="default").combine_chunks().to_batches()[0]
 
-    schema = ", ".join(f"{name} long" for name in _PROFILE.names)
+    schema = "id long, variant long, n_shingles long, key long, check long, shingle long, documents long"
     profile = write_and_reopen(map_texts(texts, measure, schema), "shingle-profile")
     members = write_and_reopen(
         profile.where("id IS NOT NULL")
@@ -160,11 +158,13 @@ def _cores(sets: DataFrame, closeness: Fraction) -> DataFrame:
     hot = hot_keys(families, "family", "members")
     leaders = lookup_join(sets, families.select("id"), "id", "family", "left_semi")
     leaders = leaders.selectExpr("family", "id AS root", "shingles AS root_shingles")
-    overlap = F.size(F.array_intersect("shingles", "root_shingles")).cast("long")
-    compared = salted_join(sets, leaders, "family", hot, "id").select(
-        "family", "id", "root", "copies", overlap.alias("overlap"), F.size("shingles"), F.size("root_shingles")
+    compared = salted_join(sets, leaders, "family", hot, "id").selectExpr(
+        "* EXCEPT (shingles, root_shingles)",
+        "bigint(size(array_intersect(shingles, root_shingles))) AS overlap",
+        "size(shingles) AS size",
+        "size(root_shingles) AS root_size",
     )
-    compared = write_and_reopen(compared.toDF(*compared.columns[:5], "size", "root_size"), "leader-overlaps")
+    compared = write_and_reopen(compared, "leader-overlaps")
 
     cores = compared.where(is_similar(F.col("overlap"), F.col("size"), F.col("root_size"), closeness))
     totals = cores.groupBy("family").agg(F.expr("sum(copies) AS total"))

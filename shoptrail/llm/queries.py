@@ -3,7 +3,8 @@
 Where an operator returns texts, spans or ids, its query reports their counts and digests.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def plain_sql(query: Callable[[SparkSession, str], DataFrame]) -> str:
+    """The DuckDB statement beside this module that computes a query's result by comparing all pairs."""
+    return Path(__file__).with_name(f"{query.__name__}.sql").read_text("utf-8")
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its sure secrets by kind, and all spans, with the linked parts of credentials."""
     found = credentials.find_secrets(read_table(spark, data_dir, "documents"))

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shoptrail.files import Folder
-from shoptrail.runtime import work_folder
+from shoptrail.runtime import shuffle_partitions, work_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,7 +33,7 @@ def _supply_library(spark: SparkSession) -> None:
             archive.writestr(module.relative_to(library.parent).as_posix(), module.read_bytes())
     folder = Folder(spark, work_folder(spark, "library"))
     folder.write_bytes("shoptrail-tasks.zip", packed.getvalue())
-    context.addPyFile(f"{folder.path}/shoptrail-tasks.zip")
+    context.addPyFile(f"{folder.uri}/shoptrail-tasks.zip")
     _supplied_applications.add(context.applicationId)
 
 
@@ -86,8 +86,7 @@ def map_groups(
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal out rows that stand for much work. Left to itself, Spark would merge their small partitions."""
     spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *keys)
 
 
 def run_bounds(*columns: np.ndarray) -> np.ndarray:

@@ -129,8 +129,8 @@ class Vocabulary:
         content, bounds = flat_bytes(words)
         is_ordinary = (self._opens_word[content] & (content <= LAST_PLAIN_BYTE)) | (content == ord("\n"))
         sizes, seconds = np.diff(bounds), content.take(bounds[:-1] + 1, mode="clip")
-        is_plain = (content[bounds[:-1]] == SPACE) & self._opens_word[seconds] & (1 < sizes) & (sizes <= PLAIN_WORD_BYTES)
-        is_plain &= np.diff(running_total(is_ordinary)[bounds]) == sizes - 1
+        is_plain = (content[bounds[:-1]] == SPACE) & (sizes > 1) & self._opens_word[seconds]
+        is_plain &= (sizes <= PLAIN_WORD_BYTES) & (np.diff(running_total(is_ordinary)[bounds]) == sizes - 1)
 
         # The plain words are encoded as one text. The bytes that the tokens stand for tell where each word ends.
         ids = self._merger.encode_to_numpy(content[np.repeat(is_plain, sizes)].tobytes().decode())

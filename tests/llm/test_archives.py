@@ -35,7 +35,8 @@ def pages(spark, rows):
 
 
 def record(number):
-    return format_record(number, f"http://example.test/{number}", b"page %d" % number, None, None, "2020-01-01T00:00:00Z")
+    url = f"http://example.test/{number}"
+    return format_record(number, url, b"page %d" % number, None, None, "2020-01-01T00:00:00Z")
 
 
 @pytest.mark.parametrize("rows", [PAGES, []])
@@ -64,9 +65,9 @@ def test_payloads_come_back_from_packages_that_other_tools_can_open(spark, tmp_p
 
 def test_foreign_layouts_are_read_in_place(spark, tmp_path):
     packed = [gzip.compress(record(number)) for number in range(4)]
-    offsets = [sum(map(len, packed[:number])) for number in range(4)]
+    offsets = [str(sum(map(len, packed[:number]))) for number in range(4)]
     entries = [
-        {"url": f"http://example.test/{n}", "filename": "a.warc.gz", "offset": str(offsets[n]), "length": len(packed[n])}
+        {"url": f"http://example.test/{n}", "filename": "a.warc.gz", "offset": offsets[n], "length": len(packed[n])}
         for n in (3, 0, 0, 2, 1)
     ]
     index = "!meta 0 {}\n" + "".join(f"test,example)/ 2020 {json.dumps(entry)}\n" for entry in entries)
@@ -95,7 +96,8 @@ def test_both_kinds_of_directory_locate_every_member(monkeypatch, zip64_limit):
             package.writestr(name, content)
     whole = packed.getvalue()
     assert (b"PK\x06\x06" in whole) == (zip64_limit == 50)
-    assert {name: whole[start : start + size] for name, _, start, size in read_members(pa.BufferReader(whole))} == contents
+    members = read_members(pa.BufferReader(whole))
+    assert {name: whole[start : start + size] for name, _, start, size in members} == contents
 
 
 @pytest.mark.parametrize("content", [b"", b"PK\x05\x06", b"not a package" * 9000])

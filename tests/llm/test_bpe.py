@@ -35,7 +35,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, vocabulary
 def test_every_token_and_early_character_is_encoded_alike_as_a_word(tokenizer, vocabulary):
     chance = random.Random(3)
     tokens = [spelling.decode(errors="ignore").strip() for spelling in vocabulary.spellings]
-    words = [*tokens, *(f"1{token}" for token in tokens), *("".join(chance.choices(tokens, k=3)) for _ in range(30_000))]
+    words = tokens + [f"1{token}" for token in tokens] + ["".join(chance.choices(tokens, k=3)) for _ in range(30_000)]
     words += [f"a{chr(point)}1{chr(point)}.{chr(point)}'s" for point in range(0x600)]
     texts = [" ".join(words[start : start + 500]) for start in range(0, len(words), 500)]
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [plain_ids(tokenizer, text) for text in texts]

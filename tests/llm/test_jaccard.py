@@ -35,7 +35,8 @@ def brute_force(rows, percent=75, width=5):
 def corpus():
     """Crowds of near copies around the threshold, a long chain, a shared passage, exact copies and odd texts."""
     chance = random.Random(1)
-    texts = [None, "", " \n\t", "One", "one ", "ONE two", "one\x0btwo", "É", "é", "a\u00a0b", "a b", "x " * 900, "x " * 5]
+    texts = [None, "", " \n\t", "One", "one ", "ONE two", "one\x0btwo", "É", "é", "a\u00a0b", "a b"]
+    texts += ["x " * 900, "x " * 5]
     for size, crowd in [(12, 10), (40, 30), (150, 120), (900, 25), (20_000, 2)]:
         base = prose(chance, size)
         texts += [edited(chance, base, chance.randint(0, 1 + size // 40)) for _ in range(crowd)]

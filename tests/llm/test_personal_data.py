@@ -45,9 +45,10 @@ def scan(spark, texts):
 
 def test_base_spans_follow_the_plain_rules(spark):
     chance = random.Random(1)
-    pieces = ["a@b.c", "@", "_", ".", ".", " ", "-", "+", "+1 (", ")", "1", "255", "256", "007", "😀", "é", "x", "\n"]
-    pieces += [CARD, "1.2.3.4", "99999999999", "٣"]
-    texts = ["".join(chance.choices(pieces, k=30)) for _ in range(1500)] + [None, "", "a@b.c_d@e.f", "0" * 30 + "1.2.3.4"]
+    pieces = ["a@b.c", "@", "_", ".", ".", " ", "-", "+", "+1 (", ")", "1", "255", "256", "007", "😀", "é"]
+    pieces += ["x", "\n", CARD, "1.2.3.4", "99999999999", "٣"]
+    texts = ["".join(chance.choices(pieces, k=30)) for _ in range(1500)]
+    texts += [None, "", "a@b.c_d@e.f", "0" * 30 + "1.2.3.4"]
     found = [[span[:3] for span in spans if span.kind in PLAIN_RULES] for spans in scan(spark, texts)]
     assert found == [base_spans(text) for text in texts]
     assert {span[0] for spans in found for span in spans} == PLAIN_RULES.keys()

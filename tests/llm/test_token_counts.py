@@ -41,7 +41,8 @@ def test_blocks_are_stitched_as_one_walk_would_count(spark, tmp_path, token_type
 def test_repeated_and_null_listings(spark, tmp_path):
     path = str(tmp_path / "ids.bin")
     np.array([1, 2, END], "<u2").tofile(path)
-    files = with_clashing_columns(frame(spark, "path string, size long", [(path, 6), (path, 6), (None, 6), ("x", None)]))
+    listings = [(path, 6), (path, 6), (None, 6), ("x", None)]
+    files = with_clashing_columns(frame(spark, "path string, size long", listings))
     assert rows_of(count_document_tokens(files, END)) == [(path, 0, 0, 2, True)]
     assert count_document_tokens(files.limit(0), END).isEmpty()
 
