@@ -2,14 +2,15 @@
 
 1. One pass fingerprints every set and counts repeated shingles. Equal sets are one set from then on.
 2. `prefix_lists` indexes prefixes, gathers related sets into families and skips the blocks that cannot match.
-3. The members of a family that lie close to its leader are its core. They take their links within the core from
-   the leader, by the triangle inequality, and are never compared with each other.
-4. All other members and the visitors search the family in tiles, by `set_relations`.
+3. Every member and visitor of a family is compared with its most typical set, the leader. The members close to it
+   are the core. Whoever is that close takes their links with the core from the leader, by the triangle inequality.
+4. What is left to compare meets in tiles, and is searched by `set_relations`.
 
 Whole sets are stored and shuffled only for documents that survive the second step.
 """
 
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -57,27 +58,17 @@ def similar_documents(
     members, contents, frequencies = _profile(texts, shingle_words)
 
     families = write_and_reopen(find_families(texts, frequencies, shingle_words, threshold), "families")
-    related = write_and_reopen(
-        contents.selectExpr("fingerprint.key AS set_key", "id", "copies").join(
-            families.selectExpr("set_key", "family.name AS family", f"greatest(size, {LEAST_LOAD}) AS load"), "set_key"
-        ),
-        "related-sets",
+    related = contents.selectExpr("fingerprint.key AS set_key", "id", "copies").join(
+        families.selectExpr("set_key", "family.name AS family", "typicality"), "set_key"
     )
+    related = write_and_reopen(related, "related-sets")
     sets = write_and_reopen(_whole_sets(texts, related, shingle_words), "shingle-sets")
-    core_tallies = _cores(sets, (1 + threshold) / 2 if count_links else threshold)
+    visits = related.join(find_visits(families, threshold), "set_key").selectExpr("id", "host AS family")
+    meetings = related.select("id", "family", "typicality").unionByName(visits, allowMissingColumns=True)
+    closeness = (1 + threshold) / 2 if count_links else threshold
+    core_tallies, routes = _meet_leaders(sets, write_and_reopen(meetings, "meetings"), closeness)
 
-    at_home = related.join(core_tallies, "id", "left").selectExpr(
-        "family AS bucket", "id", "root IS NULL AS probes", "true AS resides", "load"
-    )
-    visiting = related.join(find_visits(families, threshold), "set_key").selectExpr(
-        "host AS bucket", "id", "true AS probes", "false AS resides", "load"
-    )
-    tallies = compare_in_tiles(
-        write_and_reopen(at_home.unionByName(visiting), "routes"),
-        sets.drop("family"),
-        lambda rows, bounds: _search_tiles(rows, bounds, threshold),
-        shingles_per_side,
-    )
+    tallies = compare_in_tiles(routes, sets, partial(_search_tiles, threshold=threshold), shingles_per_side)
     classes = label_classes(members, contents, tallies.unionByName(core_tallies))
     return classes.selectExpr("id AS doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))
 
@@ -136,40 +127,55 @@ def _profile(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame, Freque
 
 
 def _whole_sets(texts: DataFrame, related: DataFrame, width: int) -> DataFrame:
-    """(id, copies, family, shingles) for the ``related`` sets, made again from their texts."""
+    """(id, copies, shingles) for the ``related`` sets, made again from their texts."""
 
     def shingle(rows: pa.RecordBatch) -> pa.RecordBatch:
         sets = pa.array(list(shingle_sets(rows["text"], width)), pa.list_(pa.int64()))
         return rows.drop_columns("text").append_column("shingles", sets)
 
     wanted = (
-        lookup_join(texts, related.select("id", "copies", "family"), "id", "variant")
-        .groupBy("id", "copies", "family")
+        lookup_join(texts, related.select("id", "copies"), "id", "variant")
+        .groupBy("id", "copies")
         .agg(F.expr("min_by(text, variant) AS text"))
     )
-    return map_texts(wanted, shingle, "id long, copies long, family long, shingles array<long>")
+    return map_texts(wanted, shingle, "id long, copies long, shingles array<long>")
 
 
-def _cores(sets: DataFrame, closeness: Fraction) -> DataFrame:
-    """Tallies for the sets at least this similar to their family's leader, who is its member with the smallest id."""
-    families = write_and_reopen(
-        sets.groupBy("family").agg(F.expr("min(id) AS id"), F.expr("count(*) AS members")), "leaders"
-    )
-    hot = hot_keys(families, "family", "members")
-    leaders = lookup_join(sets, families.select("id"), "id", "family", "left_semi")
-    leaders = leaders.selectExpr("family", "id AS root", "shingles AS root_shingles")
-    compared = salted_join(sets, leaders, "family", hot, "id").selectExpr(
-        "* EXCEPT (shingles, root_shingles)",
-        "bigint(size(array_intersect(shingles, root_shingles))) AS overlap",
+def _meet_leaders(sets: DataFrame, meetings: DataFrame, closeness: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The tallies that follow from ``closeness`` to a leader, and the routes for the comparisons that remain.
+
+    ``meetings`` holds (id, family, typicality) for every member of a family, and with a null for every visitor.
+    """
+    leader = F.expr("max_by(id, struct(typicality, id)) AS id")
+    families = write_and_reopen(meetings.groupBy("family").agg(leader, F.expr("count(*) AS present")), "leaders")
+    hot = hot_keys(families, "family", "present")
+    leaders = lookup_join(sets, families, "id", "copies").selectExpr("family", "id AS root", "shingles AS of_leader")
+    compared = salted_join(lookup_join(sets, meetings, "id", "copies"), leaders, "family", hot, "id").selectExpr(
+        "* EXCEPT (shingles, of_leader, typicality)",
+        "typicality IS NOT NULL AS at_home",
+        "bigint(size(array_intersect(shingles, of_leader))) AS overlap",
         "size(shingles) AS size",
-        "size(root_shingles) AS root_size",
+        "size(of_leader) AS leader_size",
     )
-    compared = write_and_reopen(compared, "leader-overlaps")
+    is_close = is_similar(F.col("overlap"), F.col("size"), F.col("leader_size"), closeness)
+    compared = write_and_reopen(compared, "leader-overlaps").withColumn("is_close", is_close)
 
-    cores = compared.where(is_similar(F.col("overlap"), F.col("size"), F.col("root_size"), closeness))
-    totals = cores.groupBy("family").agg(F.expr("sum(copies) AS total"))
-    tallies = salted_join(cores, totals, "family", hot, "id").selectExpr("id", "root", "total - copies AS links")
-    return write_and_reopen(tallies, "cores")
+    close = compared.where("is_close")
+    totals = close.groupBy("family").agg(F.expr("sum(copies) AS near"), F.expr("sum(if(at_home, copies, 0)) AS core"))
+    tallies = salted_join(close, totals, "family", hot, "id").selectExpr(
+        "id", "root", "if(at_home, near - copies, core) AS links"
+    )
+    # A family has two buckets, for its core and for its other members. The first takes the complement of its name.
+    load = f"greatest(size, {LEAST_LOAD}) AS load"
+    routes = compared.selectExpr(
+        """stack(2,
+            ~family, NOT is_close, at_home AND is_close,
+            family, NOT (at_home AND is_close), at_home AND NOT is_close
+        ) AS (bucket, probes, resides)""",
+        "id",
+        load,
+    )
+    return tallies, routes.where("probes OR resides")
 
 
 def _search_tiles(rows: pa.RecordBatch, bounds: np.ndarray, threshold: Fraction) -> Batches:

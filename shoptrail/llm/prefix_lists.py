@@ -29,9 +29,10 @@ SPLIT_LEVEL = 12
 
 
 def find_families(texts: DataFrame, frequencies: Frequencies, width: int, threshold: Fraction) -> DataFrame:
-    """(set_key, size, family, entries) for the sets of ``texts`` that may be similar to a different set.
+    """(set_key, size, entries, family, typicality) for the sets of ``texts`` that may be similar to another.
 
-    ``set_key`` is the first half of the set's fingerprint, and ``entries`` is the shared part of its prefix.
+    ``set_key`` is the first half of the set's fingerprint, and ``entries`` is the shared part of its prefix. The
+    more of that is shared, and the more widely, the more typical is the set: an original beats its edited copies.
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequencies)
     entries = map_texts(
@@ -48,6 +49,7 @@ def find_families(texts: DataFrame, frequencies: Frequencies, width: int, thresh
         .agg(F.expr("collect_set(struct(level, shingle, reach)) AS entries"))
         .where(F.size("entries") >= _hits_needed(threshold))
         .selectExpr("*", "array_min(transform(entries, e -> struct(-e.level AS rarity, e.shingle AS name))) AS family")
+        .selectExpr("*", "aggregate(entries, 0L, (total, e) -> total + 1 + e.level) / size AS typicality")
     )
 
 

@@ -94,7 +94,7 @@ def label_classes(members: DataFrame, contents: DataFrame, tallies: DataFrame) -
     those ids. Copies link with each other. A member without a fingerprint links with nothing.
     """
     tallies = write_and_reopen(tallies, "tallies")
-    roots = connected_components(tallies.selectExpr("id AS high", "root AS low"))
+    roots = connected_components(tallies.selectExpr("greatest(id, root) AS high", "least(id, root) AS low"))
     labels = (
         contents.join(roots.withColumnRenamed("high", "id"), "id", "left")
         .join(tallies.groupBy("id").agg(F.expr("sum(links) AS links")), "id", "left")

@@ -5,6 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shoptrail.llm.vocabulary import DEFAULT_FILE, Vocabulary
+from shoptrail.operators import skew
 
 
 @pytest.fixture(scope="session")
@@ -16,3 +17,10 @@ def tokenizer():
 @pytest.fixture(scope="session")
 def vocabulary():
     return Vocabulary.load()
+
+
+@pytest.fixture
+def salted_joins(monkeypatch):
+    """Take the paths that large tables take: nothing is broadcast, and small groups count as hot."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 8)

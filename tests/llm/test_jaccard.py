@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.llm import jaccard, prefix_lists, queries
 from shoptrail.llm.set_relations import BlockedIndex, similar_sets
@@ -53,13 +54,13 @@ def test_classes_and_link_counts_equal_brute_force(spark, corpus):
     assert rows_of(jaccard.similar_documents(documents(spark, corpus))) == brute_force(corpus)
 
 
-def test_split_lists_and_small_tiles_lose_no_link(spark, corpus, monkeypatch):
+def test_split_lists_and_small_tiles_lose_no_link(spark, corpus, monkeypatch, salted_joins):
     monkeypatch.setattr(prefix_lists, "SPLIT_LEVEL", 2)
     found = jaccard.similar_documents(documents(spark, corpus), 0.6, shingle_words=7, shingles_per_side=4000)
     assert rows_of(found) == brute_force(corpus, 60, 7)
 
 
-def test_one_row_of_each_group_stays(spark, corpus):
+def test_one_row_of_each_group_stays(spark, corpus, salted_joins):
     given = documents(spark, corpus + corpus[:50])
     kept = jaccard.drop_near_duplicates(given)
     leaders = [doc_id for doc_id, _, root, _ in brute_force(corpus) if doc_id == root]
@@ -67,6 +68,22 @@ def test_one_row_of_each_group_stays(spark, corpus):
     assert rows_of(kept, "doc_id", "text", "row") == [(n, dict(corpus)[n], "other") for n in [None, *leaders]]
 
 
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    chance, compare, pairs = random.Random(3), jaccard.compare_in_tiles, []
+    original = prose(chance, 200)
+    rows = enumerate([*(edited(chance, original, 3) for _ in range(5000)), original])
+
+    def counting(routes, *others):
+        sides = routes.groupBy("bucket").agg(F.expr("count_if(probes) * count_if(resides) AS pairs"))
+        pairs.extend(count for (count,) in rows_of(sides, "pairs"))
+        return compare(routes, *others)
+
+    monkeypatch.setattr(jaccard, "compare_in_tiles", counting)
+    classes = jaccard.similar_documents(documents(spark, rows), count_links=False)
+    assert rows_of(classes.groupBy("component_id").count()) == [(0, 5001)]
+    assert sum(pairs) < 10 * 5000
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, rows):
     assert rows_of(jaccard.similar_documents(documents(spark, rows))) == brute_force(rows)
