@@ -2,14 +2,18 @@
 
 Every stage takes (spark, docs, sf_dir), and all but the last return the columns that they were given. Each result
 is stored as Parquet in the shared folder before the next stage reads it, so a lost executor costs part of one stage.
+
+    spark-submit corpus_pipeline.py TABLES_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import jaccard, personal_data, quality
 from shoptrail.llm.queries import packing_report, read_table
-from shoptrail.runtime import write_and_reopen
+from shoptrail.runtime import build_session, write_and_reopen
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_and_reopen(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)

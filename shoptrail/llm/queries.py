@@ -44,7 +44,7 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score and verdict, from rules learned on the labels that are not held out."""
+    """Every document's quality score and predicted label, from rules learned on the labels that are not held out."""
     documents = read_table(spark, data_dir, "documents")
     model = quality.train_quality_model(documents, read_table(spark, data_dir, "labels"))
     predicted = (F.col("score") >= quality.MIN_SCORE).cast("int")

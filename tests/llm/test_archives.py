@@ -40,7 +40,7 @@ def record(number):
 
 
 @pytest.mark.parametrize("rows", [PAGES, []])
-def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, rows):
+def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, salted_joins, rows):
     pages(spark, [*rows, (None, "u", "")]).write.parquet(f"{tmp_path}/pages.parquet")
     expected = []
     for page_id, _, html in rows:

@@ -25,7 +25,7 @@ def brute_force(vectors):
     return [(n, int(linked[n].sum()), root, n == root) for n, root in roots.items()]
 
 
-def test_crowds_copies_and_chains_equal_brute_force_in_small_tiles(spark):
+def test_crowds_copies_and_chains_equal_brute_force_in_small_tiles(spark, salted_joins):
     chance = np.random.default_rng(1)
     chain = [chance.normal(size=(1, 48))]
     for _ in range(25):
