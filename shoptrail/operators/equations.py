@@ -8,7 +8,7 @@ in DataFrames, and only their inner products are fetched.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import copy_per_salt, hot_keys, salt_rows
@@ -68,21 +68,24 @@ def _improve(state: DataFrame, lists: DataFrame, error: float, goal: float) -> D
     state = state.withColumn("basis", F.array(F.col("residual") / error))
     effect, wanted = np.eye(STEPS_PER_RESTART + 1, STEPS_PER_RESTART), error * np.eye(STEPS_PER_RESTART + 1)[0]
     for size in range(1, STEPS_PER_RESTART + 1):
-        state = checkpoint(pass_on(state, lists)).withColumn("extended", F.array_append("basis", F.col("received")))
-        products = state.selectExpr("*", "posexplode(extended)").groupBy("pos").agg(F.expr("sum(col * received)"))
-        *along, square = (product for _, product in sorted(products.collect()))
+        # The inner products are gathered while the step is stored, which spares it a second pass.
+        products = Observation()
+        sums = "".join(f"sum(basis[{place}] * received), " for place in range(size))
+        measured = F.expr(f"array({sums}sum(received * received)) AS sums")
+        state = checkpoint(pass_on(state, lists).observe(products, measured))
+        *along, square = products.get["sums"]
         across = np.sqrt(max(square - np.dot(along, along), 0))
 
         effect[: size + 1, size - 1] -= [*along, across]
         mix = np.linalg.lstsq(effect[:, :size], wanted)[0]
         if np.linalg.norm(effect[:, :size] @ mix - wanted) <= goal or across <= GAIN_PER_RESTART * np.sqrt(square):
             break
-        new_direction = _weighted_sum("extended", np.append(np.negative(along), 1) / across)
+        new_direction = _weighted_sum("array_append(basis, received)", np.append(np.negative(along), 1) / across)
         state = state.withColumn("basis", F.array_append("basis", new_direction))
     return state.withColumn("value", F.col("value") + _weighted_sum("basis", mix))
 
 
 def _weighted_sum(numbers: str, weights: Sequence[float]) -> Column:
     listed = ", ".join(f"{float(weight)!r}D" for weight in weights)
-    terms = f"transform(array({listed}), (weight, place) -> weight * {numbers}[place])"
+    terms = f"zip_with(array({listed}), {numbers}, (weight, number) -> coalesce(weight, 0D) * number)"
     return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")

@@ -15,7 +15,7 @@ from shoptrail.runtime import checkpoint, write_and_reopen
 
 DAMPING = 0.85
 # Damping keeps a score's error within a few times the residual, so a looser one than usual will do.
-RANK_TOLERANCE = 1e-11
+RANK_TOLERANCE = 1e-10
 
 
 def product_click_rank(actions: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE) -> DataFrame:

@@ -88,13 +88,16 @@ class StreamJob(ABC):
         return self.start(*(table_stream(self.spark, input_dir, name) for name in self.inputs), interval=interval)
 
     def backfill(self, tables: Tables, slices: int) -> None:
-        """Run the job over stored logs in arrival order, a slice per batch, resuming from the checkpoint for each."""
+        """Run the job over stored logs in arrival order, a slice per batch. After a stop it goes on where it was."""
         staging = (partial(Replay, tables, name, self.folder, slices) for name in self.inputs)
         _, *replays = run_together(self.spark, partial(self.load_opening_state, tables), *staging)
-        unfinished = replays
-        while unfinished:
-            unfinished = [replay for replay in unfinished if replay.release_next()]
-            self.start(*(replay.stream for replay in replays)).awaitTermination()
+        running = self.start(*(replay.stream for replay in replays), interval="0 seconds")
+        try:
+            while replays:
+                replays = [replay for replay in replays if replay.release_next()]
+                running.processAllAvailable()
+        finally:
+            running.stop()
 
 
 class BatchwiseJob(StreamJob):

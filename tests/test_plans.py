@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from shoptrail.queries import areas, categories, pages, sessions, shoppers
+from shoptrail.queries import areas, categories, cohorts, pages, sessions, shoppers
+from shoptrail.sources.tables import FolderTables
 
 
 @pytest.fixture
@@ -40,3 +41,30 @@ def test_sessions_are_sorted_in_time_slices(plan_of, query):
     first_window = re.search(r"windowspecdefinition\((.*?) ASC", plan_of(query))[1]
     session, time_slice, _ = first_window.split(", ")
     assert session.startswith("session_id") and time_slice
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (sessions.session_report_job, 2),
+        (cohorts.cohort_actions, 2),
+        (shoppers.search_click_attribution, 1),
+        (shoppers.crawler_sessions, 1),
+    ],
+)
+def test_the_raw_log_is_scanned_at_most_twice(spark, odd_dir, monkeypatch, query, scans):
+    read, scanned = FolderTables.read, spark.sparkContext.accumulator(0)
+    size = read(FolderTables(spark, odd_dir), "user_visit_action").count()
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    def counting(tables, name):
+        rows = read(tables, name)
+        return rows.mapInArrow(count, rows.schema) if name == "user_visit_action" else rows
+
+    monkeypatch.setattr(FolderTables, "read", counting)
+    query(spark, odd_dir).write.format("noop").mode("append").save()
+    assert scanned.value == scans * size
