@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptrail.runtime import cached, run_together
+from shoptrail.runtime import cached, overridden, run_together
 from shoptrail.sinks.merging import Delivery
 from shoptrail.sinks.parquet_tables import STREAM_LAYERS, ParquetStore
 from shoptrail.sources.streams import Replay, table_stream
@@ -20,8 +20,10 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+ADAPTIVE = "spark.sql.adaptive.enabled"
 POLL_SECONDS = 0.1
 
 
@@ -73,15 +75,12 @@ class StreamJob(ABC):
         """Process new input every ``interval``, such as "5 seconds". Without one, catch up and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(*streams).trigger(**trigger)
+        # Every partition of the state is a store of its own, so one per core serves better than Spark's usual 200.
+        defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         # A query copies the session's settings as it starts. What the session has chosen itself stands.
-        unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                self.spark.conf.set(name, STATE_SETTINGS[name])
+        unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
+        with overridden(self.spark, unset):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
 
     def follow(self, input_dir: str, interval: str | None = None) -> StreamingQuery:
         """`start` on the logs in a folder, file by file. Nothing is copied, and nothing is put in order."""
@@ -127,5 +126,6 @@ class BatchwiseJob(StreamJob):
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         # The query id lives in the checkpoint. A new checkpoint's batch 0 is thus not mistaken for the old one.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
+        # Spark turns adaptive execution off for a stream with state. The work on its batches has none, and needs it.
+        with overridden(batch.sparkSession, {ADAPTIVE: self.spark.conf.get(ADAPTIVE)}), cached(batch):
             self.process(batch, Delivery(f"stream-{query_id}", batch_id))
