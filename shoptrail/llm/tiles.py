@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from shoptrail.llm.tasks import map_groups
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.skew import hot_keys, salted_join
-from shoptrail.runtime import write_and_reopen
+from shoptrail.runtime import shuffle_partitions, write_and_reopen
 
 TALLY_SCHEMA = "id long, root long, links long"
+# Smaller tiles repeat more rows, so a side shrinks to no less than this fraction of its full load.
+FINEST_SPLIT = 32
 
 
 class Tally:
@@ -56,20 +58,28 @@ def compare_in_tiles(
     """Bring every probing member of a bucket together with every residing one, in exactly one tile.
 
     ``routes`` is a stored table of (bucket, id, probes, resides, load). Each side of a tile holds a load of about
-    ``side_load`` at most. Only members of buckets that hold a pair fetch their row of ``contents``, by ``id``.
+    ``side_load`` at most, and less if a tile would otherwise exceed one task's fair share of all the work. Only
+    members of buckets that hold a pair fetch their row of ``contents``, by ``id``.
+
     ``compare`` gets batches of whole tiles as in `map_groups`, in which ``probes`` and ``resides`` refer to the
     tile and ``two_sided`` marks members that do both in the bucket. It returns tallies.
     """
-    grids = (
+    buckets = (
         routes.groupBy("bucket")
         .agg(
             F.expr("count(*) AS members"),
-            F.expr(f"int(ceil(sum(if(probes, load, 0)) / {side_load})) AS height"),
-            F.expr(f"int(ceil(sum(if(resides, load, 0)) / {side_load})) AS width"),
+            F.expr("sum(if(probes, load, 0)) AS probing"),
+            F.expr("sum(if(resides, load, 0)) AS residing"),
         )
-        .where("members > 1 AND height > 0 AND width > 0")
+        .where("members > 1 AND probing > 0 AND residing > 0")
+    )
+    buckets = write_and_reopen(buckets, "paired-buckets")
+    (total,) = buckets.selectExpr("coalesce(sum(probing + residing), 0)").first()
+    fair_side = total // (2 * shuffle_partitions(routes.sparkSession))
+    side = min(max(fair_side, side_load // FINEST_SPLIT, 1), side_load)
+    grids = buckets.selectExpr(
+        "bucket", "members", f"int(ceil(probing / {side})) AS height", f"int(ceil(residing / {side})) AS width"
     )
-    grids = write_and_reopen(grids, "grids")
     own_line = "if(probes, transform(sequence(0, width - 1), x -> struct(line AS y, x AS x)), array())"
     own_file = "if(resides, transform(sequence(0, height - 1), y -> struct(y AS y, file AS x)), array())"
     placed = (
