@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
 from shoptrail.llm.columns import id_and_text
-from shoptrail.llm.tasks import Batches, flat_lists, map_batches, map_groups, map_texts, run_bounds, spread
+from shoptrail.llm.tasks import Batches, flat_lists, map_batches, map_groups, map_texts, run_bounds
 from shoptrail.llm.vocabulary import Vocabulary
 
 LEAF_BYTES = 32_768
@@ -23,6 +23,8 @@ LEAF_BYTES = 32_768
 # at no more than four characters around a cut, so what lies beyond that many equal tokens cannot tell the difference.
 AGREEMENT = 16
 IDS_PER_SLICE = 1 << 20
+# The repeats of one long row are given out by several tasks, in lots of this many.
+REPEATS_PER_LOT = 256
 
 _LEAVES = pa.schema({"doc_id": pa.int64(), "tree": pa.string(), "leaf": pa.int32(), "text": pa.string()})
 
@@ -31,7 +33,8 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, leaf_bytes: i
     """(doc_id, ids) for every row: the ids that the tokenizer gives for the whole text in one call.
 
     A text of at most ``leaf_bytes`` is a tree of one leaf, and is encoded where it is read. Null and empty texts
-    have no ids. Repeated rows and rows with a null id each give a row; other columns are ignored.
+    have no ids. Repeated rows and rows with a null id each give a row; other columns are ignored. The repeats of a
+    long row are counted before the shuffle and encoded once.
     """
     if leaf_bytes < 8:
         raise ValueError("a leaf must have room for two characters of four bytes")
@@ -47,9 +50,15 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, leaf_bytes: i
     texts, is_leaf = id_and_text(documents), F.octet_length("text") <= leaf_bytes
     place, result = "doc_id long, tree string, leaf int", "doc_id long, ids array<int>"
     leaves = map_texts(texts.where(~is_leaf), lambda rows: _leaves(rows, leaf_bytes), f"{place}, text string")
-    encoded = map_texts(spread(leaves, "tree", "leaf"), encode, f"{place}, ids array<int>")
-    trees = map_groups(encoded, ["tree"], assemble, result, order=["leaf"])
-    return map_texts(texts.where(is_leaf), encode, result).unionByName(trees)
+    counted = leaves.groupBy(*leaves.columns).agg(F.expr("count(*) AS repeats"))
+    lots = (
+        map_texts(counted, encode, f"{place}, repeats long, ids array<int>")
+        .withColumn("lot", F.expr(f"explode(sequence(0L, repeats - 1, {REPEATS_PER_LOT}L))"))
+        .withColumn("repeats", F.expr(f"least(repeats - lot, {REPEATS_PER_LOT})"))
+    )
+    trees = map_groups(lots, ["tree", "lot"], assemble, f"{result}, repeats long", order=["leaf"])
+    long_rows = trees.selectExpr("*", "explode(sequence(1L, repeats))").select("doc_id", "ids")
+    return map_texts(texts.where(is_leaf), encode, result).unionByName(long_rows)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -128,9 +137,6 @@ def _leaves(rows: pa.RecordBatch, leaf_bytes: int) -> pa.RecordBatch:
 
 
 def _assemble_tree(leaves: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
-    """Repeated rows share a tree, which then holds each leaf once per repeat."""
-    repeats = int(run_bounds(leaves["leaf"].to_numpy())[1])
     ids, bounds = flat_lists(leaves["ids"])
-    whole = concatenate(np.split(ids, bounds[1:-1])[::repeats], vocabulary)
-    lists = pa.array([whole] * repeats, pa.list_(pa.int32()))
-    return pa.record_batch({"doc_id": leaves["doc_id"][:repeats], "ids": lists})
+    whole = pa.array([concatenate(np.split(ids, bounds[1:-1]), vocabulary)], pa.list_(pa.int32()))
+    return pa.record_batch({"doc_id": leaves["doc_id"][:1], "ids": whole, "repeats": leaves["repeats"][:1]})

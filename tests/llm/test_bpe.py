@@ -12,6 +12,7 @@ from shoptrail.llm import bpe, queries
 from shoptrail.llm.vocabulary import Vocabulary
 from tests.builders import frame, rows_of
 from tests.llm.samples import documents, prose
+from tests.task_counts import measured
 
 AWKWARD = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "'", "'s", "'re", "'ll", "a", "the", "0", "7"]
 AWKWARD += ["<|endoftext|>", "<|", "=", "-", "é", "😀", "語", "\x00", "ab", "!"]
@@ -59,6 +60,15 @@ def test_long_unbroken_and_odd_rows_are_encoded_exactly(spark, tokenizer, vocabu
     assert bpe.decode_documents(bpe.encode_documents(documents(spark, []), vocabulary), vocabulary).isEmpty()
 
 
+def test_the_repeats_of_a_long_row_are_counted_and_not_gathered(spark, tokenizer, vocabulary):
+    text, repeats = prose(random.Random(4), 100), 4 * bpe.REPEATS_PER_LOT + 1
+    rows = frame(spark, "doc_id long, text string", [(None, text)] * repeats).coalesce(2)
+    with measured(spark) as work:
+        found = rows_of(bpe.encode_documents(rows, vocabulary, leaf_bytes=200))
+    assert found == [(None, plain_ids(tokenizer, text))] * repeats
+    assert sum(map(sum, work.shuffled_rows)) < 100
+
+
 def test_any_ids_are_decoded_as_the_library_does(spark, tokenizer, vocabulary):
     chance = random.Random(2)
     lists = [[chance.randrange(chance.choice([256, 50_300])) for _ in range(30)] for _ in range(200)] + [[50256], []]
