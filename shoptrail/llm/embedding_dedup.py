@@ -2,7 +2,8 @@
 
 Equal vectors are merged first. Each remaining one resides in one bucket per table and probes a few. Only ids travel
 to the buckets, and vectors follow where a bucket holds a pair. A pair counts in the first table in which it meets,
-which a task can work out by itself, so links are counted exactly once without ever being listed.
+which a task can work out by itself, so links are counted exactly once without ever being listed. The links
+within a tight crowd of near copies follow from `vector_cores`, at a cost linear in the crowd.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from shoptrail.llm.columns import is_finite_vector
 from shoptrail.llm.cross_polytope import CrossPolytopeHash
 from shoptrail.llm.tasks import Batches, map_batches, padded_matrix
 from shoptrail.llm.tiles import Tally, compare_in_tiles, label_classes
+from shoptrail.llm.vector_cores import find_cores, route_around_cores
 from shoptrail.runtime import write_and_reopen
 
 MIN_COSINE = 0.95
@@ -64,13 +66,15 @@ def near_duplicate_vectors(
         lambda batches: _routes(batches, family, tables),
         "bucket long, id long, resides boolean",
     )
+    routes = write_and_reopen(routes, "buckets")
+    cores = find_cores(contents, routes, min_cosine)
     tallies = compare_in_tiles(
-        write_and_reopen(routes, "buckets").selectExpr("*", "true AS probes", "1 AS load"),
-        contents.select("id", "copies", "vector"),
+        route_around_cores(routes, cores).selectExpr("*", "1 AS load"),
+        contents.join(cores, "id", "left").selectExpr("id", "copies", "vector", "coalesce(root, id) AS core"),
         lambda rows, bounds: [_verify(rows, bounds, family, min_cosine)],
         vectors_per_side,
     )
-    return label_classes(members.select("id", "fingerprint"), contents, tallies).selectExpr(
+    return label_classes(members.select("id", "fingerprint"), contents, tallies.unionByName(cores)).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id = component_id AS kept"
     )
 
@@ -92,8 +96,8 @@ def _routes(batches: Batches, family: CrossPolytopeHash, tables: int) -> Batches
 
 
 def _verify(rows: pa.RecordBatch, bounds: np.ndarray, family: CrossPolytopeHash, min_cosine: float) -> pa.RecordBatch:
-    vectors, tables = _matrix(rows["vector"], family.width), family.table_of(rows["bucket"].to_numpy())
-    tally = Tally(rows)
+    vectors, buckets = _matrix(rows["vector"], family.width), rows["bucket"].to_numpy()
+    tally, tables = Tally(rows), family.table_of(np.maximum(buckets, ~buckets))
     for pairs in _close_pairs(rows, bounds, vectors, min_cosine):
         for table in range(tables.max() + 1):
             is_due = tables[pairs[0]] == table
@@ -108,14 +112,15 @@ def _verify(rows: pa.RecordBatch, bounds: np.ndarray, family: CrossPolytopeHash,
 def _close_pairs(
     rows: pa.RecordBatch, bounds: np.ndarray, vectors: np.ndarray, min_cosine: float
 ) -> Iterator[np.ndarray]:
-    """The verified pairs of all tiles, in lots of bounded size. The row with the smaller id is the one that probes."""
+    """The verified pairs of all tiles that share no core, in lots of bounded size. The smaller id probes."""
     probes, resides = (rows[side].to_numpy(zero_copy_only=False) for side in ("probes", "resides"))
-    lengths = np.linalg.norm(vectors, axis=1)
+    lengths, cores = np.linalg.norm(vectors, axis=1), rows["core"].to_numpy()
     lot, size = [], 0
     for first, last in pairwise(bounds):
         left, right = first + probes[first:last].nonzero()[0], first + resides[first:last].nonzero()[0]
         cosines = vectors[left] @ vectors[right].T / (lengths[left, None] * lengths[right])
-        found_left, found_right = ((cosines >= min_cosine) & (left[:, None] < right)).nonzero()
+        is_open = (left[:, None] < right) & (cores[left, None] != cores[right])
+        found_left, found_right = (is_open & (cosines >= min_cosine)).nonzero()
         if len(found_left):
             lot.append(np.stack([left[found_left], right[found_right]]))
             size += len(found_left)

@@ -57,7 +57,7 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Bring every probing member of a bucket together with every residing one, in exactly one tile.
 
-    ``routes`` is a stored table of (bucket, id, probes, resides, load). Each side of a tile holds a load of about
+    ``routes`` of (bucket, id, probes, resides, load) are read twice. Each side of a tile holds a load of about
     ``side_load`` at most, and less if a tile would otherwise exceed one task's fair share of all the work. Only
     members of buckets that hold a pair fetch their row of ``contents``, by ``id``.
 

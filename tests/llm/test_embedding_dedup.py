@@ -2,7 +2,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from shoptrail.llm import embedding_dedup
 from shoptrail.llm.cross_polytope import CrossPolytopeHash, hadamard
 from shoptrail.llm.embedding_dedup import near_duplicate_vectors
 from tests.builders import rows_of
@@ -37,6 +39,35 @@ def test_crowds_copies_and_chains_equal_brute_force_in_small_tiles(spark, salted
     assert rows_of(found) == brute_force(vectors)
 
 
+def test_cores_with_a_fringe_and_close_neighbours_equal_brute_force(spark, salted_joins):
+    chance = np.random.default_rng(4)
+    centre = np.append(chance.normal(size=47), 0)[None]
+    centres = [centre, turned(chance, centre, 0.96), turned(chance, centre, 0.8)]
+    edge = math.sqrt((1 + 0.95) / 2)
+    shells = [(0.999, 90), (edge + 1e-6, 10), (edge - 1e-6, 10), (0.97, 20), (0.951, 10)]
+    parts = [turned(chance, one.repeat(size, 0), cosine) for one in centres for cosine, size in shells]
+    vectors = chance.permutation(np.vstack([*parts, centre.repeat(5, 0), 1e30 * parts[0][:3], 1e-30 * parts[0][:3]]))
+    rows = [(n, np.trim_zeros(vector, "b").tolist()) for n, vector in enumerate(vectors)]
+    found = near_duplicate_vectors(embeddings(spark, rows), recall=1 - 1e-9, vectors_per_side=100)
+    assert rows_of(found) == brute_force(vectors)
+
+
+def test_a_tight_crowd_is_not_compared_pair_by_pair(spark, monkeypatch):
+    chance, compare, pairs = np.random.default_rng(5), embedding_dedup.compare_in_tiles, []
+    crowd = turned(chance, chance.normal(size=(1, 64)).repeat(6000, 0), 0.995)
+
+    def counting(routes, *others):
+        sides = routes.groupBy("bucket").agg(F.expr("count_if(probes) * count_if(resides) AS pairs"))
+        pairs.extend(count for (count,) in rows_of(sides, "pairs"))
+        return compare(routes, *others)
+
+    monkeypatch.setattr(embedding_dedup, "compare_in_tiles", counting)
+    rows = enumerate(np.vstack([crowd, chance.normal(size=(100, 64))]).tolist())
+    expected = [(n, 5999, 0, n == 0) for n in range(6000)] + [(n, 0, n, True) for n in range(6000, 6100)]
+    assert rows_of(near_duplicate_vectors(embeddings(spark, rows))) == expected
+    assert sum(pairs) < 100 * 6000
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     chance = np.random.default_rng(2)
     firsts = chance.normal(size=(1500, 64))
