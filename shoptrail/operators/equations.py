@@ -2,23 +2,27 @@
 
 The method is restarted GMRES (Saad and Schultz, 1986). Plain repetition of the equations needs as many steps as a
 walk lasts, which a reloading client makes thousands; GMRES removes such a slow part in a step or two. Vectors stay
-in DataFrames, and only their inner products are fetched.
+in DataFrames, and only their inner products are fetched. Edges and nodes are both partitioned once, so a step is
+one Spark job that shuffles nothing but the numbers sent and received.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import copy_per_salt, hot_keys, salt_rows
-from shoptrail.runtime import cached, checkpoint, shuffle_partitions
+from shoptrail.runtime import cached, checkpoint, overridden, shuffle_partitions
 
 TOLERANCE = 1e-13
 MAX_RESTARTS = 25
 STEPS_PER_RESTART = 40
 # Rounding keeps one run of steps from shrinking the residual by more than this.
 GAIN_PER_RESTART = 1e-7
+# Nodes and edges together.
+ROWS_PER_PARTITION = 500_000
 
 
 class NotConverged(ArithmeticError):
@@ -28,12 +32,15 @@ class NotConverged(ArithmeticError):
 def solve(nodes: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """(node, value) such that each value is its node's ``base`` plus ``share`` times the value of each source.
 
-    ``nodes`` holds (node, base), and ``edges`` is a stored table of (node, target, share) between them. The
+    ``nodes`` holds (node, base) and ``edges`` (node, target, share) between them; both should be stored. The
     residual ends within ``tolerance`` of the solution's length. A node that no base reaches gets exactly 0.
+
+    While this runs, the session plans with `fixed_partitions`.
     """
     hot = checkpoint(hot_keys(edges.groupBy("node").count(), "node", "count"))
     state = nodes.join(F.broadcast(hot), "node", "left").selectExpr("node", "salts", "base", "base AS value")
-    with cached(adjacency_lists(edges, hot)) as lists:
+    partitions = 1 + (nodes.count() + edges.count()) // ROWS_PER_PARTITION
+    with fixed_partitions(nodes.sparkSession, partitions), cached(adjacency_lists(edges, hot)) as lists:
         for _ in range(MAX_RESTARTS):
             state = checkpoint(pass_on(state.withColumn("basis", F.array("value")), lists))
             state = state.withColumn("residual", F.expr("base + received - value"))
@@ -44,6 +51,11 @@ def solve(nodes: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE) -> D
     raise NotConverged(f"the residual is still {error:.3g} after {MAX_RESTARTS * STEPS_PER_RESTART} steps")
 
 
+def fixed_partitions(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Plan without adaptive execution for a block. Only then does a checkpoint remember how it is partitioned."""
+    return overridden(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)})
+
+
 def adjacency_lists(edges: DataFrame, hot: DataFrame) -> DataFrame:
     """A node's edges as one list, or as several bounded ones for a hub, partitioned once for all the joins."""
     salted = salt_rows(edges, hot, "node", "target").repartition(shuffle_partitions(edges.sparkSession), "node", "salt")
