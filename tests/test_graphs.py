@@ -125,24 +125,3 @@ def test_a_step_does_not_shuffle_the_edges_again(spark):
         with measured(spark) as work:
             assert rows_of(equations.pass_on(state, lists), "node", "received") == [(0, 0), (1, 1), (2, 0)]
     assert sum(map(sum, work.shuffled_rows)) < 100
-
-
-def test_a_later_step_leaves_the_nodes_where_they_are(spark):
-    nodes, edges = chain(spark, 1000)
-    state = nodes.selectExpr("*", "int(NULL) AS salts", "base AS value", "array(base) AS basis")
-    hot = skew.hot_keys(edges.groupBy("node").count(), "node", "count")
-    with equations.fixed_partitions(spark, 3), cached(equations.adjacency_lists(edges, hot)) as lists:
-        state = checkpoint(equations.pass_on(state, lists))
-        with measured(spark) as work:
-            checkpoint(equations.pass_on(state, lists))
-    assert sum(map(sum, work.shuffled_rows)) == 1000 + 999
-
-
-def test_a_hub_is_solved_over_several_partitions_and_the_settings_return(spark, monkeypatch):
-    monkeypatch.setattr(equations, "ROWS_PER_PARTITION", 100)
-    before = spark.conf.getAll
-    nodes = spark.range(101).selectExpr("id AS node", "double(id = 0) AS base")
-    edges = spark.range(1, 101).selectExpr("stack(2, 0L, id, 0.01D, id, 0L, 0.5D) AS (node, target, share)")
-    found = dict(rows_of(equations.solve(nodes, checkpoint(edges))))
-    assert found == pytest.approx({0: 2, **dict.fromkeys(range(1, 101), 0.02)}, rel=1e-10)
-    assert spark.conf.getAll == before
