@@ -4,19 +4,24 @@ Everyone who clicked in a category belongs to its audience, and all users togeth
 to an audience is the share of members who clicked it. Its score for a user is the highest of its appeals to their
 audiences, each weighted by the user's interest in it.
 
-Within one audience all users rank the products alike. A user's best new ones therefore lie within its first
-places, as many as are wanted plus as many as they have clicked, and reading only those loses nothing.
+Within one audience all users rank the products alike, so only its first few that a user has not clicked can be among
+their best. These are taken from a short list of the audience's leaders. Whoever has clicked so many of the leaders
+that too few are left, as a crawler has, is scored against all of that audience's products, so nothing is lost.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import hot_keys, lookup_join, rank_all, salted_join, top_per_group
-from shoptrail.runtime import checkpoint, shuffle_partitions
+from shoptrail.operators.skew import hot_keys, lookup_join, salt_rows, salted_join, top_per_group
+from shoptrail.runtime import shuffle_partitions, small_tasks, task_count, write_and_reopen
 
 # An audience counts as if it had this many more members, which discounts the evidence of small ones.
 AUDIENCE_PRIOR = 10
-PLACES_PER_ROW = 10_000
+# The audience of all users. No typed action has this category.
+EVERYONE = -1
+# How many more leaders an audience lists than are wanted. It affects the cost only, never the result.
+SPARE_LEADERS = 250
+PAIRS_PER_TASK = 2_000_000
 
 
 def recommend(actions: DataFrame, size: int = 10) -> DataFrame:
@@ -25,47 +30,118 @@ def recommend(actions: DataFrame, size: int = 10) -> DataFrame:
     A user's interest in a category is the number of products they clicked under it, and in the audience of all
     users it is 1. Equal scores go to the smaller product id.
     """
+    spark, depth = actions.sparkSession, size + SPARE_LEADERS
     clicks = actions.where("user_id IS NOT NULL AND click_product_id IS NOT NULL").selectExpr(
-        "user_id", "click_product_id AS product_id", "string(click_category_id) AS audience"
+        "user_id", "click_product_id AS product_id", "click_category_id AS audience"
     )
-    clicks = checkpoint(clicks.distinct())
-    clicked = checkpoint(clicks.select("user_id", "product_id").distinct())
-    users = checkpoint(clicked.groupBy("user_id").agg(F.expr("count(*) AS products")))
-    members = checkpoint(
+    with small_tasks(spark):
+        clicks = write_and_reopen(clicks.distinct(), "clicks")
+        clicked = write_and_reopen(clicks.select("user_id", "product_id").distinct(), "clicked")
+        users = write_and_reopen(_interests(clicks, clicked), "interests")
+        totals = users.selectExpr("sum(size(interests))", "sum(size(interests) * products)").first()
+        memberships, votes = (total or 0 for total in totals)
+        fans = _fans(clicked, users, _tasks(spark, votes))
+        audiences = write_and_reopen(_audiences(fans, users, depth), "audiences")
+        users = write_and_reopen(_with_seen_leaders(users, clicked, audiences), "interests")
+        avid = _new_leaders(users.where(f"size(seen) > {SPARE_LEADERS}"), audiences, size)
+        wanting = avid.where(f"size(new) < {size} AND size(leaders) = {depth}")
+        wanting = write_and_reopen(wanting.select("user_id", "audience", "interest", "weight"), "wanting")
+
+    # Offers are spelled out only after the users have been dealt out, and cut to the best before the next shuffle.
+    dealt = users.repartition(_tasks(spark, memberships * size), "user_id")
+    near = (
+        _new_leaders(dealt, audiences, size)
+        .withColumn("product_id", F.explode_outer("new"))
+        .where("product_id IS NOT NULL")
+        .withColumn("fans", F.expr("element_at(leader_fans, int(array_position(leaders, product_id)))"))
+    )
+    far = _scores(lookup_join(fans, wanting, "audience", "product_id")).join(clicked, clicked.columns, "left_anti")
+    finalists = _best(_scores(near), size).union(_best(far, size))
+    return _best(finalists.groupBy("user_id", "product_id").agg(F.expr("max(score) AS score")), size)
+
+
+def _tasks(spark: SparkSession, pairs: int) -> int:
+    return max(shuffle_partitions(spark), task_count(spark, pairs, PAIRS_PER_TASK))
+
+
+def _interests(clicks: DataFrame, clicked: DataFrame) -> DataFrame:
+    """Per user: the number of ``products`` clicked, and their ``interests`` as a list of (audience, interest)."""
+    in_categories = (
         clicks.where("audience IS NOT NULL")
         .groupBy("user_id", "audience")
         .agg(F.expr("count(*) AS interest"))
-        .union(users.selectExpr("user_id", "'all'", "1L"))
-        .join(users, "user_id")
+        .groupBy("user_id")
+        .agg(F.expr("sort_array(collect_list(struct(audience, interest))) AS interests"))
     )
+    general = f"array(struct({EVERYONE}L AS audience, 1L AS interest))"
+    users = clicked.groupBy("user_id").agg(F.expr("count(*) AS products")).join(in_categories, "user_id", "left")
+    return users.withColumn("interests", F.expr(f"coalesce(concat({general}, interests), {general})"))
 
-    fans = (
-        salted_join(clicked, members, "user_id", hot_keys(users, "user_id", "products"), "product_id")
-        .groupBy("audience", "product_id")
+
+def _fans(clicked: DataFrame, users: DataFrame, tasks: int) -> DataFrame:
+    """(product_id, audience, fans): how many members clicked the product.
+
+    A click travels to its product with the user's audiences as one list, and the pairs are made and counted there.
+    Only the counts of hot products, whose clicks go to several tasks, have to meet again.
+    """
+    lists = users.selectExpr("user_id", "interests.audience AS audiences")
+    votes = salted_join(clicked, lists, "user_id", hot_keys(users, "user_id", "products"), "product_id")
+    hot = write_and_reopen(hot_keys(clicked.groupBy("product_id").count(), "product_id", "count"), "hot-products")
+    counts = (
+        salt_rows(votes, hot, "product_id", "user_id")
+        .repartition(tasks, "product_id", "salt")
+        .selectExpr("product_id", "salt", "explode(audiences) AS audience")
+        .groupBy("product_id", "salt", "audience")
         .agg(F.expr("count(*) AS fans"))
     )
-    places = rank_all(fans, ["audience", F.desc("fans"), "product_id"], "place")
-    audiences = checkpoint(
-        places.groupBy("audience")
-        .agg(F.expr("min(place) AS first"), F.expr("max(place) AS last"))
-        .join(members.groupBy("audience").agg(F.expr(f"count(*) + {AUDIENCE_PRIOR} AS weight")), "audience")
-    )
-    reach = lookup_join(members, audiences, "audience", "user_id").selectExpr(
-        "user_id", "interest", "weight", "first", f"least(last, first + products + {size - 1}) AS last"
+    counts = write_and_reopen(counts.drop("salt"), "fans")
+    split = counts.join(F.broadcast(hot), "product_id", "left_semi")
+    merged = write_and_reopen(split.groupBy("product_id", "audience").agg(F.expr("sum(fans) AS fans")), "fans")
+    return counts.join(F.broadcast(hot), "product_id", "left_anti").unionByName(merged)
+
+
+def _audiences(fans: DataFrame, users: DataFrame, depth: int) -> DataFrame:
+    """Per audience: its first ``depth`` products as ``leaders``, their ``leader_fans``, and its ``weight``."""
+    # A histogram tells how many fans a leader has at least, which keeps the long tail out of the sort.
+    floors = (
+        fans.groupBy("audience", "fans")
+        .agg(F.expr("count(*) AS tied"))
+        .selectExpr("*", "sum(tied) OVER (PARTITION BY audience ORDER BY fans DESC) - tied AS ahead")
+        .where(f"ahead < {depth}")
+        .groupBy("audience")
+        .agg(F.expr("min(fans) AS fewest"))
     )
-    offers = (
-        lookup_join(_each_place(reach), places.drop("audience"), "place", "user_id")
-        .groupBy("user_id", "product_id")
-        .agg(F.expr("max(interest * fans / weight) AS score"))
-        .join(clicked, ["user_id", "product_id"], "left_anti")
+    contenders = lookup_join(fans, write_and_reopen(floors, "floors"), "audience", "product_id").where("fans >= fewest")
+    members = users.selectExpr("explode(interests.audience) AS audience")
+    return (
+        top_per_group(contenders, ["audience"], [F.desc("fans"), "product_id"], depth)
+        .groupBy("audience")
+        .agg(F.expr("sort_array(collect_list(struct(rn, product_id, fans))) AS places"))
+        .join(members.groupBy("audience").agg(F.expr(f"count(*) + {AUDIENCE_PRIOR} AS weight")), "audience")
+        .selectExpr("audience", "weight", "places.product_id AS leaders", "places.fans AS leader_fans")
     )
-    best = top_per_group(offers, ["user_id"], [F.desc("score"), "product_id"], size)
-    return best.select("user_id", "rn", "product_id", "score")
 
 
-def _each_place(reach: DataFrame) -> DataFrame:
-    """A crawler has clicked most of the catalog, so its long runs of places are spelled out by many tasks."""
-    starts = reach.selectExpr("*", f"explode(sequence(first, last, {PLACES_PER_ROW})) AS start")
-    return starts.repartition(shuffle_partitions(reach.sparkSession), "user_id", "start").selectExpr(
-        "user_id", "interest", "weight", f"explode(sequence(start, least(last, start + {PLACES_PER_ROW - 1}))) AS place"
-    )
+def _with_seen_leaders(users: DataFrame, clicked: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Add ``seen``: those of a user's products that are a leader of any audience."""
+    leaders = write_and_reopen(audiences.selectExpr("explode(leaders) AS product_id").distinct(), "leaders")
+    seen = lookup_join(clicked, leaders, "product_id", "user_id", "left_semi")
+    lists = seen.groupBy("user_id").agg(F.expr("collect_list(product_id) AS seen"))
+    return users.join(lists, "user_id", "left").withColumn("seen", F.expr("coalesce(seen, array())"))
+
+
+def _new_leaders(users: DataFrame, audiences: DataFrame, size: int) -> DataFrame:
+    """A row per user and audience of theirs, with its first ``size`` leaders that are ``new`` to them."""
+    members = users.selectExpr("user_id", "seen", "inline(interests)")
+    listed = lookup_join(members, audiences, "audience", "user_id", entries=size + SPARE_LEADERS)
+    unseen = f"array_except(slice(leaders, 1, size(seen) + {size}), seen)"
+    return listed.withColumn("new", F.expr(f"slice({unseen}, 1, {size})"))
+
+
+def _scores(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("user_id", "product_id").agg(F.expr("max(interest * fans / weight) AS score"))
+
+
+def _best(scores: DataFrame, size: int) -> DataFrame:
+    best = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], size)
+    return best.select("user_id", "rn", "product_id", "score")

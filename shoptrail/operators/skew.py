@@ -53,12 +53,15 @@ def salted_join(
     return salt_rows(rows, hot, key, spread_by).join(copies, [key, "salt"], how).drop("salt")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", entries: int = 1
+) -> DataFrame:
     """Join a narrow ``lookup`` that grows with the data: by broadcast if a count shows it small, else salted.
 
-    The count runs at once, so ``lookup`` should be stored or checkpointed.
+    The count runs at once, so ``lookup`` should be stored or checkpointed. A row that holds a list counts as
+    many times as it may have ``entries``.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if lookup.count() * entries <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, hot_keys(rows.groupBy(key).count(), key, "count"), spread_by, how)
 

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.models import anomalies, classifiers, clusters, forecast, next_page, recommendations
+from shoptrail.operators import skew
 from shoptrail.operators.ad_log import valid_clicks
 from shoptrail.queries import learning
 from shoptrail.queries.definitions import all_queries, plain_sql
 from shoptrail.sources.tables import FolderTables
 from tests.builders import action, frame, record, rows_of, table, typed_actions, write_shop
 from tests.plain_sql import fetch
+from tests.task_counts import measured
 
 DAY = 86400
 CASES = """SELECT start_time >= DATE '2019-12-25' AS held_out, lag(page_id) OVER in_order AS previous_page, page_id,
@@ -212,6 +214,20 @@ def test_recommendations_equal_scoring_every_product(spark):
     assert rows_of(recommendations.recommend(typed_actions(spark, rows))) == expected
 
 
+def test_recommendations_shuffle_no_row_per_audience_and_product_and_need_no_spare_leaders(spark, monkeypatch):
+    random = Random(6)
+    clicks = [(user, product) for user in range(30) for product in random.sample(range(600), 200)]
+    rows = [action(user_id=user, click_product_id=n, click_category_id=n % 150) for user, n in clicks]
+    with measured(spark) as work:
+        found = rows_of(recommendations.recommend(typed_actions(spark, rows)))
+    assert len(found) == 300
+    assert sum(map(sum, work.shuffled_rows)) < 40 * len(clicks)
+
+    monkeypatch.setattr(recommendations, "SPARE_LEADERS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
+    assert rows_of(recommendations.recommend(typed_actions(spark, rows))) == found
+
+
 def test_a_long_route_is_described_whole(spark):
     rows = [action(str(session), page, page) for session in range(5) for page in range(1, 121)]
     described = clusters.journey_clusters(typed_actions(spark, rows), clusters=2).select("typical_journey").distinct()
