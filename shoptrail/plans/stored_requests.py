@@ -9,7 +9,7 @@ from shoptrail.operators import many_requests
 from shoptrail.plans import result_tables
 from shoptrail.plans.workspace import Workspace
 from shoptrail.request import ReportRequest, check_requests
-from shoptrail.runtime import run_together
+from shoptrail.runtime import run_together, tasks_sized_for
 from shoptrail.sinks.results import ResultSpec
 
 # Requests become expressions of one plan, so they are taken in groups that keep the plan small.
@@ -28,7 +28,9 @@ def _answer_all(
         for group in batched(checked.where(f"status = 'ok' AND {applies}").toLocalIterator(), REQUESTS_PER_PASS):
             requests = {row.taskid: ReportRequest.from_row(row) for row in group}
             actions = tables.actions(*(request.days for request in requests.values()))
-            workspace.results.store_tasks(spec, answer(actions, *map(tables.read, lookups), requests), list(requests))
+            with tasks_sized_for(actions):
+                answers = answer(actions, *map(tables.read, lookups), requests)
+                workspace.results.store_tasks(spec, answers, list(requests))
 
     def report_invalid() -> None:
         workspace.quarantine.store(result_tables.REJECTED_TASKS, checked.where("status != 'ok'"), spec.name)

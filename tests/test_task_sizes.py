@@ -40,6 +40,7 @@ def coarse(spark, monkeypatch):
     "name",
     [
         "stream_page_conversion",
+        "page_conversion_per_task",
     ],
 )
 def test_no_task_gathers_the_log_from_a_shuffle(coarse, long_log, name):
