@@ -7,9 +7,13 @@ from dataclasses import dataclass, field
 
 @dataclass
 class Work:
-    """The rows read from files and caches in all, and per stage the rows that each task read from a shuffle."""
+    """The rows read from files and caches in all, and per stage the rows that each task read from a shuffle.
+
+    ``held_rows`` is the most that any task read from files and caches while it sorted or grouped in memory.
+    """
 
     input_rows: int = 0
+    held_rows: int = 0
     shuffled_rows: list[list[int]] = field(default_factory=list)
 
 
@@ -26,3 +30,5 @@ def measured(spark) -> Iterator[Work]:
         metrics = [found.get() for n in range(tasks.size()) if (found := tasks.apply(n).taskMetrics()).isDefined()]
         work.input_rows += sum(task.inputMetrics().recordsRead() for task in metrics)
         work.shuffled_rows.append([task.shuffleReadMetrics().recordsRead() for task in metrics])
+        held = (task.inputMetrics().recordsRead() for task in metrics if task.peakExecutionMemory())
+        work.held_rows = max([work.held_rows, *held])

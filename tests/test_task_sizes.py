@@ -41,6 +41,7 @@ def coarse(spark, monkeypatch):
     [
         "stream_page_conversion",
         "page_conversion_per_task",
+        "action_dedup",
     ],
 )
 def test_no_task_gathers_the_log_from_a_shuffle(coarse, long_log, name):
@@ -61,6 +62,19 @@ def test_a_backlog_with_a_crowded_hour_corrects_the_stored_moves(spark, tmp_path
     assert found == [("1_2", 1), ("1_3", 39), ("2_2", 99), ("2_3", 1), ("3_1", 0)]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "action_dedup",
+    ],
+)
+def test_no_task_holds_the_log_as_it_reads_it(coarse, long_log, name):
+    with measured(coarse) as work:
+        result = runtime.checkpoint(all_queries()[name](coarse, long_log))
+    assert 0 < work.held_rows < ACTIONS / 2
+    assert_same_table(result, run_statement(long_log, plain_sql()[name]))
+
+
 def test_task_sizes_are_only_lowered_and_are_restored_after_a_failure(spark):
     session, (splits, shuffled) = spark.newSession(), runtime.TASK_BYTES
     session.conf.set(splits, "1MB")
