@@ -42,6 +42,7 @@ def coarse(spark, monkeypatch):
         "stream_page_conversion",
         "page_conversion_per_task",
         "action_dedup",
+        "action_quality_audit",
     ],
 )
 def test_no_task_gathers_the_log_from_a_shuffle(coarse, long_log, name):
@@ -66,6 +67,7 @@ def test_a_backlog_with_a_crowded_hour_corrects_the_stored_moves(spark, tmp_path
     "name",
     [
         "action_dedup",
+        "action_quality_audit",
     ],
 )
 def test_no_task_holds_the_log_as_it_reads_it(coarse, long_log, name):
