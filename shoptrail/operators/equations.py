@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import copy_per_salt, hot_keys, salt_rows
-from shoptrail.runtime import cached, checkpoint, shuffle_partitions
+from shoptrail.runtime import cached, checkpoint, task_count
 
 TOLERANCE = 1e-13
 MAX_RESTARTS = 25
 STEPS_PER_RESTART = 40
 # Rounding keeps one run of steps from shrinking the residual by more than this.
 GAIN_PER_RESTART = 1e-7
+# A task adds up what its edges send to each target before the shuffle, so few large tasks send far less than many.
+EDGES_PER_TASK = 4_000_000
 
 
 class NotConverged(ArithmeticError):
@@ -34,6 +36,8 @@ def solve(nodes: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE) -> D
     hot = checkpoint(hot_keys(edges.groupBy("node").count(), "node", "count"))
     state = nodes.join(F.broadcast(hot), "node", "left").selectExpr("node", "salts", "base", "base AS value")
     with cached(adjacency_lists(edges, hot)) as lists:
+        # Spark knows how a cache is partitioned only once it is filled.
+        lists.count()
         for _ in range(MAX_RESTARTS):
             state = checkpoint(pass_on(state.withColumn("basis", F.array("value")), lists))
             state = state.withColumn("residual", F.expr("base + received - value"))
@@ -46,7 +50,8 @@ def solve(nodes: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE) -> D
 
 def adjacency_lists(edges: DataFrame, hot: DataFrame) -> DataFrame:
     """A node's edges as one list, or as several bounded ones for a hub, partitioned once for all the joins."""
-    salted = salt_rows(edges, hot, "node", "target").repartition(shuffle_partitions(edges.sparkSession), "node", "salt")
+    tasks = task_count(edges.sparkSession, edges.count(), EDGES_PER_TASK)
+    salted = salt_rows(edges, hot, "node", "target").repartition(tasks, "node", "salt")
     return salted.groupBy("node", "salt").agg(F.expr("collect_list(struct(target, share)) AS targets"))
 
 
@@ -80,12 +85,11 @@ def _improve(state: DataFrame, lists: DataFrame, error: float, goal: float) -> D
         mix = np.linalg.lstsq(effect[:, :size], wanted)[0]
         if np.linalg.norm(effect[:, :size] @ mix - wanted) <= goal or across <= GAIN_PER_RESTART * np.sqrt(square):
             break
-        new_direction = _weighted_sum("array_append(basis, received)", np.append(np.negative(along), 1) / across)
+        new_direction = _mix_of_basis(np.negative(along) / across) + F.col("received") * float(1 / across)
         state = state.withColumn("basis", F.array_append("basis", new_direction))
-    return state.withColumn("value", F.col("value") + _weighted_sum("basis", mix))
+    return state.withColumn("value", F.col("value") + _mix_of_basis(mix))
 
 
-def _weighted_sum(numbers: str, weights: Sequence[float]) -> Column:
-    listed = ", ".join(f"{float(weight)!r}D" for weight in weights)
-    terms = f"zip_with(array({listed}), {numbers}, (weight, number) -> coalesce(weight, 0D) * number)"
-    return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")
+def _mix_of_basis(weights: Sequence[float]) -> Column:
+    """Spelled out term by term, because Spark compiles plain arithmetic but interprets functions over arrays."""
+    return F.expr(" + ".join(f"{float(weight)!r}D * basis[{place}]" for place, weight in enumerate(weights)))

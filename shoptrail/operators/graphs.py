@@ -3,6 +3,8 @@
 The iterative parts run when called, and cut their lineage in the shared folder as they go.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,40 +13,42 @@ from shoptrail.operators.actions import IS_PAYMENT
 from shoptrail.operators.equations import solve
 from shoptrail.operators.skew import hot_keys, lookup_join, salted_join
 from shoptrail.operators.timelines import with_neighbours
-from shoptrail.runtime import checkpoint, write_and_reopen
+from shoptrail.runtime import checkpoint, tasks_sized_for, write_and_reopen
 
 DAMPING = 0.85
 # Damping keeps a score's error within a few times the residual, so a looser one than usual will do.
 RANK_TOLERANCE = 1e-10
+BUSY_HOUR_CLICKS = 200_000
 
 
 def product_click_rank(actions: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """PageRank of the clicked products, where each click links to the session's next click on another product."""
     order = ["action_time", "page_id", "product_id"]
     clicks = actions.where("click_product_id IS NOT NULL").withColumnRenamed("click_product_id", "product_id")
-    # Clicks on different products do not merge, so a busy hour is split into seconds first.
-    followed = with_neighbours(
-        clicks.select("session_id", *order).distinct(),
-        ["session_id"],
-        order,
-        {"next_product": ("product_id", 1)},
-        slice_seconds=(1, clock.HOUR),
-    )
-    # A null target keeps products without any link in the graph.
-    links = checkpoint(
-        followed.groupBy(F.expr("product_id AS node"), F.expr("nullif(next_product, product_id) AS target")).agg(
-            F.expr("count(nullif(next_product, product_id)) AS weight")
-        )
-    )
+    clicks = write_and_reopen(clicks.select("session_id", *order), "clicks")
+    with tasks_sized_for(clicks):
+        links = write_and_reopen(_click_links(clicks, order), "links")
     nodes = checkpoint(links.groupBy("node").agg(F.expr("sum(weight) AS out_weight")))
     edges = lookup_join(links.where("target IS NOT NULL"), nodes, "node", "target")
-    edges = edges.selectExpr("node", "target", f"{damping}D * weight / out_weight AS share")
+    edges = write_and_reopen(edges.selectExpr("node", "target", f"{damping}D * weight / out_weight AS share"), "edges")
     # What does not follow a link lands evenly, and any such amount gives the same scores up to scale.
     scores = solve(nodes.selectExpr("node", "1D AS base"), edges, tolerance)
     score = F.col("value") / scores.selectExpr("sum(value)").scalar()
     return nodes.join(scores, "node").select(F.expr("node AS product_id"), "out_weight", score.alias("score"))
 
 
+def _click_links(clicks: DataFrame, order: Sequence[str]) -> DataFrame:
+    """(node, target, weight). A null target keeps products without any link in the graph."""
+    # Clicks on different products do not merge, so a busy hour is split into seconds first. That takes a further
+    # shuffle and sort of all clicks, which a log without such an hour is spared.
+    hours = clicks.groupBy("session_id", clock.tick("action_time", clock.HOUR)).count()
+    slices = (clock.HOUR,) if hours.where(f"count > {BUSY_HOUR_CLICKS}").isEmpty() else (1, clock.HOUR)
+    followed = with_neighbours(clicks.distinct(), ["session_id"], order, {"next_product": ("product_id", 1)}, slices)
+    return followed.groupBy(F.expr("product_id AS node"), F.expr("nullif(next_product, product_id) AS target")).agg(
+        F.expr("count(nullif(next_product, product_id)) AS weight")
+    )
+
+
 def linked_accounts(actions: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Per user: the smallest id, the size and the banned members of the group connected to them by sessions."""
     seen = checkpoint(actions.where("user_id IS NOT NULL").select("session_id", "user_id").distinct())

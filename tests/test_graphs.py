@@ -125,3 +125,26 @@ def test_a_step_does_not_shuffle_the_edges_again(spark):
         with measured(spark) as work:
             assert rows_of(equations.pass_on(state, lists), "node", "received") == [(0, 0), (1, 1), (2, 0)]
     assert sum(map(sum, work.shuffled_rows)) < 100
+
+
+def test_a_step_sends_a_few_sums_per_node_however_many_partitions_the_session_has(spark):
+    session, size = spark.newSession(), 1000
+    session.conf.set("spark.sql.shuffle.partitions", "400")
+    edges = session.range(size * size).selectExpr(f"id DIV {size} AS node", f"id % {size} AS target", "1D AS share")
+    state = session.range(size).selectExpr("id AS node", "int(NULL) AS salts", "1D AS base", "1D AS value")
+    hot = checkpoint(skew.hot_keys(edges.limit(0).groupBy("node").count(), "node", "count"))
+    with cached(equations.adjacency_lists(edges, hot)) as lists:
+        lists.count()
+        with measured(session) as work:
+            passed = equations.pass_on(state.selectExpr("*", "array(value) AS basis"), lists)
+            assert rows_of(passed, "received") == [(size,)] * size
+    assert sum(map(sum, work.shuffled_rows)) <= (spark.sparkContext.defaultParallelism + 3) * size
+
+
+def test_only_a_log_with_a_busy_hour_is_sorted_by_the_second_and_ranks_alike(spark, monkeypatch):
+    clicks = typed_actions(spark, [action(second=n // 3, click_product_id=n % 3) for n in range(6000)])
+    with measured(spark) as work:
+        ranked = rows_of(graphs.product_click_rank(clicks))
+    assert sum(map(sum, work.shuffled_rows)) < 4 * 6000
+    monkeypatch.setattr(graphs, "BUSY_HOUR_CLICKS", 100)
+    np.testing.assert_allclose(rows_of(graphs.product_click_rank(clicks)), ranked, rtol=1e-8)
