@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.files import Folder
-from shoptrail.runtime import checkpoint
+from shoptrail.runtime import checkpoint, small_tasks
 from shoptrail.sinks.layout import Layout
 from shoptrail.sinks.merging import VERSION, Delivery, InsertNew, TableSpec
 
@@ -170,7 +170,9 @@ class ParquetTable:
             writer = stamped.sortWithinPartitions(PARTITION, self.spec.sorted_by).write
             writer = writer.option("parquet.page.row.count.limit", LOOKUP_PAGE_ROWS)
         # There is no shuffle by partition, so one crowded day is written by as many tasks as hold its rows.
-        writer.partitionBy(PARTITION).parquet(f"{self._folder.path}/{folder}")
+        # Each task sorts all that it reads by partition.
+        with small_tasks(self.spark):
+            writer.partitionBy(PARTITION).parquet(f"{self._folder.path}/{folder}")
         return [f"{folder}/{name}" for name in self._folder.entries(folder) if name.startswith(f"{PARTITION}=")]
 
     def _discard_superseded(self) -> None:

@@ -4,7 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoptrail import runtime
+from shoptrail.plans.warehouse import ACTIONS_BY_DAY
 from shoptrail.queries.definitions import all_queries, plain_sql
+from shoptrail.sinks.merging import Delivery
+from shoptrail.sinks.parquet_tables import ParquetTable
+from shoptrail.sources.tables import FolderTables
 from shoptrail.streaming import action_feeds
 from tests.builders import action, add_file, arrow_table, rows_of, write_shop
 from tests.plain_sql import assert_same_table, run_statement
@@ -78,6 +82,15 @@ def test_no_task_holds_the_log_as_it_reads_it(coarse, long_log, name):
     assert_same_table(result, run_statement(long_log, plain_sql()[name]))
 
 
+def test_no_task_sorts_the_log_to_store_or_rewrite_its_days(coarse, long_log, tmp_path):
+    table = ParquetTable(coarse, str(tmp_path), ACTIONS_BY_DAY)
+    with measured(coarse) as work:
+        table.replace(FolderTables(coarse, long_log).actions(), Delivery("load"))
+        table.replace(table.read(), Delivery("rewrite"))
+    assert 0 < work.held_rows < ACTIONS / 2
+    assert table.read().count() == ACTIONS
+
+
 def test_task_sizes_are_only_lowered_and_are_restored_after_a_failure(spark):
     session, (splits, shuffled) = spark.newSession(), runtime.TASK_BYTES
     session.conf.set(splits, "1MB")
