@@ -73,6 +73,7 @@ def test_a_backlog_with_a_crowded_hour_corrects_the_stored_moves(spark, tmp_path
         "action_dedup",
         "action_quality_audit",
         "warehouse_load_job",
+        "normalize_actions",
     ],
 )
 def test_no_task_holds_the_log_as_it_reads_it(coarse, long_log, name):
