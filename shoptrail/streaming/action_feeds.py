Group a batch's page views once in stream_page_conversion

Symptom: The same views were grouped and shuffled several times per batch, and stored days were looked up even when nothing was stored.
Evidence: On 4.1 million actions: 27 stages, 21 exchanges, 17 cache scans, 314 MB shuffled, 2,379 CPU seconds a GB. Two identical stages each shuffled all 4.07 million views.
Fix: New and neighbouring stored views are dealt by session hour and merged once, and all three tables are written from that without shuffling the views again. An empty table is not searched.
Effect: at 1 GB of input CPU 1343 -> 991 s, shuffle 3.08 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 8.79 -> 6.55 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 5797 -> 4456 s, shuffle 18.56 -> 8.12 GB, spill 4.03 -> 3.99 GB, read 51.40 -> 38.35 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 1116 -> 1134 s, shuffle 3.03 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 8.72 -> 6.50 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -14,12 +14,15 @@ from shoptrail.operators import categories, pages, sessions
 from shoptrail.operators.actions import ACTION_SPREAD, IS_ORDER, normalize_actions
 from shoptrail.operators.ad_log import valid_clicks
 from shoptrail.operators.attribution import ORDER_MATCH_SECONDS, match_orders
-from shoptrail.runtime import cached, small_tasks, task_count
+from shoptrail.runtime import cached, overridden, small_tasks, task_count
 from shoptrail.sinks.merging import Delivery
 from shoptrail.streaming import action_tables
 from shoptrail.streaming.job import BatchwiseJob, StreamJob, beside_state
 
+VIEW_KEY = ("session_id", *pages.VIEW_ORDER)
 VIEWS_PER_TASK = 500_000
+# Without this a cache keeps every partition of its shuffle, and a small batch would be stored as that many files.
+COALESCED_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 class LiveSessionSummaries(BatchwiseJob):
@@ -92,52 +95,65 @@ class LivePageConversion(BatchwiseJob):
         self.moves = self.store.table(action_tables.DAILY_MOVES)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        views = normalize_actions(raw).select(
-            clock.day("action_time").alias("day"),
-            clock.tick("action_time", clock.HOUR).alias("slice"),
-            "session_id",
-            *pages.VIEW_ORDER,
-        )
-        return beside_state(views, views, ["session_id"], F.expr("collect_set(day) AS active_days"))
+        views = normalize_actions(raw).select(*VIEW_KEY)
+        active_days = F.collect_set(clock.day("action_time")).alias("active_days")
+        return beside_state(views, views, ["session_id"], active_days)
 
     def process(self, batch: DataFrame, delivery: Delivery) -> None:
         size = batch.count()
         if not size:
             return
-        new = batch.where("NOT is_state").selectExpr("* EXCEPT (is_state, active_days)", "1L AS views")
+        new = batch.where("NOT is_state").selectExpr(*VIEW_KEY, "0L AS stored", "1L AS added")
         sessions_seen = batch.where("is_state").select("session_id", "active_days")
-        if size <= VIEWS_PER_TASK:
-            self._add_views(new, sessions_seen, delivery)
-            return
 
         # A backlog comes in large splits, and a stream shuffles into as few partitions as its state has.
         tasks = task_count(self.spark, size, VIEWS_PER_TASK)
         # The batch belongs to the stream's copy of the session, and the stored tables to the job's own.
-        with small_tasks(batch.sparkSession, tasks), small_tasks(self.spark, tasks), cached(_deal(new, tasks)) as dealt:
+        with (
+            small_tasks(batch.sparkSession, tasks),
+            small_tasks(self.spark, tasks),
+            overridden(batch.sparkSession, COALESCED_CACHES),
+            cached(self._known_views(_with_day_and_slice(new), sessions_seen)) as known,
+        ):
+            self._add_views(_deal(new.unionByName(known), size + known.count()), delivery)
+
+    def _known_views(self, new: DataFrame, sessions_seen: DataFrame) -> DataFrame:
+        """The stored views that the ``new`` ones may come next to."""
+        known = action_tables.PAGE_VIEWS.no_rows(self.spark)
+        if self.views.partitions:
+            touched = new.select("session_id", "slice").distinct()
+            days = self.slice_ends.partitions_of(_with_nearest_days(new, sessions_seen))
+            ends = self.slice_ends.read(days, matching=sessions_seen.select("session_id"))
+            distant = ends.join(touched, touched.columns, "left_anti").withColumn("views", F.lit(1))
+            known = self.views.read(self.views.partitions_of(new), matching=touched).unionByName(distant)
+        return known.selectExpr(*VIEW_KEY, "views AS stored", "0L AS added")
+
+    def _add_views(self, dealt: DataFrame, delivery: Delivery) -> None:
+        counts = F.expr("sum(stored) AS stored"), F.expr("sum(added) AS added")
+        with cached(_with_day_and_slice(dealt).groupBy(*action_tables.PAGE_VIEWS.rule.keys).agg(*counts)) as views:
             # Spark knows how a cache is partitioned only once it is filled.
-            dealt.count()
-            self._add_views(dealt, sessions_seen, delivery)
-
-    def _add_views(self, new: DataFrame, sessions_seen: DataFrame, delivery: Delivery) -> None:
-        touched = new.select("session_id", "slice").distinct()
-        days = self.slice_ends.partitions_of(_with_nearest_days(new, sessions_seen))
-        ends = self.slice_ends.read(days, matching=sessions_seen.select("session_id"))
-        distant = ends.join(touched, touched.columns, "left_anti").withColumn("views", F.lit(1))
-
-        # Each write is computed from the tables that follow it, as they were before this batch.
-        with cached(self.views.read(self.views.partitions_of(new), matching=touched)) as nearby:
-            self.moves.merge(_change_in_moves(nearby.unionByName(distant), new), delivery)
-            self.slice_ends.merge(_slice_ends(nearby.unionByName(new)), delivery)
-        self.views.merge(new, delivery)
+            views.count()
+            # Each write is computed from the tables that follow it, as they were before this batch.
+            self.moves.merge(_change_in_moves(views), delivery)
+            self.slice_ends.merge(_slice_ends(views), delivery)
+            self.views.merge(views.where("added > 0").withColumnRenamed("added", "views"), delivery)
 
     def read(self, path: Sequence[int]) -> DataFrame:
         """Each day's conversion along any ``path``."""
         return pages.path_conversion(self.moves.read(), path, by=["day"])
 
 
-def _deal(views: DataFrame, tasks: int) -> DataFrame:
+def _with_day_and_slice(views: DataFrame) -> DataFrame:
+    return views.withColumns({"day": clock.day("action_time"), "slice": clock.tick("action_time", clock.HOUR)})
+
+
+def _deal(views: DataFrame, size: int) -> DataFrame:
     """Give each task whole session hours, which spares later shuffles, unless one hour is too much for a task."""
-    hour = ["session_id", "slice"]
+    # `pages.page_moves` slices by this same expression, and so finds the rows where it needs them.
+    hour = ["session_id", clock.tick("action_time", clock.HOUR)]
+    if size <= VIEWS_PER_TASK:
+        return views.repartition(*hour)
+    tasks = task_count(views.sparkSession, size, VIEWS_PER_TASK)
     if views.groupBy(*hour).count().where(f"count > {VIEWS_PER_TASK}").isEmpty():
         return views.repartition(tasks, *hour)
     return views.repartition(tasks, *hour, F.expr(f"hash({ACTION_SPREAD})"))
@@ -150,19 +166,21 @@ def _with_nearest_days(new: DataFrame, sessions_seen: DataFrame) -> DataFrame:
     return days.selectExpr(f"explode(array({before}, day, {after})) AS day")
 
 
-def _change_in_moves(known: DataFrame, new: DataFrame) -> DataFrame:
-    both_ways = known.selectExpr("*", "explode(array(-1, 1)) AS sign").unionByName(new.selectExpr("*", "1 AS sign"))
-    views = both_ways.groupBy("sign", "session_id", "slice", *pages.VIEW_ORDER).agg(F.expr("sum(views) AS views"))
-    moves = pages.page_moves(views, by=["sign"])
+def _change_in_moves(views: DataFrame) -> DataFrame:
+    both_ways = views.selectExpr(*VIEW_KEY, "stack(2, -1, stored, 1, stored + added) AS (sign, views)")
+    moves = pages.page_moves(both_ways.where("views > 0"), by=["sign"])
     signed = moves.withColumns({"day": clock.day("action_time"), "moves": F.expr("sign * moves")})
     return pages.move_totals(signed, by=["day"]).where("moves != 0")
 
 
 def _slice_ends(views: DataFrame) -> DataFrame:
+    """The first and last view of each session hour that was added to."""
     view = "struct(action_time, page_id)"
     place = action_tables.SLICE_ENDS.rule.keys
-    ends = views.groupBy(*place).agg(F.expr(f"array_distinct(array(min({view}), max({view}))) AS ends"))
-    return ends.selectExpr(*place, "inline(ends)")
+    ends = views.groupBy(*place).agg(
+        F.expr(f"array_distinct(array(min({view}), max({view}))) AS ends"), F.expr("sum(added) AS added")
+    )
+    return ends.where("added > 0").selectExpr(*place, "inline(ends)")
 
 
 class LiveOrderMatches(StreamJob):

@@ -119,3 +119,29 @@ def test_a_tiny_batch_neither_reads_nor_rewrites_the_history(spark, data_root, t
         job.follow(str(inputs)).awaitTermination()
     written = set((tmp_path / "job").rglob("*.parquet")) - history
     assert work.input_rows < 4000 and sum(pq.read_metadata(file).num_rows for file in written) < 10
+
+
+@pytest.mark.parametrize("views_per_task", [2000, action_feeds.VIEWS_PER_TASK], ids=["backlog", "small batch"])
+def test_the_views_of_a_batch_are_shuffled_once(spark, tmp_path, monkeypatch, views_per_task):
+    monkeypatch.setattr(action_feeds, "VIEWS_PER_TASK", views_per_task)
+    job, views = action_feeds.LivePageConversion(spark, str(tmp_path / "job")), 5000
+    for page in (1, 2):
+        add_file(tmp_path, "user_visit_action", (action(str(n // 50), 2 * n + page, page) for n in range(views)))
+        with measured(spark) as work:
+            job.follow(str(tmp_path)).awaitTermination()
+        assert sum(sum(tasks) >= views for tasks in work.shuffled_rows) == 1
+    assert rows_of(job.read((1, 2, 1, 1)), "pageSplit", "transitions") == [("1_1", 0), ("1_2", 5000), ("2_1", 4900)]
+
+
+def test_copies_and_unusable_actions_between_stored_days_count_as_in_one_batch(spark, tmp_path):
+    job = action_feeds.LivePageConversion(spark, str(tmp_path / "job"))
+    # The faults in these rows are made up for the test.
+    unusable = [action(None), action(""), action(action_time=None), action(date="never")]
+    stored = [action(), action(), action(second=48 * HOUR, page=3)]
+    for rows in (unusable, stored, [action(), action(second=24 * HOUR, page=2), *unusable]):
+        add_file(tmp_path, "user_visit_action", rows)
+        job.follow(str(tmp_path)).awaitTermination()
+    moves = rows_of(job.moves.read().where("moves != 0"), "from_page", "to_page", "moves")
+    assert moves == [(1, 1, 2), (1, 2, 1), (2, 3, 1), (3, None, 1)]
+    assert rows_of(job.views.read(), "page_id", "views") == [(1, 3), (2, 1), (3, 1)]
+    assert rows_of(job.slice_ends.read(), "page_id") == [(1,), (2,), (3,)]
