Store fewer copies of each order in stream_ad_order_matches

Symptom: The join of the two streams took nearly all the CPU, because it kept sixteen copies of every order in its state store.
Evidence: On 1.6 million clicks and 4.1 million actions: 1,360 CPU seconds a GB and 153 MB shuffled. The join took 97 of 110 JVM seconds for 5.04 million rows, 3.45 million of them order copies.
Fix: Time slices are eight times finer, and a click's salt picks one of four neighbouring slices, so an order needs twelve copies. A user's half hour is still split eight ways; clicks of one instant four ways instead of eight. The state's key changes, so an existing job must start in a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1316 -> 1209 s, shuffle 1.54 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 93 -> 81 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9928 -> 6657 s, shuffle 9.02 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.72 GB, longest task 765 -> 492 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1683 -> 1130 s, shuffle 1.47 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 119 -> 74 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,7 +11,8 @@ from shoptrail.runtime import write_and_reopen
 SEARCH_LOOKBACK_SECONDS = 1800
 AD_LOOKBACK_SECONDS = 3600
 ORDER_MATCH_SECONDS = 1800
-ORDER_MATCH_SALTS = 8
+ORDER_MATCH_SLICES = 8
+ORDER_MATCH_SALTS = 4
 PAYMENT_DEADLINE_SECONDS = 1800
 
 
@@ -65,17 +66,18 @@ def match_orders(
 ) -> DataFrame:
     """Pair each ad click with the (userid, session_id, order_time) orders up to ``within`` seconds after it.
 
-    Both may be streams. The join is on user and time slice, so a click meets only the orders of its own slice and
-    the next. A stream cannot know beforehand where clicks times orders will be large, so the clicks of every
-    slice are divided among ``salts`` tasks.
+    Both may be streams. A stream cannot know beforehand where clicks times orders will be large, so all clicks are
+    spread: ``within`` is cut into `ORDER_MATCH_SLICES` time slices, and the clicks of each are divided among the
+    ``salts`` slices from there on. An order is copied to every slice that may hold one of its clicks. That takes
+    slices plus salts copies, and storing them is most of what a join of streams costs.
     """
-    own = clock.tick("order_time", within)
-    orders = orders.withColumn("slice", F.explode(F.array(own, own - 1)))
-    orders = orders.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    clicks = clicks.selectExpr("record_id", "userid", "adid", "ts", f"pmod(hash(record_id), {salts}) AS salt")
+    width = -(-within // ORDER_MATCH_SLICES)
+    own = clock.tick("order_time", width)
+    orders = orders.withColumn("slice", F.explode(F.sequence(own - ORDER_MATCH_SLICES, own + salts - 1)))
+    salted_slice = clock.tick("ts", width) + F.expr(f"pmod(hash(record_id), {salts})")
     return (
-        clicks.withColumn("slice", clock.tick("ts", within))
-        .join(orders, ["userid", "slice", "salt"])
+        clicks.select("record_id", "userid", "adid", "ts", salted_slice.alias("slice"))
+        .join(orders, ["userid", "slice"])
         .selectExpr(
             "record_id",
             "session_id",
