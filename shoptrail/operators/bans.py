Search only keys over the limit for bans in ad_stream_restart

Symptom: Each batch counted and sorted all its clicks again to find a few bans, and a retried batch repeated that search although its bans were stored.
Evidence: On 1.6 million records: 146 MB shuffled, 1,223 MB read from caches and files, 155 exchanges, 123 cache scans, 133 stages, 4,066 CPU seconds a GB. The search shuffled half a million rows twice per batch for at most 333 offenders.
Fix: A batch keeps only totals over the limit, and only their clicks are searched. Up to 200,000 such keys are broadcast; more are joined after counting. A retry uses its stored bans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1868 -> 1644 s, shuffle 1.30 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 13.69 -> 9.13 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7214 -> 6445 s, shuffle 7.53 -> 3.83 GB, spill 0.57 -> 0.57 GB, read 92.01 -> 60.33 GB, longest task 66 -> 68 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1901 -> 1649 s, shuffle 1.30 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 13.70 -> 9.14 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import clock
-from shoptrail.operators.skew import lookup_join
+from shoptrail.operators.skew import MAX_BROADCAST_ROWS, lookup_join
 
 BAN_THRESHOLD = 100
 SLOT_SECONDS = 5
@@ -56,13 +56,24 @@ def find_offenders(clicks: DataFrame, earlier: DataFrame, threshold: int = BAN_T
     return over.groupBy("userid").agg(F.expr("min(slot) AS banned_at"))
 
 
-def find_offenders_behind(clicks: DataFrame, totals: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
-    """As `find_offenders`, but counting back from each key's ``total``, which includes ``clicks``."""
-    per_slot = clicks.groupBy(*USER_KEY, arrival_slot().alias("slot")).agg(F.expr("count(*) AS clickCount"))
+def find_offenders_behind(
+    clicks: DataFrame, totals: DataFrame, threshold: int = BAN_THRESHOLD, suspects: int | None = None
+) -> DataFrame:
+    """As `find_offenders`, but counting back from each key's ``total``, which includes ``clicks``.
+
+    ``suspects`` is the number of totals over the threshold, if known. Where they are few enough to broadcast, only
+    their clicks are shuffled. Otherwise clicks are counted up before the join, so that a hot key cannot crowd it.
+    """
+    over = totals.where(f"total > {threshold}").selectExpr(*(f"{name} AS over_{name}" for name in USER_KEY), "total")
+    same_key = F.expr(" AND ".join(f"{name} <=> over_{name}" for name in USER_KEY))
+    slots = clicks.select(*USER_KEY, arrival_slot().alias("slot"))
+    if suspects is not None and suspects <= MAX_BROADCAST_ROWS:
+        per_slot = slots.join(F.broadcast(over), same_key).groupBy(*USER_KEY, "slot", "total").count()
+    else:
+        per_slot = slots.groupBy(*USER_KEY, "slot").count().join(over, same_key)
     backwards = f"OVER (PARTITION BY {', '.join(USER_KEY)} ORDER BY slot DESC NULLS FIRST)"
     return (
-        per_slot.unionByName(totals.where(f"total > {threshold}").select(*USER_KEY, "total"), allowMissingColumns=True)
-        .selectExpr("userid", "slot", f"max(total) {backwards} - sum(clickCount) {backwards} + clickCount AS through")
+        per_slot.selectExpr("userid", "slot", f"total - sum(count) {backwards} + count AS through")
         .where(f"through > {threshold}")
         .groupBy("userid")
         .agg(F.expr("min(slot) AS banned_at"))

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail.operators import bans
 from shoptrail.queries.definitions import plain_sql
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.merging import Delivery
@@ -14,7 +15,7 @@ from shoptrail.streaming import ad_tables
 from shoptrail.streaming.ad_feeds import AcceptedTotals
 from shoptrail.streaming.ad_job import ALL_REPORTS, AdJob
 from shoptrail.streaming.drill import FailingTable, OutageStore, PlannedOutage, rehearse_restart
-from tests.builders import MORNING, add_file, record, rows_of, write_shop
+from tests.builders import MORNING, add_file, frame, record, rows_of, write_shop
 from tests.plain_sql import assert_same_table, run_statement
 from tests.task_counts import measured
 
@@ -137,3 +138,37 @@ def test_the_change_feed_survives_split_slots_and_a_failed_write(spark, tmp_path
     slots = [(0, 1, 1), (5, 3, 4), (2 * 86400, 1, 5)]
     assert [row[4:] for row in rows_of(job.read_changes())] == [(MORNING + timedelta(0, s), *n) for s, *n in slots]
     assert rows_of(job.totals.read()) == [("20191210", "p", "c", 1, 5)]
+
+
+def test_only_keys_over_the_limit_are_searched_for_the_banning_slot(spark, tmp_path):
+    job = AdJob(spark, str(tmp_path), reports=())
+    innocent = [record(5 * slot, user) for slot in range(100) for user in range(2, 22)]
+    with measured(spark) as work:
+        feed(job, [*innocent, *(record(5 * slot) for slot in range(102))])
+    assert rows_of(job.blacklist.read()) == [(1, MORNING + timedelta(seconds=500))]
+    assert max(map(sum, work.shuffled_rows)) < len(innocent) / 10
+
+
+def test_a_retry_uses_the_bans_it_stored_instead_of_searching_again(spark, tmp_path, monkeypatch):
+    job = AdJob(spark, str(tmp_path), reports=(), threshold=1)
+    job.user_counts = FailingTable(job.user_counts, batch=0)
+    with pytest.raises(StreamingQueryException, match=PlannedOutage.__name__):
+        feed(job, [record(0), record(5), record(9), record(10)])
+
+    monkeypatch.delattr(bans, "find_offenders_behind")
+    job = AdJob(spark, str(tmp_path), reports=(), threshold=1)
+    job.follow(f"{job.folder}/input").awaitTermination()
+    assert rows_of(job.blacklist.read()) == [(1, MORNING + timedelta(seconds=5))]
+    assert rows_of(job.user_counts.read(), "clickCount") == [(3,)]
+
+
+@pytest.mark.parametrize("known", [{}, {"suspects": 4}], ids=["uncounted", "few"])
+def test_counting_back_takes_copies_null_keys_and_null_arrivals(spark, known):
+    key = "date string, userid bigint, adid bigint"
+    seconds = {("d", 1, 1): (0, 0, 5, 5, 10), (None, 2, None): (5,), ("d", 3, 1): (0, 5, None), ("d", 4, 1): (0, 5)}
+    clicks = frame(spark, f"{key}, second bigint", [(*own, second) for own in seconds for second in seconds[own]])
+    counts = [("d", 1, 1, 5), (None, 2, None, 9), ("d", 3, 1, 3), ("d", 4, 1, 2), ("d", 5, 1, 9)]
+    totals = frame(spark, f"{key}, total bigint", counts)
+    arrived = clicks.selectExpr("*", "timestamp_seconds(second) AS arrived_at")
+    found = bans.find_offenders_behind(arrived, totals, 2, **known)
+    assert rows_of(found.selectExpr("userid", "unix_seconds(banned_at)")) == [(1, 5), (2, 5), (3, None)]
